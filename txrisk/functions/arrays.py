@@ -1,0 +1,18 @@
+"""Moving equal-length array columns between Arrow and NumPy inside a task."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Return a non-empty column of equal-length arrays as a matrix with one row each."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    values = column.flatten().to_numpy()
+    return values.reshape(len(column), len(values) // len(column))
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """Return the rows of a matrix as a column of arrays."""
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
