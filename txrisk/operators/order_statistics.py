@@ -1,0 +1,136 @@
+"""Exact medians, percentiles and cut points without sorting or shuffling the rows.
+
+Spark's exact ``percentile`` keeps all distinct values of a group in one buffer. Here each pass
+counts values into a bounded histogram, and the next looks only into the bins that hold a wanted
+position. A pass narrows them some thousandfold, so a trillion values take about four scans.
+"""
+
+import math
+from collections.abc import Hashable, Iterable, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from txrisk.functions.sql import array_of, literal, literal_array, named
+
+BINS_PER_PASS = 8192
+
+# The first pass knows no range, so its bins are logarithmic: 32 for each power of two. The
+# offset lifts the smallest double above zero, so that the sign alone orders the two halves.
+_FIRST_BIN = "IF(value = 0, 0, signum(value) * (floor(32 * log2(abs(double(value)))) + 40000))"
+
+
+class _Bin(NamedTuple):
+    """A run of neighbouring values of one series."""
+
+    series: Hashable
+    start: int
+    size: int
+    low: float
+    high: float
+
+
+class _Histogram(NamedTuple):
+    """Bins in rising order, with the number of values and the extremes found in each."""
+
+    sizes: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def find(self, series: Hashable, start: int, position: int) -> _Bin:
+        """Return the bin that holds ``position``, given that the first begins at ``start``."""
+        ends = start + np.cumsum(self.sizes)
+        hit = np.searchsorted(ends, position, side="right")
+        size = int(self.sizes[hit])
+        low, high = self.lows[hit].item(), self.highs[hit].item()
+        return _Bin(series, int(ends[hit]) - size, size, low, high)
+
+
+class OrderStatistics:
+    """The sorted values of several series over one frame, all looked up in the same scans.
+
+    A series is a SQL expression that is finite or null; nulls are left out. The series are either
+    all double or all bigint. ``frame`` is scanned several times, so it should be cheap to read.
+    """
+
+    def __init__(
+        self, frame: DataFrame, series: Mapping[Hashable, str], bins: int = BINS_PER_PASS
+    ) -> None:
+        self._frame, self._series, self._bins = frame, dict(series), bins
+        histograms = self._count(list(series.values()), _FIRST_BIN)
+        self._coarse = dict(zip(series, histograms, strict=True))
+        self.sizes = {name: int(found.sizes.sum()) for name, found in self._coarse.items()}
+
+    def values_at(self, wanted: Iterable[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], float]:
+        """Return the value at each ``(series, position)``; positions count from 0."""
+        pending = {(name, at): self._coarse[name].find(name, 0, at) for name, at in wanted}
+        values = {}
+        while True:
+            for (name, at), found in list(pending.items()):
+                if at == found.start or found.low == found.high:
+                    values[name, at] = pending.pop((name, at)).low
+                elif at == found.start + found.size - 1:
+                    values[name, at] = pending.pop((name, at)).high
+            if not pending:
+                return values
+            finer = self._refine(list(dict.fromkeys(pending.values())))
+            pending = {
+                (name, at): finer[found].find(name, found.start, at)
+                for (name, at), found in pending.items()
+            }
+
+    def quantiles(self, fractions: Sequence[float]) -> dict[Hashable, list[float]]:
+        """Return the linearly interpolated quantiles of every series that has a value."""
+        places = {
+            name: [fraction * (size - 1) for fraction in fractions]
+            for name, size in self.sizes.items()
+            if size
+        }
+        values = self.values_at(
+            (name, side(place))
+            for name in places
+            for place in places[name]
+            for side in (math.floor, math.ceil)
+        )
+
+        def interpolate(name: Hashable, place: float) -> float:
+            below, above = values[name, math.floor(place)], values[name, math.ceil(place)]
+            weight = place % 1
+            return below if below == above else below * (1 - weight) + above * weight
+
+        return {name: [interpolate(name, place) for place in places[name]] for name in places}
+
+    def _refine(self, coarse: list[_Bin]) -> dict[_Bin, _Histogram]:
+        """Cut each bin into equal parts, or into single values once it has few enough."""
+        inside = []
+        for found in coarse:
+            value = f"({self._series[found.series]})"
+            within = f"{value} >= {literal(found.low)} AND {value} <= {literal(found.high)}"
+            inside.append(f"IF({within}, {value}, NULL)")
+        few = literal_array(found.size <= self._bins for found in coarse)
+        lows = literal_array(found.low for found in coarse)
+        spans = literal_array(found.high - found.low for found in coarse)
+        part = f"floor((value - {lows}[slot]) / {spans}[slot] * {self._bins})"
+        return dict(zip(coarse, self._count(inside, f"IF({few}[slot], value, {part})"), strict=True))
+
+    def _count(self, expressions: list[str], bin_of_value: str) -> list[_Histogram]:
+        counted = (
+            self._frame.selectExpr(f"posexplode({array_of(expressions)}) AS (slot, value)")
+            .where("value IS NOT NULL")
+            .groupBy("slot", *named(bin=bin_of_value))
+            .agg(*named(size="count(*)", low="min(value)", high="max(value)"))
+            .toArrow()
+            .sort_by("low")
+        )
+        slots, *columns = (counted[name].to_numpy() for name in ("slot", "size", "low", "high"))
+        return [
+            _Histogram(*(column[slots == slot] for column in columns))
+            for slot in range(len(expressions))
+        ]
+
+
+def exact_medians(frame: DataFrame, series: Mapping[Hashable, str]) -> dict[Hashable, float]:
+    """Return the median of every series that has a value: the mean of the middle two if even."""
+    quantiles = OrderStatistics(frame, series).quantiles([0.5]) if series else {}
+    return {name: median for name, (median,) in quantiles.items()}
