@@ -5,6 +5,10 @@ class TxRiskError(Exception):
     """Base class of every failure that the library raises on purpose."""
 
 
+class OptionError(TxRiskError, ValueError):
+    """An option lies outside what the job accepts."""
+
+
 class MissingInputError(TxRiskError):
     """A table, record or model that the job needs does not exist."""
 

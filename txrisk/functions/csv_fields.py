@@ -4,29 +4,28 @@
 ``1f`` for a number. A load that sets bad lines aside has to notice both.
 """
 
-from txrisk.functions.missing import without_nan
-from txrisk.functions.sql import literal
+from collections.abc import Mapping
+
+from txrisk.functions.sql import array_of, literal
 
 # Possessive quantifiers keep matching linear in time and flat in stack depth on long fields.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_FIELD = rf"\G({_FIELD}),"
+_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
 _NO_NUMBER = r"\A *+(?i:nan)? *+\z"
 _INTEGER = r"\A *+([+-]?[0-9]++)(?:\.0*+)? *+\z"
 _DOUBLE = r"\A *+([+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf))) *+\z"
 
 
-def is_well_formed(line: str) -> str:
-    """Return whether every quote in the line opens a field, closes one or is doubled inside."""
-    return f"rlike({line}, {literal(_LINE)})"
-
-
 def split_fields(line: str) -> str:
-    """Return the fields of a well-formed line, still in their quotes."""
+    """Return a line's fields, still in their quotes, up to the first stray or unclosed quote."""
     return f"regexp_extract_all(concat({line}, ','), {literal(_NEXT_FIELD)}, 1)"
 
 
+def is_well_formed(line: str, fields: str) -> str:
+    """Return whether the result of :func:`split_fields` reaches the end of the line."""
+    return f"(octet_length(concat_ws(',', {fields})) = octet_length({line}))"
+
+
 def unquote(field: str) -> str:
     """Return the text that a field stands for."""
     inner = f"substr({field}, 2, length({field}) - 2)"
@@ -37,11 +36,11 @@ def parse_value(text: str, data_type: str) -> str:
     """Return the typed value of a field's text; null when it is empty, NaN or unreadable."""
     if data_type == "string":
         return f"nullif({text}, '')"
-    if data_type == "double":
-        return without_nan(f"try_cast(regexp_extract({text}, {literal(_DOUBLE)}) AS double)")
-    return f"try_cast(regexp_extract({text}, {literal(_INTEGER)}) AS {data_type})"
+    number = _DOUBLE if data_type == "double" else _INTEGER
+    return f"try_cast(regexp_extract({text}, {literal(number)}) AS {data_type})"
 
 
-def is_unreadable(text: str, value: str) -> str:
+def any_unreadable(values_by_text: Mapping[str, str]) -> str:
     """Return whether a numeric field held something that :func:`parse_value` could not read."""
-    return f"({value} IS NULL AND NOT rlike({text}, {literal(_NO_NUMBER)}))"
+    unparsed = array_of(f"IF({value} IS NULL, {text}, '')" for text, value in values_by_text.items())
+    return f"exists({unparsed}, text -> text <> '' AND NOT rlike(text, {literal(_NO_NUMBER)}))"

@@ -8,6 +8,8 @@ nodes of boosted and forest models. Nothing here fits anything.
 from dataclasses import dataclass, fields, replace
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.columns import CATEGORICAL_FEATURES
@@ -37,17 +39,6 @@ NODE_SCHEMA = """model_name string, tree_no bigint, node_no bigint, feature_no b
     split_value double, left_no bigint, right_no bigint, leaf_value double, cover double,
     gain double"""
 
-_NODE_COLUMNS = (
-    "tree_no",
-    "node_no",
-    "feature_no",
-    "split_value",
-    "left_no",
-    "right_no",
-    "leaf_value",
-    "cover",
-)
-
 
 @dataclass(frozen=True)
 class FrozenModel:
@@ -106,42 +97,27 @@ class ModelTables:
 
     def load(self, name: str) -> FrozenModel:
         """Load one model, or fail if any part of it is missing."""
-        own = self.only(name)
+        return self.only(name)._load(f"frozen model named '{name}'")[0]
+
+    def load_all(self) -> list[FrozenModel]:
+        """Load every model, in the order of their names; fail if there is none."""
+        return self._load("frozen model")
+
+    def _load(self, wanted: str) -> list[FrozenModel]:
         records, features, nodes = concurrently(
             self.frozen_models.sparkSession,
             [
-                partial(own.frozen_models.take, 1),
-                partial(_feature_rows, own.model_features),
-                partial(collect_bounded, own.tree_nodes.select(*_NODE_COLUMNS), MAX_NODES, "nodes"),
+                partial(collect_bounded, self.frozen_models, MAX_MODELS, "frozen models"),
+                partial(collect_bounded, self.model_features, MAX_FEATURES, "encoded features"),
+                partial(collect_bounded, self.tree_nodes, MAX_NODES, "tree nodes"),
             ],
         )
-        if not (records and features and (records[0].model_kind == LINEAR or nodes.num_rows)):
-            raise MissingInputError(f"There is no complete frozen model named '{name}'.")
-        record = records[0].asDict()
-        encoding = Encoding(
-            tuple(map(_encoded_feature, features)),
-            record.get("missing_level"),
-            record.get("unseen_as_first", False),
-        )
-        return FrozenModel(
-            name=name,
-            kind=record["model_kind"],
-            threshold=record["threshold"],
-            intercept=record["intercept"],
-            imbalance_strategy=record["imbalance_strategy"],
-            tuned_hyperparameters=record["tuned_hyperparameters"],
-            encoding=encoding,
-            coefficients=tuple(row["coefficient"] for row in features),
-            trees=TreeEnsemble.from_nodes(nodes, [row["feature_no"] for row in features]),
-        )
-
-    def load_all(self) -> list[FrozenModel]:
-        """Load every model, in the order of their names; fail if there is none."""
-        names = collect_bounded(self.frozen_models.select("model_name"), MAX_MODELS, "models")
-        if not names.num_rows:
-            raise MissingInputError("There is no frozen model.")
-        loads = (partial(self.load, name) for name in sorted(names[0].to_pylist()))
-        return concurrently(self.frozen_models.sparkSession, loads)
+        if not records.num_rows:
+            raise MissingInputError(f"There is no {wanted}.")
+        return [
+            _assemble(record, features, nodes)
+            for record in records.sort_by("model_name").to_pylist()
+        ]
 
 
 def frozen_threshold(frozen_models: DataFrame, name: str) -> float:
@@ -154,15 +130,35 @@ def frozen_threshold(frozen_models: DataFrame, name: str) -> float:
 
 def frozen_encoding(model_features: DataFrame, name: str) -> Encoding:
     """Return a model's encoding from its feature rows alone; unmatched categories give zeros."""
-    features = _feature_rows(model_features.where(f"model_name = {literal(name)}"))
-    if not features:
+    own = model_features.where(f"model_name = {literal(name)}")
+    features = collect_bounded(own, MAX_FEATURES, "encoded features").sort_by("feature_no")
+    if not features.num_rows:
         raise MissingInputError(f"There are no features of a frozen model named '{name}'.")
-    return Encoding(tuple(map(_encoded_feature, features)))
-
-
-def _feature_rows(model_features: DataFrame) -> list[dict]:
-    rows = collect_bounded(model_features, MAX_FEATURES, "encoded features")
-    return rows.sort_by("feature_no").to_pylist()
+    return Encoding(tuple(map(_encoded_feature, features.to_pylist())))
+
+
+def _assemble(record: dict, all_features: pa.Table, all_nodes: pa.Table) -> FrozenModel:
+    name, kind = record["model_name"], record["model_kind"]
+    is_own = pc.field("model_name") == name
+    features = all_features.filter(is_own).sort_by("feature_no").to_pylist()
+    nodes = all_nodes.filter(is_own).drop_columns("model_name")
+    if not features or (kind != LINEAR and not nodes.num_rows):
+        raise MissingInputError(f"The frozen model '{name}' lacks its features or its trees.")
+    return FrozenModel(
+        name=name,
+        kind=kind,
+        threshold=record["threshold"],
+        intercept=record["intercept"],
+        imbalance_strategy=record["imbalance_strategy"],
+        tuned_hyperparameters=record["tuned_hyperparameters"],
+        encoding=Encoding(
+            tuple(map(_encoded_feature, features)),
+            record.get("missing_level"),
+            record.get("unseen_as_first", False),
+        ),
+        coefficients=tuple(row["coefficient"] for row in features),
+        trees=TreeEnsemble.from_nodes(nodes, [row["feature_no"] for row in features]),
+    )
 
 
 def _encoded_feature(row: dict) -> EncodedFeature:

@@ -1,4 +1,4 @@
-"""One-scan estimates with bounded errors, for tables where the exact figures cost too much."""
+"""Estimates with bounded errors that shuffle only summaries, never the values themselves."""
 
 from collections.abc import Sequence
 
@@ -10,12 +10,16 @@ from txrisk.functions.missing import finite
 from txrisk.functions.ratios import ratio_or_zero
 from txrisk.functions.sql import literal, literal_array, named, over, quoted
 from txrisk.operators.confusion import evaluable
+from txrisk.operators.distributions import Distributions
 from txrisk.operators.profiling import NO_NUMBER, PERCENTILES, class_values, finite_numbers
 from txrisk.operators.ranking import ALERTS, AREA_TERMS, AREAS, CLASS_COUNTS, rank_scores
 from txrisk.runtime import materialize, parallelism
 
 # A quantile's position is off by at most one part in this many rows.
 QUANTILE_ACCURACY = 4000
+MEDIAN_RANK_ERROR = 0.001
+# Fine enough that the first histogram usually places a median within that error.
+MEDIAN_BINS_PER_DOUBLING = 512
 # 2**14 registers give a distinct count a standard error of about 0.8 %.
 DISTINCT_SKETCH_BITS = 14
 SKETCHES_PER_TASK_SLOT = 4
@@ -26,25 +30,26 @@ ROC_AUC_TOLERANCE = 0.002
 
 
 def approx_column_profile(frame: DataFrame, columns: Sequence[str] = AUDITED_COLUMNS) -> DataFrame:
-    """Profile each column with exact gaps and range, and a sketched distinct count and median."""
-    table = nan_to_null(_few_partitions(frame.select(*columns)))
-    numbers = finite_numbers(table)
+    """Give each column its exact gaps and range, and an estimated distinct count and median."""
+    table = nan_to_null(frame.select(*columns))
+    ranges = _ranges_and_medians(table)
 
     def profile(name: str, data_type: str) -> dict[str, str]:
-        column, number = quoted(name), numbers.get(name, NO_NUMBER)
+        column = quoted(name)
         # The sketch takes no doubles and skips empty text, so it is given hashes.
-        hashed = f"xxhash64({column} + 0D)" if data_type in FLOATING_TYPES else f"xxhash64({column})"
+        hashed = f"xxhash64({column}{' + 0D' if data_type in FLOATING_TYPES else ''})"
         sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, {hashed}), {DISTINCT_SKETCH_BITS})"
+        low, high, median = map(literal, ranges[name]) if name in ranges else [NO_NUMBER] * 3
         return {
             "column_name": literal(name),
             "missing_count": f"count_if({column} IS NULL)",
             "approx_unique_values": f"hll_sketch_estimate({sketch})",
-            "min_value": f"min({number})",
-            "max_value": f"max({number})",
-            "approx_median": f"percentile_approx({number}, 0.5D, {QUANTILE_ACCURACY})",
+            "min_value": low,
+            "max_value": high,
+            "approx_median": median,
         }
 
-    return aggregate_rows(table, (profile(*column) for column in table.dtypes))
+    return aggregate_rows(_few_partitions(table), (profile(*column) for column in table.dtypes))
 
 
 def approx_quantiles_by_class(
@@ -97,6 +102,18 @@ def approx_ranking_quality(
     )
 
 
+def _ranges_and_medians(table: DataFrame) -> dict[str, tuple[float, float, float]]:
+    numbers = finite_numbers(table)
+    if not numbers:
+        return {}
+    values = Distributions(table, numbers, MEDIAN_BINS_PER_DOUBLING)
+    middles = [(name, (size - 1) // 2) for name, size in values.sizes.items() if size]
+    return {
+        name: (values.moments(name).low, values.moments(name).high, median)
+        for (name, _), median in values.values_at(middles, MEDIAN_RANK_ERROR).items()
+    }
+
+
 def _binned_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     score_bin = f"""CASE WHEN risk_score = 0 THEN double('-inf')
                          WHEN risk_score = 1 THEN double('inf')

@@ -23,31 +23,41 @@ _GROUP = "_group"
 def running_totals(
     chunked: DataFrame, order: str, amounts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``running_X``, the sum up to and including each row, and ``total_X`` for each amount X.
+    """Follow each group's rows by their ``CHUNK`` column, then by the rising, unique ``order``.
 
-    Rows follow their ``CHUNK`` column, then ``order``. Null is a group like any other.
+    Each amount X gets ``running_X``, its sum up to and including the row, ``total_X``, its sum
+    over the group, and ``next_X``, its value in the following row. Null is a group like any other.
     """
     group = [_GROUP] if by else []
     if by:
         chunked = derive(chunked, **{_GROUP: f"struct({', '.join(map(quoted, by))})"})
     keys = [CHUNK, *group]
 
-    so_far = over(group, f"{CHUNK} ROWS UNBOUNDED PRECEDING")
-    offsets = (
+    def per_amount(**templates: str) -> dict[str, str]:
+        return {
+            f"{prefix}_{name}": template.replace("<X>", name)
+            for prefix, template in templates.items()
+            for name in amounts
+        }
+
+    def so_far(keys: Sequence[str], order: str) -> str:
+        return over(keys, f"{order} ROWS UNBOUNDED PRECEDING")
+
+    across_chunks = per_amount(
+        offset=f"sum(sum_<X>) {so_far(group, CHUNK)} - sum_<X>",
+        after=f"lead(first_<X>) {over(group, CHUNK)}",
+    )
+    chunks = (
         chunked.groupBy(*keys)
-        .agg(*named(**{name: f"sum({name})" for name in amounts}))
-        .selectExpr(
-            *keys,
-            *(f"sum({name}) {so_far} - {name} AS offset_{name}" for name in amounts),
-            *(f"sum({name}) {over(group)} AS total_{name}" for name in amounts),
-        )
+        .agg(*named(**per_amount(sum="sum(<X>)", first=f"min_by(<X>, {order})")))
+        .select(*keys, *named(**across_chunks, **per_amount(total=f"sum(sum_<X>) {over(group)}")))
     )
-    in_chunk = over(keys, f"{order} ROWS UNBOUNDED PRECEDING")
-    local = derive(chunked, **{f"running_{name}": f"sum({name}) {in_chunk}" for name in amounts})
-    shifted = {f"running_{name}": f"running_{name} + offset_{name}" for name in amounts}
-    return derive(local.join(offsets, keys), **shifted).drop(
-        *keys, *(f"offset_{name}" for name in amounts)
+    in_chunk = per_amount(
+        running=f"sum(<X>) {so_far(keys, order)}", next=f"lead(<X>) {over(keys, order)}"
     )
+    overall = per_amount(running="running_<X> + offset_<X>", next="coalesce(next_<X>, after_<X>)")
+    joined = derive(chunked, **in_chunk).join(chunks, keys)
+    return derive(joined, **overall).drop(*keys, *across_chunks)
 
 
 def chunk_edges(frame: DataFrame, column: str) -> list[float]:
@@ -61,7 +71,8 @@ def falling_chunks(frame: DataFrame, column: str, edges: Sequence[float]) -> Dat
     """Add the ``CHUNK`` column for an order from the highest value of ``column`` down."""
     splits = [float("-inf"), *(edges or [0.0]), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=CHUNK).transform(frame)
-    return derive(bucketed, **{CHUNK: f"-int({CHUNK})"})
+    # A key that cannot be null lets both sides of the later join share one shuffle.
+    return derive(bucketed, **{CHUNK: f"coalesce(-int({CHUNK}), 0)"})
 
 
 def random_positions(frame: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:

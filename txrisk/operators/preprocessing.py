@@ -7,16 +7,17 @@ these models use the exact median and the population deviation, so both are fitt
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.columns import CATEGORICAL_FEATURES, MISSING_LEVEL
-from txrisk.frames import aggregate_rows, collect_bounded, derive, small_table, stack_columns
+from txrisk.frames import collect_bounded, derive, small_table, stack_columns
 from txrisk.functions.sql import array_of, literal, literal_array, quoted
+from txrisk.operators.distributions import Distributions
 from txrisk.operators.encoding import EncodedFeature, Encoding
 from txrisk.operators.features import NUMERIC_FEATURES
-from txrisk.operators.order_statistics import exact_medians
 from txrisk.runtime import concurrently
 
 # Every level becomes a model input, so a column with more than this is an identifier.
@@ -47,17 +48,8 @@ class Preprocessor:
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
     ) -> "Preprocessor":
         """Learn from rows whose numbers are finite or null. ``train`` is scanned a few times."""
-        values = {name: f"double({quoted(name)})" for name in numeric}
-        medians, moments, levels = concurrently(
-            train.sparkSession,
-            [
-                lambda: exact_medians(train, values),
-                lambda: _moments(train, values),
-                lambda: _levels(train, categorical),
-            ],
-        )
-        statistics = {name: _filled(moments[name], medians.get(name, 0.0)) for name in numeric}
-        return cls(statistics, levels)
+        fits = [partial(_statistics, train, numeric), partial(_levels, train, categorical)]
+        return cls(*concurrently(train.sparkSession, fits))
 
     def to_record(self) -> dict[str, Any]:
         """Return the fitted state as a JSON-ready record."""
@@ -136,33 +128,25 @@ def _indicators(position: str, size: int) -> str:
     return flags if size else "CAST(array() AS array<double>)"
 
 
-def _moments(train: DataFrame, values: dict[str, str]) -> dict[str, Row]:
-    if not values:
+def _statistics(train: DataFrame, columns: Sequence[str]) -> dict[str, NumericStatistics]:
+    if not columns:
         return {}
-    rows = (
-        {
-            "name": literal(name),
-            "total": "count(*)",
-            "present": f"count({value})",
-            "constant": f"min({value}) <=> max({value})",
-            "mean": f"avg({value})",
-            "variance": f"var_pop({value})",
-        }
-        for name, value in values.items()
-    )
-    return {row.name: row for row in aggregate_rows(train, rows).collect()}
-
-
-def _filled(moments: Row, median: float) -> NumericStatistics:
-    """Combine the moments of the present values with gaps that all hold the median."""
-    if moments.constant:
-        return NumericStatistics(median, median, 1.0)
-    present = moments.present / moments.total
-    shift = median - moments.mean
-    variance = present * (moments.variance + (1 - present) * shift * shift)
-    return NumericStatistics(
-        median, moments.mean + (1 - present) * shift, math.sqrt(variance) or 1.0
-    )
+    values = Distributions(train, {name: f"double({quoted(name)})" for name in columns})
+    medians = values.medians()
+
+    def once_filled(name: str) -> NumericStatistics:
+        """Combine the moments of the present values with gaps that all hold the median."""
+        if name not in medians:
+            return NumericStatistics(0.0, 0.0, 1.0)
+        median, present = medians[name], values.moments(name)
+        if present.low == present.high:
+            return NumericStatistics(median, median, 1.0)
+        gap_share, shift = 1 - values.sizes[name] / values.rows, median - present.mean
+        variance = present.squares / values.rows + gap_share * (1 - gap_share) * shift * shift
+        mean = present.mean + gap_share * shift
+        return NumericStatistics(median, mean, math.sqrt(variance) or 1.0)
+
+    return {name: once_filled(name) for name in columns}
 
 
 def _levels(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:

@@ -1,5 +1,6 @@
 """Data-quality evidence: what the columns of a table hold."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,12 @@ from txrisk.columns import (
     SEQUENCE_COLUMN,
     SOURCE_COLUMNS,
 )
-from txrisk.frames import aggregate_rows, derive, expand_rows, nan_to_null, stack_columns
+from txrisk.frames import derive, expand_rows, nan_to_null, small_table, stack_columns
 from txrisk.functions.missing import finite
 from txrisk.functions.ratios import percent, ratio
-from txrisk.functions.sql import literal, named, over, quoted
+from txrisk.functions.sql import literal, literal_array, named, over, quoted
 from txrisk.operators.cleaning import labelled
-from txrisk.operators.order_statistics import OrderStatistics, exact_medians
+from txrisk.operators.distributions import Distributions
 
 PERCENTILES = (25, 50, 75, 95, 99)
 HISTOGRAM_BINS = 60
@@ -57,7 +58,7 @@ def dataset_shape(raw: DataFrame) -> DataFrame:
 
 
 def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count the rows and the distinct non-null values of each column, exactly.
+    """Count the rows, the nulls and the distinct other values of each column, exactly.
 
     All columns share one shuffle, and repeats are merged before it. An empty frame gives no rows.
     """
@@ -69,14 +70,18 @@ def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
             return {"slot": str(slot), "number": f"double({quoted(name)})", "text": "string(NULL)"}
         return {"slot": str(slot), "number": NO_NUMBER, "text": f"string({quoted(name)})"}
 
-    names = ", ".join(map(literal, columns))
+    counts = {
+        "row_count": "sum(copies)",
+        "missing_count": "sum(IF(number IS NULL AND text IS NULL, copies, 0))",
+        "unique_values": "count(number) + count(text)",
+    }
     return (
         expand_rows(frame, (cell(slot, name) for slot, name in enumerate(columns)))
         .groupBy("slot", "number", "text")
         .agg(*named(copies="count(*)"))
         .groupBy("slot")
-        .agg(*named(row_count="sum(copies)", unique_values="count(number) + count(text)"))
-        .selectExpr(f"elt(slot + 1, {names}) AS column_name", "row_count", "unique_values")
+        .agg(*named(**counts))
+        .selectExpr(f"{literal_array(columns)}[slot] AS column_name", *counts)
     )
 
 
@@ -84,25 +89,20 @@ def column_profile(frame: DataFrame, columns: Sequence[str] = AUDITED_COLUMNS) -
     """Profile each column exactly: gaps, distinct values, and the statistics of finite numbers."""
     table = nan_to_null(frame.select(*columns))
     numbers = finite_numbers(table)
-    medians = exact_medians(table, numbers)
-
-    def profile(name: str, data_type: str) -> dict[str, str]:
-        missing, number = f"count_if({quoted(name)} IS NULL)", numbers.get(name, NO_NUMBER)
-        return {
-            "column_name": literal(name),
-            "data_type": literal(data_type),
-            "missing_count": missing,
-            "missing_percent": percent(missing, "count(*)", 6),
-            "min_value": f"min({number})",
-            "max_value": f"max({number})",
-            "mean_value": f"avg({number})",
-            "median_value": literal(medians[name]) if name in medians else NO_NUMBER,
-            "std_value": f"stddev_samp({number})",
-        }
-
-    profiles = aggregate_rows(table, (profile(*column) for column in table.dtypes))
-    return profiles.join(distinct_counts(table, columns), "column_name", "left").selectExpr(
-        *profiles.columns[:4], "coalesce(unique_values, 0) AS unique_values", *profiles.columns[4:]
+    statistics = _number_statistics(Distributions(table, numbers)) if numbers else {}
+    rows = [(name, kind, *statistics.get(name, [None] * 5)) for name, kind in table.dtypes]
+    schema = """column_name string, data_type string, min_value double, max_value double,
+                mean_value double, median_value double, std_value double"""
+    described = small_table(frame.sparkSession, rows, schema)
+    return described.join(distinct_counts(table, columns), "column_name", "left").select(
+        "column_name",
+        "data_type",
+        *named(
+            missing_count="coalesce(missing_count, 0)",
+            missing_percent=percent("missing_count", "row_count", 6),
+            unique_values="coalesce(unique_values, 0)",
+        ),
+        *described.columns[2:],
     )
 
 
@@ -205,7 +205,7 @@ def describe_by_class(
     """Describe the finite values of a column in each class, with exact percentiles."""
     values = class_values(frame, finite(f"double({quoted(column)})"), label)
     series = {value: f"IF({label} = {value}, value, NULL)" for value in (0, 1)}
-    quantiles = OrderStatistics(values, series).quantiles([number / 100 for number in percentiles])
+    quantiles = Distributions(values, series).quantiles([number / 100 for number in percentiles])
 
     def of_class(value: int, index: int) -> str:
         return literal(quantiles[value][index]) if value in quantiles else NO_NUMBER
@@ -261,3 +261,13 @@ def log_histogram(
 def class_values(frame: DataFrame, value: str, label: str) -> DataFrame:
     """Return ``label`` and the expression ``value`` of the labelled rows that have a value."""
     return labelled(frame, label).selectExpr(label, f"{value} AS value").where("value IS NOT NULL")
+
+
+def _number_statistics(values: Distributions) -> dict[str, tuple]:
+    """Return minimum, maximum, mean, median and sample deviation of each series with a value."""
+    statistics = {}
+    for name, median in values.medians().items():
+        moments, size = values.moments(name), values.sizes[name]
+        std = math.sqrt(moments.squares / (size - 1)) if size > 1 else None
+        statistics[name] = (moments.low, moments.high, moments.mean, median, std)
+    return statistics

@@ -21,6 +21,7 @@ from txrisk.runtime import materialize
 CLASS_COUNTS = {"positives": "count_if(true_label = 1)", "negatives": "count_if(true_label = 0)"}
 
 ALERTS = "(running_positives + running_negatives)"
+_IS_HIGHEST = f"{ALERTS} = positives + negatives"
 
 # What one distinct score adds to each area. Precision is summed as a decimal so that the result
 # does not depend on the order of addition, which keeps ties between equal rankings exact.
@@ -43,7 +44,7 @@ class Ranking:
     """The distinct scores of each group, from the highest down.
 
     ``steps`` has the ``positives`` and ``negatives`` at each ``risk_score``, their ``running_``
-    counts at or above it and their ``total_`` counts; ``running_scores`` numbers the scores.
+    counts at or above it, their ``total_`` counts and the ``next_`` lower score's counts.
     """
 
     steps: DataFrame
@@ -82,7 +83,7 @@ class Ranking:
 
     def pr_curve(self) -> DataFrame:
         """Give precision and recall at every distinct score, and the end point of no alerts."""
-        points = self._with_origin(
+        points = _curve_points(
             derive(self.steps, no_skill="total_positives / (total_positives + total_negatives)")
         )
         alerts = "true_positives + false_positives"
@@ -100,7 +101,9 @@ class Ranking:
 
     def roc_curve(self, drop_redundant: bool = True) -> DataFrame:
         """Give the ROC points from the origin, by default without those between equal steps."""
-        points = self._with_origin(self._corners() if drop_redundant else self.steps)
+        repeats = "positives <=> next_positives AND negatives <=> next_negatives"
+        is_corner = f"{_IS_HIGHEST} OR NOT ({repeats})"
+        points = _curve_points(self.steps.where(is_corner) if drop_redundant else self.steps)
         return points.select(
             *self.by,
             "true_positives",
@@ -112,35 +115,6 @@ class Ranking:
             ),
         )
 
-    def _corners(self) -> DataFrame:
-        """Drop each score, other than the highest, whose counts equal those of the next one.
-
-        The next score may lie in another chunk, so it is found by its number and not by ``lead``.
-        """
-
-        def step_key(number: str) -> str:
-            group = {f"key_{index}": quoted(name) for index, name in enumerate(self.by)}
-            return struct_of(number=number, positives="positives", negatives="negatives", **group)
-
-        following = self.steps.where("running_scores > 2").selectExpr(
-            f"{step_key('running_scores - 1')} AS step_key"
-        )
-        steps = derive(self.steps, step_key=step_key("running_scores"))
-        return steps.join(following, "step_key", "left_anti")
-
-    @staticmethod
-    def _with_origin(steps: DataFrame) -> DataFrame:
-        """Turn steps into curve points; a group's highest score also brings the origin."""
-        point = struct_of(
-            threshold="risk_score",
-            true_positives="running_positives",
-            false_positives="running_negatives",
-        )
-        origin = struct_of(threshold="double(NULL)", true_positives="0L", false_positives="0L")
-        return steps.selectExpr(
-            "*", f"inline(IF(running_scores = 1, array({origin}, {point}), array({point})))"
-        )
-
 
 def rank_scores(scored: DataFrame, by: Sequence[str] = ()) -> Ranking:
     """Rank the rows that have a label and a valid score.
@@ -148,10 +122,21 @@ def rank_scores(scored: DataFrame, by: Sequence[str] = ()) -> Ranking:
     ``scored`` is read twice, so scores that are costly to compute should be stored first.
     """
     rows = evaluable(scored)
-    counts = rows.groupBy(*by, "risk_score").agg(*named(**CLASS_COUNTS, scores="1"))
+    counts = rows.groupBy(*by, "risk_score").agg(*named(**CLASS_COUNTS))
     chunked = falling_chunks(counts, "risk_score", chunk_edges(rows, "risk_score"))
-    amounts = [*CLASS_COUNTS, "scores"]
-    return Ranking(running_totals(chunked, "risk_score DESC", amounts, by), tuple(by))
+    return Ranking(running_totals(chunked, "-risk_score", list(CLASS_COUNTS), by), tuple(by))
+
+
+def _curve_points(steps: DataFrame) -> DataFrame:
+    """Turn steps into curve points; a group's highest score also brings the origin."""
+    point = struct_of(
+        threshold="risk_score",
+        true_positives="running_positives",
+        false_positives="running_negatives",
+    )
+    origin = struct_of(threshold="double(NULL)", true_positives="0L", false_positives="0L")
+    points = f"IF({_IS_HIGHEST}, array({origin}, {point}), array({point}))"
+    return steps.selectExpr("*", f"inline({points})")
 
 
 def _confusion_at(threshold: Threshold) -> str:

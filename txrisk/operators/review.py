@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.columns import ROW_ID
+from txrisk.errors import OptionError
 from txrisk.frames import aggregate_rows, derive, expand_rows
 from txrisk.functions.decisions import (
     BANDS,
@@ -88,7 +89,7 @@ def alert_queue(
 ) -> DataFrame:
     """List the highest scores in the chosen bands, with the details needed to triage them."""
     if not bands or not set(bands) <= set(BANDS):
-        raise ValueError(f"Choose one or more of the bands {', '.join(BANDS)}.")
+        raise OptionError(f"Choose one or more of the bands {', '.join(BANDS)}.")
     # Unlike a test on the band's name, a bound on the score reaches the Parquet scan.
     floors = dict(zip(BANDS, (0.0, threshold / 2, float(threshold)), strict=True))
     reachable = scored.where(f"risk_score >= {literal(min(floors[band] for band in bands))}")

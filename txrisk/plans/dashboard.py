@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from txrisk.columns import SCORED_SCHEMA
+from txrisk.errors import OptionError
 from txrisk.frames import small_table
 from txrisk.operators import review
 from txrisk.operators.ranking import rank_scores
@@ -38,7 +39,7 @@ def refresh_dashboard(
     Without published scores the views are written empty.
     """
     if not LOWEST_THRESHOLD <= threshold <= HIGHEST_THRESHOLD:
-        raise ValueError(f"The threshold must lie from {LOWEST_THRESHOLD} to {HIGHEST_THRESHOLD}.")
+        raise OptionError(f"The threshold must lie from {LOWEST_THRESHOLD} to {HIGHEST_THRESHOLD}.")
     rows = small_table(workspace.spark, [], SCORED_SCHEMA) if scored is None else scored
     ranking = rank_scores(rows)
 

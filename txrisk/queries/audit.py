@@ -19,7 +19,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the columns in one scan, estimating distinct counts and medians."""
+    """Profile the columns cheaply, estimating distinct counts and medians."""
     return approximate.approx_column_profile(raw_transactions(spark, data_dir))
 
 

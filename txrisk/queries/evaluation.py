@@ -19,6 +19,11 @@ def model_leaderboard(
     return selection.model_leaderboard(_all_models(spark, data_dir).measures(threshold))
 
 
+def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every model's exact average precision and ROC area, which need no threshold."""
+    return _all_models(spark, data_dir).areas()
+
+
 def approx_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every model's average precision and ROC area from a histogram of its scores."""
     return approximate.approx_ranking_quality(as_scored(validation_scores(spark, data_dir)))
@@ -39,6 +44,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.threshold_sweep(rank_candidate_scores(validation_scores(spark, data_dir)))
 
 
+def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each candidate's measures and alert volume at the threshold with its highest F1."""
+    return thresholds.best_thresholds(threshold_sweep(spark, data_dir), ["model_name"])
+
+
 def select_model_and_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each candidate's best threshold, rank the candidates and record the winner."""
     candidates = read_table(spark, data_dir, "candidate_models")

@@ -10,6 +10,7 @@ from txrisk.functions.sql import literal
 from txrisk.models.frozen import LINEAR, ModelTables
 from txrisk.models.scoring import score
 from txrisk.operators.features import engineer_features
+from txrisk.operators.review import highest_scores
 from txrisk.plans.explain import explain_model, publish_alert_explanations
 from txrisk.plans.score import scoring_rows
 from txrisk.queries.inputs import (
@@ -33,6 +34,11 @@ def explain_frozen_model(
     return explain_model(tables, model_name, test, workspace)
 
 
+def top_features(spark: SparkSession, data_dir: str, model_name: str = DEPLOYED_MODEL) -> DataFrame:
+    """List a model's twelve leading features under each of the three methods."""
+    return importance.top_features(explain_frozen_model(spark, data_dir, model_name))
+
+
 def builtin_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each frozen model's own importance, per encoded feature and per source column."""
     return importance.builtin_importance(ModelTables.read(spark, data_dir))
@@ -93,5 +99,14 @@ def explained_alerts(
     return publish_alert_explanations(rows, model, workspace)
 
 
+def case_explanation(spark: SparkSession, data_dir: str, row_id: int | None = None) -> DataFrame:
+    """Explain all alerts, then look one row up: by default the highest-scored alert."""
+    explanations = explained_alerts(spark, data_dir)
+    if row_id is None:
+        top = highest_scores(explanations, 1, "place").first()
+        row_id = top.row_id if top else 0
+    return reasons.case_explanation(explanations, row_id)
+
+
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return engineer_features(spread(split_inputs(spark, data_dir, "test"), ROW_ID))

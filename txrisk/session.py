@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not optimise generated methods above this size; Spark then uses smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,7 +13,7 @@ from txrisk.columns import LABEL, SOURCE_COLUMNS, SOURCE_TYPES
 from txrisk.errors import SchemaError
 from txrisk.frames import derive
 from txrisk.functions.csv_fields import (
-    is_unreadable,
+    any_unreadable,
     is_well_formed,
     parse_value,
     split_fields,
@@ -93,29 +93,27 @@ def parse_lines(
         raise SchemaError(f"Not source columns: {', '.join(unknown)}.")
 
     lines = _with_layouts(data_lines, _layouts(headers), max_broadcast_layouts)
-    readable = f"accepted AND {is_well_formed('line_text')}"
-    lines = derive(lines, fields=f"IF({readable}, {split_fields('line_text')}, NULL)")
-    texts = {
-        f"{name}_text": unquote(f"get(fields, positions[{number}])")
-        for number, name in enumerate(SOURCE_COLUMNS)
-    }
-    values = {name: parse_value(f"{name}_text", kind) for name, kind in SOURCE_TYPES.items()}
-    lines = derive(derive(lines, **texts), **values)
-
-    bad_number = " OR ".join(
-        is_unreadable(f"{name}_text", name)
-        for name, kind in SOURCE_TYPES.items()
-        if kind != "string"
+    lines = derive(lines, fields=f"IF(accepted, {split_fields('line_text')}, NULL)")
+    lines = derive(
+        lines,
+        intact=f"size(fields) = width AND {is_well_formed('line_text', 'fields')}",
+        texts=f"transform(positions, position -> {unquote('get(fields, position)')})",
+    )
+    texts = {name: f"texts[{number}]" for number, name in enumerate(SOURCE_COLUMNS)}
+    lines = derive(lines, **{name: parse_value(texts[name], SOURCE_TYPES[name]) for name in texts})
+
+    bad_number = any_unreadable(
+        {texts[name]: name for name in texts if SOURCE_TYPES[name] != "string"}
     )
     status = f"""CASE WHEN accepted IS NULL THEN '{headerless}'
                       WHEN NOT accepted THEN '{BAD_FILE}'
-                      WHEN fields IS NULL OR size(fields) <> width OR {bad_number} THEN '{BAD_LINE}'
-                      ELSE '{LOADED}' END"""
-    return derive(lines, status=status).selectExpr(
+                      WHEN loads THEN '{LOADED}'
+                      ELSE '{BAD_LINE}' END"""
+    return derive(lines, loads=f"intact AND NOT {bad_number}").selectExpr(
         *LINE_KEY,
         "line_text",
-        "status",
-        *(f"IF(status = '{LOADED}', {name}, NULL) AS {name}" for name in columns),
+        f"{status} AS status",
+        *(f"IF(loads, {name}, NULL) AS {name}" for name in columns),
     )
 
 
@@ -135,7 +133,7 @@ def _header_names(header: str) -> str:
     # A header with broken quotes is cut at every comma, so its damaged names get reported.
     names = f"transform({split_fields(header)}, field -> {unquote('field')})"
     return f"""CASE WHEN coalesce({header}, '') = '' THEN array()
-                    WHEN {is_well_formed(header)} THEN {names}
+                    WHEN {is_well_formed(header, split_fields(header))} THEN {names}
                     ELSE split({header}, ',') END"""
 
 
