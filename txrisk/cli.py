@@ -102,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_input(options: argparse.ArgumentParser, required: bool) -> None:
         options.add_argument("--input", required=required, help="Parquet table or .csv file")
-        options.add_argument("--csv", action="store_true", help="the input is a folder of CSV files")
+        options.add_argument("--csv", action="store_true", help="read the input folder as CSV")
 
     run = add("run", _run)
     add_input(run, required=False)

@@ -12,7 +12,7 @@ from txrisk.models.frozen import FrozenModel
 from txrisk.models.scoring import score
 from txrisk.operators.ordering import random_positions
 from txrisk.operators.ranking import rank_scores
-from txrisk.runtime import materialize, spread
+from txrisk.runtime import spread
 
 REPEATS = 5
 
@@ -30,8 +30,8 @@ def permutation_importance(
     """
     used = model.used_groups()
     variants = shuffled_variants(rows, used, repeats, seed)
-    scored = score(variants, model).select("shuffled", "repeat", "true_label", "risk_score")
-    areas = rank_scores(materialize(scored), ["shuffled", "repeat"]).areas()
+    scored = score(variants, model)
+    areas = rank_scores(scored, ["shuffled", "repeat"], typical=score(rows, model)).areas()
 
     # From here on there is one row per column and repeat.
     features = small_table(

@@ -40,7 +40,7 @@ def parse_value(text: str, data_type: str) -> str:
     return f"try_cast(regexp_extract({text}, {literal(number)}) AS {data_type})"
 
 
-def any_unreadable(values_by_text: Mapping[str, str]) -> str:
+def any_unreadable(value_of_text: Mapping[str, str]) -> str:
     """Return whether a numeric field held something that :func:`parse_value` could not read."""
-    unparsed = array_of(f"IF({value} IS NULL, {text}, '')" for text, value in values_by_text.items())
+    unparsed = array_of(f"IF({value} IS NULL, {text}, '')" for text, value in value_of_text.items())
     return f"exists({unparsed}, text -> text <> '' AND NOT rlike(text, {literal(_NO_NUMBER)}))"

@@ -12,7 +12,7 @@ _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .,:/(){}-]*")
 
 
 def quoted(name: str) -> str:
-    """Return ``name`` as a column reference, whatever characters it holds."""
+    """Return ``name`` as an identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 

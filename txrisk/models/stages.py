@@ -1,7 +1,7 @@
 """The preprocessing and the ranking measure as ``pyspark.ml`` parts.
 
 With them any MLlib classifier can be tried in a ``Pipeline`` or a ``CrossValidator`` on the same
-encoding, and be judged by the same measure, as the built-in candidates.
+encoding, and be compared by the same measure, as the built-in candidates.
 """
 
 from pyspark.ml import Estimator, Model
@@ -49,7 +49,7 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class AveragePrecisionEvaluator(Evaluator, HasLabelCol, HasProbabilityCol):
-    """Judges a classifier's probabilities by exact average precision."""
+    """Measures a classifier's probabilities by exact average precision."""
 
     def __init__(self, label: str = "true_label") -> None:
         super().__init__()

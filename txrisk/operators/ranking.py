@@ -116,14 +116,17 @@ class Ranking:
         )
 
 
-def rank_scores(scored: DataFrame, by: Sequence[str] = ()) -> Ranking:
+def rank_scores(
+    scored: DataFrame, by: Sequence[str] = (), typical: DataFrame | None = None
+) -> Ranking:
     """Rank the rows that have a label and a valid score.
 
-    ``scored`` is read twice, so scores that are costly to compute should be stored first.
+    A first look at the scores decides how the work is divided. Where they are costly to compute,
+    store them first, or pass fewer ``typical`` scores for that look; it cannot change the result.
     """
-    rows = evaluable(scored)
-    counts = rows.groupBy(*by, "risk_score").agg(*named(**CLASS_COUNTS))
-    chunked = falling_chunks(counts, "risk_score", chunk_edges(rows, "risk_score"))
+    edges = chunk_edges(evaluable(scored if typical is None else typical), "risk_score")
+    counts = evaluable(scored).groupBy(*by, "risk_score").agg(*named(**CLASS_COUNTS))
+    chunked = falling_chunks(counts, "risk_score", edges)
     return Ranking(running_totals(chunked, "-risk_score", list(CLASS_COUNTS), by), tuple(by))
 
 

@@ -24,7 +24,9 @@ def dashboard_refresh(
     return refresh_dashboard(scored, frozen if threshold is None else threshold, workspace)
 
 
-def risk_bands(spark: SparkSession, data_dir: str, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+def risk_bands(
+    spark: SparkSession, data_dir: str, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """Label every scored transaction with its prediction, outcome and risk band."""
     return review.risk_bands(scored_transactions(spark, data_dir), threshold)
 

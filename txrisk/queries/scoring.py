@@ -33,7 +33,8 @@ def rescore_upsert(
     spark: SparkSession, data_dir: str, model_name: str = DEPLOYED_MODEL
 ) -> DataFrame:
     """Merge fresh scores of the test rows into the published scores, keeping all others."""
-    model, workspace = frozen_model(spark, data_dir, model_name), Workspace.scratch(spark, "rescore")
+    model = frozen_model(spark, data_dir, model_name)
+    workspace = Workspace.scratch(spark, "rescore")
     publish_scores(scored_transactions(spark, data_dir), workspace)
     return rescore(engineer_features(split_inputs(spark, data_dir, "test")), model, workspace)
 

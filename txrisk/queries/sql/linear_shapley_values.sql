@@ -7,4 +7,5 @@ WITH cells AS (
 centred AS (SELECT *, avg(x) OVER (PARTITION BY feature_no) AS mean FROM cells)
 SELECT row_id, encoded_feature, feature_group, coefficient * (x - mean) AS shap_value,
        intercept + sum(coefficient * mean) OVER (PARTITION BY row_id) AS base_value
-FROM centred JOIN model_features USING (model_name, feature_no) JOIN frozen_models USING (model_name)
+FROM centred JOIN model_features USING (model_name, feature_no)
+JOIN frozen_models USING (model_name)

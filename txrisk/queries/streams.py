@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.columns import DELIVERY_SCHEMA, RAW_SCHEMA, SCORED_SCHEMA
+from txrisk.columns import CLEANED_SCHEMA, DELIVERY_SCHEMA, SCORED_SCHEMA
 from txrisk.operators.review import REVIEW_THRESHOLD
 from txrisk.queries.inputs import DEPLOYED_MODEL, frozen_model
 from txrisk.sources.tables import table_path
@@ -50,7 +50,7 @@ def stream_alert_queue(
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(spark, table_path(data_dir, "raw_transactions"), RAW_SCHEMA)
+    return replay_table(spark, table_path(data_dir, "raw_transactions"), CLEANED_SCHEMA)
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ class CsvFiles:
         sizes = self._text.groupBy(*_SPLIT).agg(*named(size="count(*)", first="min(serial)"))
         lines_before = f"sum(size) {over(['path'], 'split_start')} - size"
         numbering = named(
-            file_id=f"bigint(dense_rank() {over(order='path')}) - 1", shift=f"{lines_before} - first"
+            file_id=f"bigint(dense_rank() {over(order='path')}) - 1",
+            shift=f"{lines_before} - first",
         )
         self._splits = materialize(sizes.select(*_SPLIT, *numbering))
 
@@ -67,7 +68,8 @@ class CsvFiles:
         """
         lines = self.lines()
         headers = materialize(lines.where("line_no = 0"))
-        rejected = check_headers(headers).where("NOT accepted").join(self.names(), "file_id").first()
+        checks = check_headers(headers).join(self.names(), "file_id")
+        rejected = checks.where("NOT accepted").first()
         if rejected:
             raise SchemaError(f"Columns missing from {rejected.path}: {rejected.missing_columns}.")
 

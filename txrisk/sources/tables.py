@@ -22,12 +22,15 @@ _SCHEMA_FILE = "_schema.json"
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {PARQUET: {}, CSV: {**_CSV_DIALECT, "emptyValue": ""}}
-_READ_OPTIONS = {PARQUET: {}, CSV: {**_CSV_DIALECT, "multiLine": "true"}}
+# With a fixed line ending, a carriage return inside a value is left as it is.
+_OWN_CSV = {**_CSV_DIALECT, "lineSep": "\n"}
+# Empty text is written in quotes and null without. The reader only tells them apart when its
+# marker for null is something other than empty text.
+_KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 
 
 def table_path(folder: str, name: str, form: str = PARQUET) -> str:
@@ -43,41 +46,38 @@ def stored_form(spark: SparkSession, folder: str, name: str) -> str | None:
     return None
 
 
-def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """Read a table from Parquet, else from its CSV twin, else return ``None``."""
+def read_table(
+    spark: SparkSession, folder: str, name: str, keep_empty_text: bool = False
+) -> DataFrame:
+    """Read a table from Parquet, else from its CSV twin, else fail.
+
+    Empty text comes back from CSV as null unless ``keep_empty_text`` is set.
+    """
     form = stored_form(spark, folder, name)
     if form is None:
-        return None
+        raise MissingInputError(f"Cannot find the table '{name}' in {folder}, as Parquet or CSV.")
     path = table_path(folder, name, form)
-    if storage.exists(spark, f"{path}/{_SCHEMA_FILE}"):
-        schema = StructType.fromJson(storage.read_json(spark, f"{path}/{_SCHEMA_FILE}"))
-        return _read(spark, path, form, schema)
-    return spark.read.load(path, form, inferSchema=True, **_READ_OPTIONS[form])
+    if not storage.exists(spark, f"{path}/{_SCHEMA_FILE}"):
+        if form == PARQUET:
+            return spark.read.parquet(path)
+        return spark.read.options(inferSchema=True, **_CSV_DIALECT).csv(path)
 
+    schema = StructType.fromJson(storage.read_json(spark, f"{path}/{_SCHEMA_FILE}"))
+    options = {**_OWN_CSV, **(_KEEP_EMPTY_TEXT if keep_empty_text else {})} if form == CSV else {}
+    # Spark would move partition columns to the end.
+    return spark.read.load(path, form, schema, **options).selectExpr(*map(quoted, schema.names))
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table from Parquet, else from its CSV twin, else fail."""
-    table = read_optional_table(spark, folder, name)
-    if table is None:
-        raise MissingInputError(f"Cannot find the table '{name}' in {folder}, as Parquet or CSV.")
-    return table
+
+def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """Read a table, or return ``None`` if it has neither form."""
+    return read_table(spark, folder, name) if stored_form(spark, folder, name) else None
 
 
 def write_table(
-    frame: DataFrame,
-    folder: str,
-    name: str,
-    form: str = PARQUET,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Replace one form of a table and return it as stored. CSV turns empty text into null."""
-    spark, path, schema = frame.sparkSession, table_path(folder, name, form), frame.schema
-    writer = frame.write.options(partitionOverwriteMode="static", **_WRITE_OPTIONS[form])
+    frame: DataFrame, folder: str, name: str, form: str = PARQUET, partition_by: Sequence[str] = ()
+) -> None:
+    """Replace one form of a table."""
+    path = table_path(folder, name, form)
+    writer = frame.write.options(partitionOverwriteMode="static", **_OWN_CSV if form == CSV else {})
     writer.save(path, form, mode="overwrite", partitionBy=list(partition_by) or None)
-    storage.write_json(spark, f"{path}/{_SCHEMA_FILE}", schema.jsonValue())
-    return _read(spark, path, form, schema)
-
-
-def _read(spark: SparkSession, path: str, form: str, schema: StructType) -> DataFrame:
-    table = spark.read.load(path, form, schema, **_READ_OPTIONS[form])
-    return table.selectExpr(*map(quoted, schema.names))
+    storage.write_json(frame.sparkSession, f"{path}/{_SCHEMA_FILE}", frame.schema.jsonValue())

@@ -48,7 +48,8 @@ class Workspace:
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Store a table as Parquet and return it as stored."""
-        return tables.write_table(frame, self.table_folder, name, tables.PARQUET, partition_by)
+        tables.write_table(frame, self.table_folder, name, tables.PARQUET, partition_by)
+        return self.read_table(name)
 
     def read_table(self, name: str) -> DataFrame:
         """Read a stored table, or fail if it is absent."""
@@ -59,7 +60,8 @@ class Workspace:
     ) -> DataFrame:
         """Store a report as CSV with a header and return it as stored."""
         frame = report if isinstance(report, DataFrame) else report()
-        return tables.write_table(frame, self.report_folder, name, tables.CSV, partition_by)
+        tables.write_table(frame, self.report_folder, name, tables.CSV, partition_by)
+        return self.read_report(name)
 
     def write_reports(self, **reports: Report) -> dict[str, DataFrame]:
         """Store several reports side by side and return them as stored.
@@ -71,7 +73,7 @@ class Workspace:
 
     def read_report(self, name: str) -> DataFrame:
         """Read a stored report, or fail if it is absent."""
-        return tables.read_table(self.spark, self.report_folder, name)
+        return tables.read_table(self.spark, self.report_folder, name, keep_empty_text=True)
 
     def write_record(self, name: str, record: dict[str, Any]) -> None:
         """Store a JSON record."""

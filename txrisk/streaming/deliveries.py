@@ -26,9 +26,9 @@ _LINES_SCHEMA = f"{DELIVERY_SCHEMA}, {source_schema()}, batch bigint, status str
 class DeliveryStream(StreamingJob):
     """Types and quarantines each distinct line once, and tallies the lines of every file.
 
-    Each batch writes its own partition of one table, divided by status, so a repeated batch only
-    replaces itself. A line that comes before its header is stored as waiting, and the batch that
-    brings the header parses it. Until then it counts as part of a bad file.
+    All lines go to one table that is partitioned by status. A line that comes before its header
+    is stored as waiting, and the batch that brings the header parses it. Until then it counts as
+    part of a bad file.
     """
 
     name = "deliveries"
@@ -69,9 +69,8 @@ class DeliveryStream(StreamingJob):
         others = derive(
             new_lines.where(f"NOT ({IS_DATA})"), status=f"IF({IS_HEADER}, '{HEADER}', '{BLANK}')"
         )
-        parsed.unionByName(others, allowMissingColumns=True).write.parquet(
-            self._path("lines", f"batch={batch_id}"), mode="overwrite", partitionBy="status"
-        )
+        lines = parsed.unionByName(others, allowMissingColumns=True)
+        self._append("lines", lines, batch_id, partition_by="status")
 
     def _lines(self, *statuses: str) -> DataFrame:
         lines = self._read_appended("lines", _LINES_SCHEMA)

@@ -22,6 +22,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -52,7 +53,7 @@ def replay_table(
         rows_per_file = math.ceil(table.count() / batches)
         table.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(schema).parquet(path)
-    return watch_folder(spark, path, schema, max(len(table.inputFiles()) // batches, 1))
+    return watch_folder(spark, path, schema, max(round(len(table.inputFiles()) / batches), 1))
 
 
 class StreamingJob(ABC):
@@ -89,9 +90,12 @@ class StreamingJob(ABC):
     def _path(self, *parts: str) -> str:
         return self._workspace.path("streams", self.name, *parts)
 
-    def _append_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
-        """Spark's file sink logs each batch's files, so a repeated batch is not seen twice."""
-        return rows.writeStream.format("parquet").option("path", self._path(table))
+    def _append(
+        self, table: str, rows: DataFrame, batch_id: int, partition_by: str | None = None
+    ) -> None:
+        """Give each batch its own partition, so that a repeated batch only replaces itself."""
+        folder = self._path(table, f"batch={batch_id}")
+        rows.write.parquet(folder, mode="overwrite", partitionBy=partition_by)
 
     def _read_appended(self, table: str, schema: str) -> DataFrame:
         if not storage.exists(self.spark, self._path(table)):

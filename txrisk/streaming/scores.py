@@ -86,6 +86,7 @@ class AlertQueueStream(StreamingJob):
         return entries.writeStream.foreachBatch(self._publish)
 
     def _publish(self, entries: DataFrame, _batch_id: int) -> None:
+        arrivals = highest_scores(entries, self._size, "queue_rank")
         # A batch that is repeated after a stop brings entries that the queue already holds.
-        contenders = entries.unionByName(self.read().drop("queue_rank")).dropDuplicates([ROW_ID])
+        contenders = arrivals.unionByName(self.read()).drop("queue_rank").dropDuplicates([ROW_ID])
         self._queue.replace(highest_scores(contenders, self._size, "queue_rank"))

@@ -1,12 +1,14 @@
 """Cleaning and scoring transactions as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from txrisk.columns import CLEANED_SCHEMA, INPUT_COLUMNS, ROW_ID, SOURCE_TYPES, source_schema
+from txrisk.columns import CLEANED_SCHEMA, INPUT_COLUMNS, ROW_ID, source_schema
 from txrisk.frames import derive
 from txrisk.functions.decisions import is_alert
-from txrisk.functions.sql import literal
+from txrisk.functions.sql import literal, named
 from txrisk.models.frozen import FrozenModel
 from txrisk.models.scoring import score
 from txrisk.operators.cleaning import LOOK_ALIKE_KEY, model_inputs
@@ -18,21 +20,27 @@ _ALERT_DETAILS = ("type", "category", "amount")
 
 
 class CleaningStream(StreamingJob):
-    """Appends each distinct labelled transaction once, however far apart its copies arrive."""
+    """Appends each distinct labelled transaction once, however far apart its copies arrive.
+
+    ``dropDuplicates`` would send every copy of a transaction to one task. An aggregation merges
+    copies before the shuffle, and a row is new when all that is known of it came in one batch.
+    """
 
     name = "cleaning"
     has_large_state = True
 
     def read(self) -> DataFrame:
-        return self._read_appended("cleaned", CLEANED_SCHEMA)
+        return self._read_appended("cleaned", CLEANED_SCHEMA).drop("batch")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # State compares bytes, so adding zero makes -0.0 the same key as 0.0.
-        unsigned_zeros = {
-            name: f"{name} + 0D" for name in INPUT_COLUMNS if SOURCE_TYPES[name] == "double"
-        }
-        rows = derive(model_inputs(stream), **unsigned_zeros)
-        return self._append_to("cleaned", rows.dropDuplicates(list(LOOK_ALIKE_KEY)))
+        # In a stream this is the time of the batch, which is the same when a batch is repeated.
+        rows = derive(model_inputs(stream), arrival="current_timestamp()")
+        seen = rows.groupBy(*LOOK_ALIKE_KEY).agg(
+            *named(row_id=f"min({ROW_ID})", is_new="min(arrival) = max(arrival)")
+        )
+        new_rows = seen.where("is_new").select(ROW_ID, *LOOK_ALIKE_KEY)
+        writer = new_rows.writeStream.outputMode("update")
+        return writer.foreachBatch(partial(self._append, "cleaned"))
 
 
 class AlertStream(StreamingJob):
@@ -53,4 +61,5 @@ class AlertStream(StreamingJob):
         alerts = scored.where(is_alert(self._model.threshold)).selectExpr(
             ROW_ID, f"{literal(self._model.name)} AS model_name", "risk_score", *_ALERT_DETAILS
         )
-        return self._append_to("alerts", alerts)
+        # The file sink logs each batch's files, so those of a repeated batch are not read twice.
+        return alerts.writeStream.format("parquet").option("path", self._path("alerts"))
