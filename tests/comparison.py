@@ -33,7 +33,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def _columns(table) -> list[tuple[str, str]]:
-    return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema]
+    """List names and types; the two engines name an array's element differently."""
+    return [(item.name, str(getattr(item.type, "value_type", item.type))) for item in table.schema]
 
 
 def _rows(table) -> list[tuple]:
