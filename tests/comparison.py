@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 
@@ -32,6 +33,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert _close(got, wanted), f"{tuple(got)} differs from {tuple(wanted)}"
 
 
+def average_precision(labels: np.ndarray, scores: np.ndarray) -> float:
+    """Return the mean, over the positives, of the precision of alerting at their own score."""
+    return np.mean([labels[scores >= own].mean() for own in scores[labels == 1]])
+
+
 def _columns(table) -> list[tuple[str, str]]:
     """List names and types; the two engines name an array's element differently."""
     return [(item.name, str(getattr(item.type, "value_type", item.type))) for item in table.schema]

@@ -10,7 +10,7 @@ from txrisk.frames import small_table
 from txrisk.plans.ingest import DELIVERED, QUARANTINE, ingest_deliveries
 from txrisk.queries.loading import ingest_csv_deliveries
 from txrisk.sources.csv_files import CsvFiles
-from txrisk.sources.deliveries import check_headers, parse_deliveries, parse_lines
+from txrisk.sources.deliveries import Layouts, check_headers, parse_deliveries, parse_lines
 
 BAD = object()
 FIELD_CASES = [
@@ -93,8 +93,8 @@ def test_headers_are_compared_exactly_but_in_any_order(spark):
 def test_too_many_files_to_broadcast_give_the_same_rows(spark):
     lines = delivery(spark, [HEADER, csv_line(), "cut,off"], ["step", "1"], [None, csv_line()])
     data, headers = lines.where("line_no > 0"), lines.where("line_no = 0")
-    shuffled = parse_lines(data, headers, max_broadcast_layouts=0).collect()
-    assert sorted(shuffled) == sorted(parse_lines(data, headers).collect())
+    shuffled = parse_lines(Layouts(headers, max_broadcast=0).attach(data)).collect()
+    assert sorted(shuffled) == sorted(parse_deliveries(lines).collect())
     assert [row.status for row in sorted(shuffled)] == ["loaded", "bad_line", *["bad_file"] * 2]
 
 

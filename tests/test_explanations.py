@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.builders import by_key, column
+from tests.comparison import average_precision
 from txrisk.explain.importance import method_agreement, top_features
 from txrisk.explain.permutation import permutation_importance, shuffled_variants
 from txrisk.explain.reasons import case_explanation
@@ -70,10 +71,6 @@ def shapley_by_definition(trees, row, feature):
     )
 
 
-def average_precision(labels, scores):
-    return np.mean([labels[scores >= own].mean() for own in scores[labels == 1]])
-
-
 @pytest.mark.parametrize("depth", [0, 1, 3, 8])
 @pytest.mark.parametrize("batch_rows", [1, 400])
 def test_tree_attributions_equal_the_definition(depth, batch_rows):

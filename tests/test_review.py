@@ -4,6 +4,7 @@ from tests.builders import NAN, by_key, column, scored_transactions, scores
 from txrisk.errors import MissingInputError, OptionError
 from txrisk.operators import review
 from txrisk.plans.dashboard import refresh_dashboard, refresh_run_dashboard
+from txrisk.plans.select import FrozenRecord
 
 VIEWS = ("alert_queue", "band_distribution", "review_pool", "workload_tradeoff", "pr_curve")
 
@@ -50,7 +51,7 @@ def test_the_dashboard_follows_another_threshold(spark, workspace):
 def test_the_dashboard_needs_a_frozen_record_but_no_scores(workspace):
     with pytest.raises(MissingInputError, match="frozen_model"):
         refresh_run_dashboard(workspace)
-    workspace.write_record("frozen_model", {"selected_threshold": 0.8})
+    FrozenRecord("chosen", "Class weighting", 0.8, "{}", seed=1).write(workspace)
     headline = dict(refresh_run_dashboard(workspace).collect())
     assert (len(headline), headline["threshold"], headline["transactions_scored"]) == (14, 0.8, 0)
     assert all(workspace.read_report(view).isEmpty() for view in VIEWS)

@@ -11,7 +11,7 @@ from txrisk.functions.sql import literal_array, named, over, quoted
 from txrisk.models.frozen import FrozenModel
 from txrisk.models.scoring import score
 from txrisk.operators.ordering import random_positions
-from txrisk.operators.ranking import rank_scores
+from txrisk.operators.ranking import rank_costly_scores
 from txrisk.runtime import spread
 
 REPEATS = 5
@@ -30,8 +30,7 @@ def permutation_importance(
     """
     used = model.used_groups()
     variants = shuffled_variants(rows, used, repeats, seed)
-    scored = score(variants, model)
-    areas = rank_scores(scored, ["shuffled", "repeat"], typical=score(rows, model)).areas()
+    areas = rank_costly_scores(score(variants, model), ["shuffled", "repeat"]).areas()
 
     # From here on there is one row per column and repeat.
     features = small_table(

@@ -42,7 +42,8 @@ class EnsembleClassifier:
         """Add the probability of label 1 as ``column``."""
         probability = vector_to_array(F.col(self.model.getProbabilityCol()))[1]
         scored = self.model.transform(_with_vector(encoded))
-        return scored.select(*encoded.columns, probability.alias(column))
+        # The generator stops a later filter on the score from running the model again.
+        return scored.select(*encoded.columns, F.explode(F.array(probability)).alias(column))
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """List all nodes, read from the Parquet table in which MLlib stores an ensemble."""

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.encoding import Encoding
 from txrisk.operators.preprocessing import Preprocessor
-from txrisk.operators.ranking import rank_scores
-from txrisk.runtime import materialize
+from txrisk.operators.ranking import rank_costly_scores
 
 
 class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
@@ -60,4 +59,4 @@ class AveragePrecisionEvaluator(Evaluator, HasLabelCol, HasProbabilityCol):
             F.col(self.getLabelCol()).alias("true_label"),
             vector_to_array(F.col(self.getProbabilityCol()))[1].alias("risk_score"),
         )
-        return rank_scores(materialize(scored)).areas().first().pr_auc_average_precision
+        return rank_costly_scores(scored).areas().first().pr_auc_average_precision

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from txrisk.functions.sql import array_of, literal, literal_array, named
 
-# The first scan knows no range, so its bins are logarithmic; later scans cut a bin evenly.
+# The first scan knows no range, so its bins are logarithmic; later scans cut a bin evenly. Doubles
+# span about 2,100 doublings on each side of zero, which bounds a histogram for any input.
 BINS_PER_DOUBLING = 64
 BINS_PER_REFINEMENT = 8192
 

@@ -122,6 +122,8 @@ class Oversampler:
     def _sources(self, positives: DataFrame) -> DataFrame:
         """Number the positives from 0 and give each its ``k`` partners and their usual codes."""
         usual = (f"mode(codes[{index}], TRUE)" for index in range(len(self.preprocessor.levels)))
+        # Copies of one positive all have the same few neighbours. Adaptive execution splits those
+        # keys of the join, and the aggregation after it has exactly k rows per key.
         partners = (
             self._neighbours(positives)
             .join(positives.withColumnRenamed(ROW_ID, "neighbour_id"), "neighbour_id")

@@ -116,16 +116,25 @@ class Ranking:
         )
 
 
-def rank_scores(
-    scored: DataFrame, by: Sequence[str] = (), typical: DataFrame | None = None
-) -> Ranking:
+def rank_scores(scored: DataFrame, by: Sequence[str] = ()) -> Ranking:
     """Rank the rows that have a label and a valid score.
 
-    A first look at the scores decides how the work is divided. Where they are costly to compute,
-    store them first, or pass fewer ``typical`` scores for that look; it cannot change the result.
+    ``scored`` is read twice: a first look at the scores decides how the work is divided.
     """
-    edges = chunk_edges(evaluable(scored if typical is None else typical), "risk_score")
-    counts = evaluable(scored).groupBy(*by, "risk_score").agg(*named(**CLASS_COUNTS))
+    return _rank(_score_counts(scored, by), chunk_edges(evaluable(scored), "risk_score"), by)
+
+
+def rank_costly_scores(scored: DataFrame, by: Sequence[str] = ()) -> Ranking:
+    """Rank scores that a model has yet to compute; it runs once and their counts are kept."""
+    counts = materialize(_score_counts(scored, by))
+    return _rank(counts, chunk_edges(counts, "risk_score"), by)
+
+
+def _score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return evaluable(scored).groupBy(*by, "risk_score").agg(*named(**CLASS_COUNTS))
+
+
+def _rank(counts: DataFrame, edges: Sequence[float], by: Sequence[str]) -> Ranking:
     chunked = falling_chunks(counts, "risk_score", edges)
     return Ranking(running_totals(chunked, "-risk_score", list(CLASS_COUNTS), by), tuple(by))
 

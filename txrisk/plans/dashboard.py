@@ -12,7 +12,7 @@ from txrisk.operators.ranking import rank_scores
 from txrisk.operators.segments import positive_concentration
 from txrisk.operators.thresholds import workload_tradeoff
 from txrisk.plans.evaluate import TEST_PREDICTIONS
-from txrisk.plans.select import FROZEN_RECORD
+from txrisk.plans.select import FrozenRecord
 from txrisk.sources.tables import read_optional_table
 from txrisk.sources.workspace import Workspace
 
@@ -64,6 +64,6 @@ def refresh_dashboard(
 
 def refresh_run_dashboard(workspace: Workspace, threshold: float | None = None) -> DataFrame:
     """Refresh the dashboard of a run's test predictions, by default at its frozen threshold."""
-    frozen = workspace.read_record(FROZEN_RECORD)["selected_threshold"]
+    frozen = FrozenRecord.read(workspace).selected_threshold
     scored = read_optional_table(workspace.spark, workspace.table_folder, TEST_PREDICTIONS)
     return refresh_dashboard(scored, frozen if threshold is None else threshold, workspace)

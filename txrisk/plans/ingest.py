@@ -28,8 +28,7 @@ def ingest_deliveries(
     is_loaded = f"status = '{LOADED}'"
 
     def parse() -> DataFrame:
-        parsed = parse_deliveries(lines, columns)
-        return materialize(derive(parsed, line_text=f"IF({is_loaded}, NULL, line_text)"))
+        return materialize(parse_deliveries(lines, columns))
 
     report = partial(workspace.write_report, "delivery_schema_check", check_headers(lines))
     parsed, _ = concurrently(workspace.spark, [parse, report])

@@ -1,7 +1,10 @@
 """Choosing a model and its threshold on validation scores, and freezing them."""
 
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame
 
+from txrisk.errors import MissingInputError
 from txrisk.functions.randomness import DEFAULT_SEED
 from txrisk.functions.sql import literal
 from txrisk.models.frozen import FrozenModel, ModelTables
@@ -12,6 +15,38 @@ from txrisk.plans.train import as_scored, model_folder
 from txrisk.sources.workspace import Workspace
 
 FROZEN_RECORD = "frozen_model"
+FROZEN_FOLDER = "models/frozen"
+
+
+@dataclass(frozen=True)
+class FrozenRecord:
+    """The choice that all later jobs follow.
+
+    ``model_location`` is relative to the workspace, so that the folder can be copied elsewhere.
+    It is set only once the chosen model has been stored there completely.
+    """
+
+    selected_model: str
+    imbalance_strategy: str
+    selected_threshold: float
+    tuned_hyperparameters: str
+    seed: int
+    model_location: str | None = None
+
+    @classmethod
+    def read(cls, workspace: Workspace) -> "FrozenRecord":
+        """Read the workspace's record, or fail if nothing has been chosen."""
+        return cls(**workspace.read_record(FROZEN_RECORD))
+
+    def write(self, workspace: Workspace) -> None:
+        """Replace the workspace's record."""
+        workspace.write_record(FROZEN_RECORD, asdict(self))
+
+    def tables(self, workspace: Workspace) -> ModelTables:
+        """Open the tables of the chosen model."""
+        if self.model_location is None:
+            raise MissingInputError(f"'{self.selected_model}' was chosen but never frozen.")
+        return ModelTables.read(workspace.spark, workspace.path(self.model_location))
 
 
 def rank_candidate_scores(validation_scores: DataFrame) -> Ranking:
@@ -51,14 +86,13 @@ def select_model(
         selected_roc_curve=ranking.where(is_winner).roc_curve,
     )
     if winner:
-        _write_frozen_record(
-            workspace,
+        FrozenRecord(
             winner.selected_model,
             winner.imbalance_strategy,
             winner.selected_threshold,
             winner.tuned_hyperparameters,
             seed,
-        )
+        ).write(workspace)
     return ranked
 
 
@@ -67,40 +101,14 @@ def freeze_model(
 ) -> None:
     """Make a stored model, at a threshold, the workspace's frozen model in place of any other."""
     tables = ModelTables.read(workspace.spark, model_folder(workspace, name))
-    tables.with_threshold(threshold).write(workspace.table_folder)
-    described = tables.frozen_models.first()
-    _write_frozen_record(
-        workspace,
-        name,
-        described.imbalance_strategy,
-        threshold,
-        described.tuned_hyperparameters,
-        seed,
-    )
-
-
-def frozen_tables(workspace: Workspace) -> ModelTables:
-    """Open the tables of the workspace's frozen model."""
-    record = workspace.read_record(FROZEN_RECORD)
-    tables = ModelTables.read(workspace.spark, workspace.path(record["model_location"]))
-    return tables.only(record["selected_model"])
+    tables.with_threshold(threshold).write(workspace.path(FROZEN_FOLDER))
+    model = tables.frozen_models.first()
+    FrozenRecord(
+        name, model.imbalance_strategy, threshold, model.tuned_hyperparameters, seed, FROZEN_FOLDER
+    ).write(workspace)
 
 
 def load_frozen_model(workspace: Workspace) -> FrozenModel:
     """Load the workspace's frozen model; fail if it or its record is missing."""
-    return frozen_tables(workspace).load(workspace.read_record(FROZEN_RECORD)["selected_model"])
-
-
-def _write_frozen_record(
-    workspace: Workspace, name: str, strategy: str, threshold: float, settings: str, seed: int
-) -> None:
-    record = {
-        "selected_model": name,
-        "imbalance_strategy": strategy,
-        "selected_threshold": threshold,
-        "tuned_hyperparameters": settings,
-        # Relative to the workspace, so that the folder can be copied elsewhere.
-        "model_location": "tables",
-        "seed": seed,
-    }
-    workspace.write_record(FROZEN_RECORD, record)
+    record = FrozenRecord.read(workspace)
+    return record.tables(workspace).load(record.selected_model)

@@ -6,7 +6,7 @@ from txrisk.models.frozen import ModelTables
 from txrisk.models.scoring import score_all
 from txrisk.operators import selection
 from txrisk.operators.features import engineer_features
-from txrisk.operators.ranking import rank_scores
+from txrisk.operators.ranking import rank_costly_scores
 from txrisk.plans.evaluate import evaluate_on_test
 from txrisk.plans.score import publish_scores, rescore, score_dataset
 from txrisk.queries.inputs import (
@@ -18,7 +18,6 @@ from txrisk.queries.inputs import (
     split_features,
     split_inputs,
 )
-from txrisk.runtime import materialize
 from txrisk.sources.workspace import Workspace
 
 
@@ -53,10 +52,8 @@ def generalisation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each frozen model's validation and test results, to reveal overfitting."""
     tables = ModelTables.read(spark, data_dir)
     rows = engineer_features(split_inputs(spark, data_dir, "validation", "test"))
-    groups = ["model_name", "threshold", "split"]
-    scored = score_all(rows, tables.load_all()).select(*groups, "true_label", "risk_score")
-    scored = materialize(scored).withColumnRenamed("threshold", "own_threshold")
-    ranking = rank_scores(scored, ["model_name", "own_threshold", "split"])
+    scored = score_all(rows, tables.load_all()).withColumnRenamed("threshold", "own_threshold")
+    ranking = rank_costly_scores(scored, ["model_name", "own_threshold", "split"])
     # A model keeps its rows even when both splits are empty.
     measures = tables.frozen_models.select("model_name").join(
         ranking.measures("own_threshold"), "model_name", "left"

@@ -13,7 +13,15 @@ from txrisk.errors import SchemaError
 from txrisk.functions.sql import literal, named, over
 from txrisk.runtime import materialize
 from txrisk.sources import storage
-from txrisk.sources.deliveries import IS_DATA, LINE_KEY, LOADED, check_headers, parse_lines
+from txrisk.sources.deliveries import (
+    IS_DATA,
+    IS_HEADER,
+    LINE_KEY,
+    LOADED,
+    Layouts,
+    check_headers,
+    parse_lines,
+)
 
 # A split is described by its file's path and three numbers, so this many stay near 50 MB.
 MAX_BROADCAST_SPLITS = 200_000
@@ -25,18 +33,20 @@ _SPLIT = ["path", "split_start"]
 class CsvFiles:
     """The CSV file at ``path``, or all files in that folder, numbered in the order of their names.
 
-    Opening them takes one scan, which counts the lines of every split. A line's number then
-    follows from its place in its split, and so does not depend on how the files were divided.
+    A line's number follows from its place in its split and the sizes of the splits before, so it
+    does not depend on how the files were divided. The lines are checkpointed first, because a
+    second scan could divide them differently once the cluster has grown or shrunk.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         storage.require(spark, path, "the CSV input")
-        self._text = spark.read.text(path).selectExpr(
+        text = spark.read.text(path).selectExpr(
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS serial",
             "value AS line_text",
         )
+        self._text = materialize(text)
         sizes = self._text.groupBy(*_SPLIT).agg(*named(size="count(*)", first="min(serial)"))
         lines_before = f"sum(size) {over(['path'], 'split_start')} - size"
         numbering = named(
@@ -67,7 +77,7 @@ class CsvFiles:
         single file ``row_id`` is the row's position from 0.
         """
         lines = self.lines()
-        headers = materialize(lines.where("line_no = 0"))
+        headers = materialize(lines.where(IS_HEADER))
         checks = check_headers(headers).join(self.names(), "file_id")
         rejected = checks.where("NOT accepted").first()
         if rejected:
@@ -77,7 +87,7 @@ class CsvFiles:
         message = f"format_string('File %d has a malformed line %d.', {', '.join(LINE_KEY)})"
         # As a generator, the check still runs when a later step has no use for the id.
         checked_id = f"explode(IF(status = '{LOADED}', array({row_id}), raise_error({message})))"
-        rows = parse_lines(lines.where(IS_DATA), headers, columns).selectExpr(
+        rows = parse_lines(Layouts(headers).attach(lines.where(IS_DATA)), columns).selectExpr(
             f"{checked_id} AS {ROW_ID}", *columns
         )
         return rows if limit is None else rows.orderBy(ROW_ID).limit(limit)

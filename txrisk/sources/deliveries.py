@@ -69,30 +69,50 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+class Layouts:
+    """Where each file keeps the source columns, given at most one header line per file.
+
+    Any further columns of ``headers`` are passed on to the lines.
+    """
+
+    def __init__(self, headers: DataFrame, max_broadcast: int = MAX_BROADCAST_LAYOUTS) -> None:
+        located = derive(
+            derive(headers, names=_header_names("line_text")),
+            width="size(names)",
+            positions=f"transform({_EXPECTED}, name -> int(array_position(names, name)) - 1)",
+        )
+        layouts = derive(located, accepted="array_min(positions) >= 0")
+        self._layouts = materialize(layouts.drop("line_no", "line_text", "names"))
+        self._are_few = self._layouts.count() <= max_broadcast
+
+    def attach(self, lines: DataFrame) -> DataFrame:
+        """Give each line its file's layout; ``accepted`` is null for a file without a header."""
+        if self._are_few:
+            return lines.join(F.broadcast(self._layouts), "file_id", "left")
+        # Joining block by block keeps a huge file from becoming one task.
+        block_key = ["file_id", "block"]
+        lines = derive(lines, block=f"line_no div {LINES_PER_BLOCK}")
+        block_layouts = lines.select(*block_key).distinct().join(self._layouts, "file_id")
+        return lines.join(block_layouts, block_key, "left").drop("block")
+
+
 def parse_deliveries(lines: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """Parse every distinct data line under its own file's header; see :func:`parse_lines`."""
-    headers = distinct_lines(lines.where(IS_HEADER))
-    return parse_lines(distinct_lines(lines.where(IS_DATA)), headers, columns)
-
-
-def parse_lines(
-    data_lines: DataFrame,
-    headers: DataFrame,
-    columns: Sequence[str] = SOURCE_COLUMNS,
-    headerless: str = BAD_FILE,
-    max_broadcast_layouts: int = MAX_BROADCAST_LAYOUTS,
-) -> DataFrame:
-    """Give each line a ``status`` and, if it loads, the typed values of ``columns``.
-
-    A line is ``bad_file`` when its header lacks a source column, and ``bad_line`` when its
-    quotes, its field count or any of its numbers is wrong, whichever ``columns`` are asked for.
-    ``headers`` holds at most one line per file; lines without one get the status ``headerless``.
+    layouts = Layouts(distinct_lines(lines.where(IS_HEADER)))
+    return parse_lines(layouts.attach(distinct_lines(lines.where(IS_DATA))), columns)
+
+
+def parse_lines(lines: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """Give data lines with their layouts a ``status`` and, if they load, the typed ``columns``.
+
+    A line is ``bad_file`` when its header is absent or lacks a source column, and ``bad_line``
+    when its quotes, its field count or any of its numbers is wrong, whichever ``columns`` are
+    asked for. Only a bad line keeps its ``line_text``.
     """
     unknown = [name for name in columns if name not in SOURCE_TYPES]
     if unknown:
         raise SchemaError(f"Not source columns: {', '.join(unknown)}.")
 
-    lines = _with_layouts(data_lines, _layouts(headers), max_broadcast_layouts)
     lines = derive(lines, fields=f"IF(accepted, {split_fields('line_text')}, NULL)")
     lines = derive(
         lines,
@@ -105,13 +125,10 @@ def parse_lines(
     bad_number = any_unreadable(
         {texts[name]: name for name in texts if SOURCE_TYPES[name] != "string"}
     )
-    status = f"""CASE WHEN accepted IS NULL THEN '{headerless}'
-                      WHEN NOT accepted THEN '{BAD_FILE}'
-                      WHEN loads THEN '{LOADED}'
-                      ELSE '{BAD_LINE}' END"""
+    status = f"IF(loads, '{LOADED}', IF(accepted, '{BAD_LINE}', '{BAD_FILE}'))"
     return derive(lines, loads=f"intact AND NOT {bad_number}").selectExpr(
         *LINE_KEY,
-        "line_text",
+        "IF(loads, NULL, line_text) AS line_text",
         f"{status} AS status",
         *(f"IF(loads, {name}, NULL) AS {name}" for name in columns),
     )
@@ -139,22 +156,3 @@ def _header_names(header: str) -> str:
 
 def _listed(names: str) -> str:
     return f"IF(size({names}) = 0, 'none', array_join({names}, ', '))"
-
-
-def _layouts(headers: DataFrame) -> DataFrame:
-    """Return each file's field count, its source columns' positions and whether it has them all."""
-    names = headers.selectExpr("file_id", f"{_header_names('line_text')} AS names")
-    positions = f"transform({_EXPECTED}, name -> int(array_position(names, name)) - 1)"
-    layouts = names.select("file_id", *named(width="size(names)", positions=positions))
-    return derive(layouts, accepted="array_min(positions) >= 0")
-
-
-def _with_layouts(lines: DataFrame, layouts: DataFrame, max_broadcast: int) -> DataFrame:
-    layouts = materialize(layouts)
-    if layouts.count() <= max_broadcast:
-        return lines.join(F.broadcast(layouts), "file_id", "left")
-    # Joining block by block keeps a huge file from becoming one task.
-    block_key = ["file_id", "block"]
-    lines = derive(lines, block=f"line_no div {LINES_PER_BLOCK}")
-    block_layouts = lines.select(*block_key).distinct().join(layouts, "file_id")
-    return lines.join(block_layouts, block_key, "left").drop("block")

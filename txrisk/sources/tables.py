@@ -78,6 +78,9 @@ def write_table(
 ) -> None:
     """Replace one form of a table."""
     path = table_path(folder, name, form)
-    writer = frame.write.options(partitionOverwriteMode="static", **_OWN_CSV if form == CSV else {})
+    if frame.isLocal():
+        frame = frame.coalesce(1)
+    options = _OWN_CSV if form == CSV else {}
+    writer = frame.write.options(partitionOverwriteMode="static", **options)
     writer.save(path, form, mode="overwrite", partitionBy=list(partition_by) or None)
     storage.write_json(frame.sparkSession, f"{path}/{_SCHEMA_FILE}", frame.schema.jsonValue())

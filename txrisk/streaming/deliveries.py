@@ -1,81 +1,89 @@
 """Loading CSV deliveries line by line, in whatever order the lines arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from txrisk.columns import DELIVERY_SCHEMA, LABEL, SOURCE_COLUMNS, source_schema
+from txrisk.columns import DELIVERY_SCHEMA, SOURCE_COLUMNS, source_schema
 from txrisk.frames import derive
-from txrisk.runtime import materialize
+from txrisk.runtime import concurrently, materialize
 from txrisk.sources.deliveries import (
     BAD_FILE,
-    BAD_LINE,
     IS_DATA,
     IS_HEADER,
     LINE_KEY,
     LOADED,
+    Layouts,
     parse_lines,
     tally_files,
 )
 from txrisk.streaming.job import StreamingJob
 
-HEADER, WAITING, BLANK = "header", "waiting", "blank"
+_PARSED_SCHEMA = f"{DELIVERY_SCHEMA}, {source_schema()}, batch bigint, status string"
+_HELD_SCHEMA = f"{DELIVERY_SCHEMA}, batch bigint, status string"
 
-_LINES_SCHEMA = f"{DELIVERY_SCHEMA}, {source_schema()}, batch bigint, status string"
+_HEADER, _WAITING, _BLANK = "header", "waiting", "blank"
 
 
 class DeliveryStream(StreamingJob):
-    """Types and quarantines each distinct line once, and tallies the lines of every file.
+    """Types or quarantines each distinct line once, and tallies the lines of every file.
 
-    All lines go to one table that is partitioned by status. A line that comes before its header
-    is stored as waiting, and the batch that brings the header parses it. Until then it counts as
-    part of a bad file.
+    Parsed lines go to one table, partitioned by status. Another holds the headers and the lines
+    that came before theirs. The batch that brings a header parses the lines waiting for it; until
+    then they count as part of a bad file.
     """
 
     name = "deliveries"
     has_large_state = True
 
     def read(self) -> DataFrame:
-        """Read the tally per file, which is computed from the stored lines."""
-        settled = self._lines(LOADED, BAD_LINE, BAD_FILE, HEADER, BLANK)
-        lines = settled.unionByName(self._without_header())
-        return tally_files(lines.select("file_id", "status", LABEL))
+        """Read the tally per file. It is computed from the stored lines, so the two agree."""
+        unparsed = self._held().unionByName(self._without_header())
+        return tally_files(self._parsed().unionByName(unparsed, allowMissingColumns=True))
 
     def loaded(self) -> DataFrame:
         """Read the typed table."""
-        return self._lines(LOADED).select(*LINE_KEY, *SOURCE_COLUMNS)
+        return self._parsed().where(f"status = '{LOADED}'").select(*LINE_KEY, *SOURCE_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """Read the bad lines with their original text."""
-        bad = self._lines(BAD_LINE, BAD_FILE).unionByName(self._without_header())
-        return bad.select(*LINE_KEY, "status", "line_text")
+        columns = [*LINE_KEY, "status", "line_text"]
+        rejected = self._parsed().where(f"status <> '{LOADED}'")
+        return rejected.select(*columns).union(self._without_header().select(*columns))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.dropDuplicates(LINE_KEY).writeStream.foreachBatch(self._load_batch)
 
     def _load_batch(self, new_lines: DataFrame, batch_id: int) -> None:
-        new_lines = materialize(new_lines)
-
-        def earlier(status: str) -> DataFrame:
-            return self._lines(status).where(f"batch < {batch_id}").select(*new_lines.columns)
-
-        new_headers = new_lines.where(IS_HEADER)
-        released = earlier(WAITING).join(new_headers, "file_id", "left_semi")
-        parsed = parse_lines(
-            released.unionByName(new_lines.where(IS_DATA)),
-            earlier(HEADER).unionByName(new_headers),
-            headerless=WAITING,
+        earlier = self._held().where(f"batch < {batch_id}").select(*new_lines.columns)
+        lines = derive(materialize(new_lines), is_new="TRUE").unionByName(
+            derive(earlier, is_new="FALSE")
         )
-        parsed = derive(parsed, line_text=f"IF(status = '{LOADED}', NULL, line_text)")
-        others = derive(
-            new_lines.where(f"NOT ({IS_DATA})"), status=f"IF({IS_HEADER}, '{HEADER}', '{BLANK}')"
+        layouts = Layouts(lines.where(IS_HEADER).withColumnRenamed("is_new", "has_new_header"))
+        lines = layouts.attach(lines)
+
+        can_parse = f"{IS_DATA} AND accepted IS NOT NULL"
+        reason = f"IF({IS_HEADER}, '{_HEADER}', IF({IS_DATA}, '{_WAITING}', '{_BLANK}'))"
+        results = {
+            "parsed": parse_lines(lines.where(f"{can_parse} AND (is_new OR has_new_header)")),
+            "held": lines.where(f"is_new AND NOT ({can_parse})").selectExpr(
+                *new_lines.columns, f"{reason} AS status"
+            ),
+        }
+        appends = (
+            partial(self._append, table, rows, batch_id, partition_by="status")
+            for table, rows in results.items()
         )
-        lines = parsed.unionByName(others, allowMissingColumns=True)
-        self._append("lines", lines, batch_id, partition_by="status")
+        concurrently(new_lines.sparkSession, appends)
+
+    def _parsed(self) -> DataFrame:
+        return self._read_appended("parsed", _PARSED_SCHEMA)
 
-    def _lines(self, *statuses: str) -> DataFrame:
-        lines = self._read_appended("lines", _LINES_SCHEMA)
-        return lines.where(lines.status.isin(*statuses))
+    def _held(self) -> DataFrame:
+        return self._read_appended("held", _HELD_SCHEMA)
 
     def _without_header(self) -> DataFrame:
-        orphans = self._lines(WAITING).join(self._lines(HEADER), "file_id", "left_anti")
-        return derive(orphans, status=f"'{BAD_FILE}'")
+        held = self._held()
+        waiting, headers = (held.where(f"status = '{status}'") for status in (_WAITING, _HEADER))
+        return derive(waiting.join(headers, "file_id", "left_anti"), status=f"'{BAD_FILE}'")
