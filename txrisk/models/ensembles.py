@@ -1,6 +1,8 @@
 """Tree ensembles fitted by MLlib, and their nodes in the form of a frozen model."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -11,7 +13,10 @@ from pyspark.sql import functions as F
 from txrisk.frames import derive
 from txrisk.functions.sql import literal, literal_array, named
 from txrisk.models.frozen import BOOSTED, FOREST
-from txrisk.runtime import scratch_folder
+from txrisk.runtime import concurrently, materialize, scratch_folder
+
+# Each fit caches its own binned copy of the rows.
+CONCURRENT_FITS = 3
 
 _VECTOR = "feature_vector"
 
@@ -26,13 +31,6 @@ class EnsembleClassifier:
 
     model: GBTClassificationModel | RandomForestClassificationModel
 
-    @classmethod
-    def fit(cls, estimator: Estimator, rows: DataFrame, weight: str) -> "EnsembleClassifier":
-        """Fit an MLlib estimator to ``true_label``, weighing rows by the expression ``weight``."""
-        examples = _with_vector(rows).selectExpr(_VECTOR, "true_label", f"{weight} AS weight")
-        estimator.setParams(featuresCol=_VECTOR, labelCol="true_label", weightCol="weight")
-        return cls(estimator.fit(examples))
-
     @property
     def kind(self) -> str:
         """The kind of frozen model that this becomes."""
@@ -78,5 +76,22 @@ class EnsembleClassifier:
         )
 
 
+def fit_ensembles(
+    rows: DataFrame, weight: str, estimators: Iterable[Estimator]
+) -> list[EnsembleClassifier]:
+    """Fit MLlib estimators to ``true_label``, weighing rows by the expression ``weight``."""
+    # A fit launches thousands of tasks, and without the checkpoint each would carry this plan.
+    examples = materialize(
+        _with_vector(rows).selectExpr(_VECTOR, "true_label", f"{weight} AS weight")
+    )
+
+    def fit(estimator: Estimator) -> EnsembleClassifier:
+        estimator.setParams(featuresCol=_VECTOR, labelCol="true_label", weightCol="weight")
+        return EnsembleClassifier(estimator.fit(examples))
+
+    fits = (partial(fit, estimator) for estimator in estimators)
+    return concurrently(rows.sparkSession, fits, CONCURRENT_FITS)
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_VECTOR, array_to_vector(F.col("features")))
