@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.builders import INF, column
-from txrisk.errors import MissingInputError
+from txrisk.errors import MissingInputError, OptionError
 from txrisk.frames import small_table
 from txrisk.sources import storage
 from txrisk.sources.tables import CSV, read_optional_table, read_table, stored_form, write_table
@@ -43,6 +43,21 @@ def test_an_absent_table_fails_only_when_required(spark, tmp_path):
         read_table(spark, str(tmp_path), "absent")
 
 
+def test_a_table_from_elsewhere_is_never_replaced(spark, tmp_path):
+    (tmp_path / "table.csv").write_text("row_id\n1\n")
+    with pytest.raises(OptionError, match="will not be replaced"):
+        write_table(spark.range(1), str(tmp_path), "table", CSV)
+    assert (tmp_path / "table.csv").read_text() == "row_id\n1\n"
+
+
+def test_a_failed_write_is_not_mistaken_for_an_empty_table(spark, workspace):
+    with pytest.raises(PySparkException):
+        workspace.write_table("table", spark.range(1).selectExpr("int(raise_error('stop')) AS id"))
+    with pytest.raises(MissingInputError, match="never finished"):
+        workspace.read_table("table")
+    assert workspace.write_table("table", spark.range(2)).count() == 2
+
+
 def test_a_partitioned_table_can_be_replaced_by_an_empty_one(spark, workspace):
     workspace.write_table("table", small_table(spark, [(1, "a")], SCHEMA), ["row_id"])
     workspace.write_table("table", small_table(spark, [], SCHEMA), ["row_id"])

@@ -1,13 +1,14 @@
 """Permutation importance: how far average precision falls when one feature is shuffled."""
 
 from collections.abc import Sequence
+from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame
 
 from txrisk.columns import ROW_ID
 from txrisk.frames import derive, small_table
 from txrisk.functions.randomness import DEFAULT_SEED, random_key
-from txrisk.functions.sql import literal_array, named, over, quoted
+from txrisk.functions.sql import quoted
 from txrisk.models.frozen import FrozenModel
 from txrisk.models.scoring import score
 from txrisk.operators.ordering import random_positions
@@ -17,6 +18,8 @@ from txrisk.runtime import spread
 REPEATS = 5
 
 _UNSHUFFLED = -1
+_IMPORTANCE_SCHEMA = """feature string, baseline_average_precision double,
+    permutation_importance_mean double, permutation_importance_std double, importance_rank int"""
 
 
 def permutation_importance(
@@ -31,29 +34,21 @@ def permutation_importance(
     used = model.used_groups()
     variants = shuffled_variants(rows, used, repeats, seed)
     areas = rank_costly_scores(score(variants, model), ["shuffled", "repeat"]).areas()
+    # There is one result per column and repeat, or none without rows.
+    precisions = {
+        (row.shuffled, row.repeat): row.pr_auc_average_precision for row in areas.collect()
+    }
+    baseline = precisions.pop((_UNSHUFFLED, 1), 0.0)
+    falls = {name: [0.0] * repeats for name in model.encoding.groups}
+    for (shuffled, repeat), precision in precisions.items():
+        falls[used[shuffled]][repeat - 1] = baseline - precision
 
-    # From here on there is one row per column and repeat.
-    features = small_table(
-        rows.sparkSession, [(name,) for name in model.encoding.groups], "feature string"
-    )
-    precision = "pr_auc_average_precision"
-    names = f"CAST({literal_array(used)} AS array<string>)"
-    trials = derive(areas, feature=f"get({names}, shuffled)").join(features, "feature", "full")
-    baseline = f"coalesce(max(IF(shuffled = {_UNSHUFFLED}, {precision}, NULL)) {over()}, 0D)"
-    fall = f"baseline_average_precision - {precision}"
-    importance = (
-        derive(trials, baseline_average_precision=baseline)
-        .where("feature IS NOT NULL")
-        .groupBy("feature", "baseline_average_precision")
-        .agg(
-            *named(
-                permutation_importance_mean=f"coalesce(avg({fall}), 0D)",
-                permutation_importance_std=f"coalesce(stddev_pop({fall}), 0D)",
-            )
-        )
-    )
-    order = over(order="permutation_importance_mean DESC, feature")
-    return derive(importance, importance_rank=f"row_number() {order}")
+    ranked = sorted(falls, key=lambda name: (-fmean(falls[name]), name))
+    results = [
+        (name, baseline, fmean(falls[name]), pstdev(falls[name]), rank)
+        for rank, name in enumerate(ranked, start=1)
+    ]
+    return small_table(rows.sparkSession, results, _IMPORTANCE_SCHEMA)
 
 
 def shuffled_variants(

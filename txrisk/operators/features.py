@@ -44,12 +44,17 @@ NUMERIC_FEATURES = (
 FEATURES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 
 
-def engineer_features(rows: DataFrame) -> DataFrame:
+def engineer_features(rows: DataFrame, single_precision: bool = False) -> DataFrame:
     """Add the derived features, then make every NaN or infinite value null.
 
-    This is a pure projection, so it also applies to a stream.
+    This is a pure projection, so it also applies to a stream. ``single_precision`` rounds the
+    inputs and the results to floats, which halves their size.
     """
-    return infinite_to_null(derive(nan_to_null(rows), **DERIVED_FEATURES))
+    if single_precision:
+        derived = _as_floats(derive(nan_to_null(_as_floats(rows)), **DERIVED_FEATURES))
+    else:
+        derived = derive(nan_to_null(rows), **DERIVED_FEATURES)
+    return infinite_to_null(derived)
 
 
 def feature_validation(engineered: DataFrame) -> DataFrame:
@@ -93,3 +98,8 @@ def observed_value(feature: str) -> tuple[str, str]:
     if feature in CATEGORICAL_FEATURES:
         return "double(NULL)", feature
     return f"double({feature})", "string(NULL)"
+
+
+def _as_floats(rows: DataFrame) -> DataFrame:
+    doubles = (name for name, kind in rows.dtypes if kind == "double" and name in NUMERIC_FEATURES)
+    return derive(rows, **{name: f"float({name})" for name in doubles})

@@ -43,7 +43,9 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, then store the table with its balance, ratio, flag and log features."""
-    return prepare.engineer_dataset(_with_cleaned_table(spark, data_dir))
+    workspace = Workspace.scratch(spark, "features")
+    workspace.write_table(prepare.CLEANED, cleaning.clean(raw_transactions(spark, data_dir)))
+    return prepare.engineer_dataset(workspace)
 
 
 def feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +92,5 @@ def stratified_folds(
     return sampling.stratified_folds(_labels(spark, data_dir, "train").drop("split"), folds, seed)
 
 
-def _with_cleaned_table(spark: SparkSession, data_dir: str) -> Workspace:
-    workspace = Workspace.scratch(spark, "features")
-    workspace.write_table(prepare.CLEANED, cleaning.clean(raw_transactions(spark, data_dir)))
-    return workspace
-
-
 def _labels(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return materialize(split_inputs(spark, data_dir, *names).select(ROW_ID, "true_label", "split"))

@@ -1,7 +1,8 @@
 """Named tables in a folder: ``NAME.parquet``, or its CSV twin ``NAME.csv``.
 
 A table written here carries its schema in a hidden file, so it comes back with the same types
-from CSV, and also when it is partitioned and has no rows.
+from CSV, and also when it is partitioned and has no rows. A hidden mark beside it says that it
+is the library's own; nothing without that mark is ever replaced.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from txrisk.errors import MissingInputError
+from txrisk.errors import MissingInputError, OptionError
 from txrisk.functions.sql import quoted
 from txrisk.sources import storage
 
@@ -58,6 +59,8 @@ def read_table(
         raise MissingInputError(f"Cannot find the table '{name}' in {folder}, as Parquet or CSV.")
     path = table_path(folder, name, form)
     if not storage.exists(spark, f"{path}/{_SCHEMA_FILE}"):
+        if storage.exists(spark, _own_mark(folder, name, form)):
+            raise MissingInputError(f"Writing {path} never finished; run its step again.")
         if form == PARQUET:
             return spark.read.parquet(path)
         return spark.read.options(inferSchema=True, **_CSV_DIALECT).csv(path)
@@ -76,11 +79,19 @@ def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFram
 def write_table(
     frame: DataFrame, folder: str, name: str, form: str = PARQUET, partition_by: Sequence[str] = ()
 ) -> None:
-    """Replace one form of a table."""
-    path = table_path(folder, name, form)
+    """Write one form of a table, in place of what an earlier call wrote."""
+    spark, path = frame.sparkSession, table_path(folder, name, form)
+    if not storage.exists(spark, _own_mark(folder, name, form)):
+        if storage.exists(spark, path):
+            raise OptionError(f"{path} was not written by this library and will not be replaced.")
+        storage.write_json(spark, _own_mark(folder, name, form), {})
     if frame.isLocal():
         frame = frame.coalesce(1)
     options = _OWN_CSV if form == CSV else {}
     writer = frame.write.options(partitionOverwriteMode="static", **options)
     writer.save(path, form, mode="overwrite", partitionBy=list(partition_by) or None)
-    storage.write_json(frame.sparkSession, f"{path}/{_SCHEMA_FILE}", frame.schema.jsonValue())
+    storage.write_json(spark, f"{path}/{_SCHEMA_FILE}", frame.schema.jsonValue())
+
+
+def _own_mark(folder: str, name: str, form: str) -> str:
+    return table_path(f"{folder.rstrip('/')}/_written", name, form)

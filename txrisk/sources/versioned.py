@@ -1,6 +1,7 @@
 """A Parquet table that can be updated while it is being read."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -34,8 +35,15 @@ class VersionedTable:
 
     def version(self) -> int:
         """Return the number of updates published so far."""
-        names = storage.list_names(self.spark, f"{self.path}/versions")
-        return int(names[-1].removesuffix(".json")) if names else 0
+
+        def is_unpublished(version: int) -> bool:
+            return not storage.exists(self.spark, self._version_path(version))
+
+        # Versions have no gaps, so a search spares a long-running stream from listing them all.
+        beyond = 1
+        while not is_unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_unpublished)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Read the current table, or some of its partitions."""
