@@ -101,7 +101,8 @@ def train_candidates(
     """Tune each candidate, refit it on all train rows, and rank all on the validation rows.
 
     Stores the models, their validation scores and the list of candidates, which is all that model
-    selection needs. A majority-class benchmark is scored and ranked with them.
+    selection needs. A majority-class benchmark is scored and ranked with them. Candidates run side
+    by side, so the seconds reported for each overlap.
     """
     spark = workspace.spark
     search, matrices, balance = concurrently(
