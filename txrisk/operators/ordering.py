@@ -7,6 +7,7 @@ is combined across chunks.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,8 @@ from txrisk.runtime import parallelism
 
 CHUNK = "_chunk"
 CHUNKS_PER_TASK = 4
+MAX_CHUNKS = 50_000
+SAMPLES_PER_CHUNK = 100
 
 _GROUP = "_group"
 
@@ -61,10 +64,16 @@ def running_totals(
 
 
 def chunk_edges(frame: DataFrame, column: str) -> list[float]:
-    """Return values that cut a numeric column into chunks of similar size, however it piles up."""
-    chunks = _chunk_count(frame)
-    fractions = [number / chunks for number in range(1, chunks)]
-    return sorted(set(frame.approxQuantile(column, fractions, 0.5 / chunks)))
+    """Return values that cut a numeric column into chunks of similar size, however it piles up.
+
+    They come from a sample whose size follows the number of chunks. ``approxQuantile`` would merge
+    a large sketch from every input partition in a single task.
+    """
+    wanted = SAMPLES_PER_CHUNK * _chunk_count(frame)
+    sample = frame.select(column).sample(wanted / max(frame.count(), wanted), seed=0)
+    values = np.sort(sample.toArrow()[column].to_numpy())
+    step = max(len(values) // _chunk_count(frame), 1)
+    return np.unique(values[step::step]).tolist()
 
 
 def falling_chunks(frame: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
@@ -84,4 +93,4 @@ def random_positions(frame: DataFrame, key: str, by: Sequence[str] = ()) -> Data
 
 
 def _chunk_count(frame: DataFrame) -> int:
-    return CHUNKS_PER_TASK * parallelism(frame.sparkSession)
+    return min(CHUNKS_PER_TASK * parallelism(frame.sparkSession), MAX_CHUNKS)

@@ -5,6 +5,7 @@ WITH cells AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM ($audited_rows))
          UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     RIGHT JOIN ($source_columns) ON name = column_name
+    WHERE name <> 'metadata'
 )
 SELECT name AS column_name, data_type,
        count(found) - count(cell) AS missing_count,
