@@ -34,7 +34,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("txrisk").setLevel(logging.INFO)
-    workspace = Workspace(spark or build_session(options.master), options.workspace)
+    spark = spark or build_session(options.master, dict(options.conf))
+    workspace = Workspace(spark, options.workspace)
     try:
         options.command(workspace, options).show(ROWS_SHOWN, truncate=False)
     except TxRiskError as error:
@@ -89,6 +90,11 @@ def _transactions(workspace: Workspace, options: argparse.Namespace, table: str)
     return workspace.spark.read.parquet(options.input)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txrisk", description="Transaction risk jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -97,6 +103,9 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.add_argument("--workspace", required=True, help="folder that holds all output")
         options.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        options.add_argument(
+            "--conf", type=_setting, action="append", default=[], help="Spark setting, KEY=VALUE"
+        )
         options.set_defaults(command=command)
         return options
 

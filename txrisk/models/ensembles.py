@@ -1,5 +1,6 @@
 """Tree ensembles fitted by MLlib, and their nodes in the form of a frozen model."""
 
+import threading
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -15,8 +16,9 @@ from txrisk.functions.sql import literal, literal_array, named
 from txrisk.models.frozen import BOOSTED, FOREST
 from txrisk.runtime import concurrently, materialize, scratch_folder
 
-# Each fit caches its own binned copy of the rows.
-CONCURRENT_FITS = 3
+# Each fit caches its own binned copy of the rows, so all folds and candidates share a few slots.
+CONCURRENT_FITS = 8
+_fit_slots = threading.BoundedSemaphore(CONCURRENT_FITS)
 
 _VECTOR = "feature_vector"
 
@@ -87,10 +89,10 @@ def fit_ensembles(
 
     def fit(estimator: Estimator) -> EnsembleClassifier:
         estimator.setParams(featuresCol=_VECTOR, labelCol="true_label", weightCol="weight")
-        return EnsembleClassifier(estimator.fit(examples))
+        with _fit_slots:
+            return EnsembleClassifier(estimator.fit(examples))
 
-    fits = (partial(fit, estimator) for estimator in estimators)
-    return concurrently(rows.sparkSession, fits, CONCURRENT_FITS)
+    return concurrently(rows.sparkSession, (partial(fit, estimator) for estimator in estimators))
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
