@@ -6,10 +6,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.arrays import from_matrix, to_matrix
 from txrisk.columns import ROW_ID
 from txrisk.explain.tree_shapley import shapley_sums
 from txrisk.frames import derive
-from txrisk.functions.arrays import from_matrix, to_matrix
 from txrisk.functions.ratios import percent
 from txrisk.functions.sql import array_of, literal, literal_array, named, over
 from txrisk.models.frozen import FOREST, LINEAR, FrozenModel

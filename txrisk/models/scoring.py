@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.arrays import to_matrix
 from txrisk.frames import derive
-from txrisk.functions.arrays import to_matrix
 from txrisk.functions.links import sigmoid, total, weighted_sum
 from txrisk.functions.sql import array_of, literal, quoted, struct_of
 from txrisk.models.frozen import FOREST, LINEAR, FrozenModel

@@ -41,7 +41,7 @@ def refresh_dashboard(
     if not LOWEST_THRESHOLD <= threshold <= HIGHEST_THRESHOLD:
         raise OptionError(f"The threshold must lie from {LOWEST_THRESHOLD} to {HIGHEST_THRESHOLD}.")
     rows = small_table(workspace.spark, [], SCORED_SCHEMA) if scored is None else scored
-    ranking = rank_scores(rows)
+    ranking = rank_scores(rows).materialized()
 
     def headline() -> DataFrame:
         volume = review.alert_volume(rows, threshold)

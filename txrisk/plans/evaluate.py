@@ -44,7 +44,7 @@ def evaluate_on_test(
     ranking = rank_scores(both, ["split"]).materialized()
     measures = materialize(ranking.measures(model.threshold))
     test_ranking = ranking.where("split = 'test'")
-    counts = confusion.confusion_counts(predictions, model.threshold)
+    counts = materialize(confusion.confusion_counts(predictions, model.threshold))
 
     final = measures.where("split = 'test'").select(
         *named(model_name=literal(model.name)),
