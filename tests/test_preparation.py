@@ -34,7 +34,7 @@ def test_derived_features(spark, money, expected):
     assert [row[name] for name in DERIVED_FEATURES] == pytest.approx(expected)
 
 
-def test_single_precision_rounds_inputs_and_results(spark):
+def test_single_precision_narrows_inputs_and_results(spark):
     rows = engineer_features(transactions(spark, {"amount": 1e39}, {}), single_precision=True)
     assert dict(rows.dtypes)["log_amount"] == "float"
     assert column(rows, "log_amount") == [None, pytest.approx(LOG_11)]

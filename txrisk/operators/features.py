@@ -24,6 +24,7 @@ def _log_size(value: str) -> str:
 _BEFORE, _AFTER = "oldbalanceOrg", "newbalanceOrig"
 _CHANGE = f"({_BEFORE} - {_AFTER})"
 
+# The name and formula of each derived feature, in the order that models expect.
 DERIVED_FEATURES = {
     "balance_change_orig": _CHANGE,
     "balance_change_minus_amount": f"{_CHANGE} - amount",
@@ -47,7 +48,7 @@ FEATURES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 def engineer_features(rows: DataFrame, single_precision: bool = False) -> DataFrame:
     """Add the derived features, then make every NaN or infinite value null.
 
-    This is a pure projection, so it also applies to a stream. ``single_precision`` rounds the
+    This is a pure projection, so it also applies to a stream. ``single_precision`` narrows the
     inputs and the results to floats, which halves their size.
     """
     if single_precision:

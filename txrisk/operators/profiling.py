@@ -157,7 +157,7 @@ def categorical_levels(
         .agg(*named(row_count="count(*)", laundering_positive_rate=rate))
     )
     column = ["column_name"]
-    # The null level counts towards the total before it is dropped.
+    # From here on there is one row per level. The null level only counts towards the total.
     shares = levels.selectExpr(
         "column_name",
         "level_text",

@@ -30,6 +30,7 @@ def positive_concentration(scored: DataFrame, top_categories: int = TOP_CATEGORI
             )
         )
     )
+    # From here on there is one row per level.
     rank = f"row_number() {over(['column_name'], 'positives DESC, level_text')}"
     return derive(levels, level_rank=rank).where(
         f"column_name <> 'category' OR level_rank <= {top_categories}"

@@ -13,6 +13,7 @@ BENCHMARK = "Majority_Class_Benchmark"
 RANK_DECIMALS = 9
 GAP_TOLERANCE = 0.05
 
+# The measures that validation and test are compared on, by their names in the report.
 _GAP_MEASURES = {
     "Precision": "precision",
     "Recall": "recall",

@@ -36,7 +36,7 @@ class Workspace:
 
     @property
     def table_folder(self) -> str:
-        """The folder of the tables; it can serve as the data folder of any query."""
+        """The folder of the tables that steps hand to each other."""
         return self.path("tables")
 
     @property
