@@ -2,21 +2,43 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.llm.decontamination import find_leaks
 from txrisk.llm.exact_dedup import exact_duplicates
+from txrisk.llm.html_text import extract_main_text
 from txrisk.llm.language_id import fit_profiles, identify_languages
+from txrisk.llm.mixing import plan_mixture
+from txrisk.llm.near_dedup import near_duplicates
+from txrisk.llm.pii import BASE_KINDS, find_personal_data
 from txrisk.llm.token_counts import count_tokens
+from txrisk.llm.url_filter import ALLOW, BLOCK, UrlRule, host_word_rules, judge_urls
 from txrisk.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# The share of the mixture's tokens that each domain of the labelled table should have.
+DOMAIN_TARGETS = {"prose": 0.90, "noisy": 0.07, "toxic": 0.03}
+
+SITE_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each document which of its identical copies stays, and how many there are."""
-    groups = exact_duplicates(read_table(spark, data_dir, "documents"))
-    return groups.withColumnRenamed("digest", "text_sha256")
+    return exact_duplicates(documents(spark, data_dir)).withColumnRenamed("digest", "text_sha256")
+
+
+def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its domain posteriors and the sampling rate that meets the targets."""
+    plan = plan_mixture(documents(spark, data_dir), domain_labels(spark, data_dir), DOMAIN_TARGETS)
+    posteriors = (F.col("posterior")[place].alias(f"p_{name}") for place, name in enumerate(DOMAIN_TARGETS))
+    return plan.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -25,12 +47,72 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file)
+    return count_tokens(documents(spark, data_dir), tokenizer_file)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, holding a quarter out of training to measure it on."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predictions = identify_languages(docs, fit_profiles(docs.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near copies, and mark the one that stays."""
+    return near_duplicates(documents(spark, data_dir))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each document whether it leaks benchmark items, which ones and how fully."""
+    leaks = find_leaks(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    measures = ("score", "question_overlap", "answer_overlap")
+    return leaks.select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("long").alias("n_items"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("item_ids"),
+        *(F.coalesce(F.array_max(f"matches.{name}"), F.lit(0.0)).alias(name) for name in measures),
+    )
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each page's URL by the site ``rule`` that fits, or else by a ``pattern`` of bad hosts."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), [*SITE_RULES, *host_word_rules()])
+    by_site = F.col("priority") >= 0
+    rule, pattern = F.when(by_site, F.col("rule")), F.when(~by_site, F.col("rule"))
+    return judged.select("page_id", "host", "path", rule.alias("rule"), "verdict", pattern.alias("pattern"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list each document's spans of personal data, with a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    return find_personal_data(documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the corpus."""
+    return read_table(spark, data_dir, "documents")
+
+
+def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the domain of each labelled document: toxic, else prose or noisy by its quality."""
+    domain = F.expr("CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 1 THEN 'prose' WHEN quality = 0 THEN 'noisy' END")
+    return read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
