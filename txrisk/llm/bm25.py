@@ -81,11 +81,15 @@ class Bm25Index:
         queries, terms, n_queries = cursors >> 32, cursors & 0xFFFFFFFF, len(query_terms.lengths)
 
         list_lengths = np.diff(self.block_offsets[self.term_offsets])
-        costs = np.bincount(queries, list_lengths[terms], n_queries).astype(np.int64) + self.n_blocks
+        costs = (
+            np.bincount(queries, list_lengths[terms], n_queries).astype(np.int64) + self.n_blocks
+        )
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for part in budgeted(costs, _ENTRIES_AT_ONCE):
             own = slice(*np.searchsorted(queries, [part.start, part.stop]))
-            hits = self._retrieve(queries[own] - part.start, terms[own], part.stop - part.start, threshold - _ROUNDING)
+            hits = self._retrieve(
+                queries[own] - part.start, terms[own], part.stop - part.start, threshold - _ROUNDING
+            )
             found.append((hits[0] + part.start, *hits[1:]))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
@@ -112,7 +116,9 @@ class Bm25Index:
         scores = np.bincount(places, self.impacts[postings])
 
         hits = np.flatnonzero(scores >= threshold)
-        hit_queries, hit_blocks = np.divmod(np.flatnonzero(promising)[hits // BLOCK_ITEMS], self.n_blocks)
+        hit_queries, hit_blocks = np.divmod(
+            np.flatnonzero(promising)[hits // BLOCK_ITEMS], self.n_blocks
+        )
         return hit_queries, hit_blocks * BLOCK_ITEMS + hits % BLOCK_ITEMS, scores[hits]
 
     def _pivot_blocks(

@@ -54,29 +54,44 @@ class PartVisitor:
         """Return the struct of :class:`Flattened`. A null type is text."""
 
         def as_struct(flat: Flattened) -> Column:
-            return F.struct(*flat).cast("struct<placeholder: string, text: string, n_tokens: bigint>")
+            return F.struct(*flat).cast(
+                "struct<placeholder: string, text: string, n_tokens: bigint>"
+            )
 
         kind = F.coalesce(part["type"], F.lit("text"))
-        known = (F.when(kind == name, as_struct(getattr(self, f"visit_{name}")(part))) for name in PART_TYPES)
+        known = (
+            F.when(kind == name, as_struct(getattr(self, f"visit_{name}")(part)))
+            for name in PART_TYPES
+        )
         return F.coalesce(*known, as_struct(self.visit_unknown(part)))
 
     def visit_text(self, part: Column) -> Flattened:
         """Keep the text, escaped; it is estimated at a token per word and per other sign."""
         text = F.coalesce(part["text"], F.lit(""))
-        return Flattened(F.lit(None), escape(text), F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]+|\S")))
+        return Flattened(
+            F.lit(None), escape(text), F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]+|\S"))
+        )
 
     def visit_image(self, part: Column) -> Flattened:
         """Expand to a token per square patch."""
-        columns, rows = (_whole_units(part[side] / self.patch_pixels) for side in ("width", "height"))
+        columns, rows = (
+            _whole_units(part[side] / self.patch_pixels) for side in ("width", "height")
+        )
         return Flattened(F.lit("image"), F.lit(None), columns * rows)
 
     def visit_audio(self, part: Column) -> Flattened:
         """Expand to a token per frame."""
-        return Flattened(F.lit("audio"), F.lit(None), _whole_units(part["seconds"] * self.audio_tokens_per_second))
+        return Flattened(
+            F.lit("audio"),
+            F.lit(None),
+            _whole_units(part["seconds"] * self.audio_tokens_per_second),
+        )
 
     def visit_document(self, part: Column) -> Flattened:
         """Expand to a fixed number of tokens per page."""
-        return Flattened(F.lit("document"), F.lit(None), _whole_units(part["pages"]) * self.tokens_per_page)
+        return Flattened(
+            F.lit("document"), F.lit(None), _whole_units(part["pages"]) * self.tokens_per_page
+        )
 
     def visit_unknown(self, part: Column) -> Flattened:
         """Keep the reference of a part of any other type, as one token."""
@@ -96,7 +111,9 @@ def unescape(text: Column) -> Column:
 def with_text_parts(turns: DataFrame) -> DataFrame:
     """Give plain turns, which have a ``text``, the ``parts`` that hold just that text."""
     given = {"type": F.lit("text"), "text": F.col("text")}
-    part = F.struct(*(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items()))
+    part = F.struct(
+        *(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())
+    )
     return turns.select("conv_id", "turn", "role", F.array(part).alias("parts"))
 
 
@@ -117,18 +134,23 @@ def format_conversations(
     null ones come last. Null roles, texts and parts are empty, and null ids are one conversation.
     """
     segment = Window.partitionBy("conv_id", "segment")
+    turn_order = segment.orderBy(F.asc_nulls_last("turn"), "role", "parts")
     numbered = turns.select(
         "conv_id",
         F.floor(F.col("turn") / segment_turns).alias("segment"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         "parts",
-    ).withColumn("turn", F.row_number().over(segment.orderBy(F.asc_nulls_last("turn"), "role", "parts")))
+    ).withColumn("turn", F.row_number().over(turn_order))
     parts = numbered.select(
-        "conv_id", "segment", "turn", "role", F.size("parts").alias("n_parts"), F.posexplode_outer("parts").alias("place", "part")
+        "conv_id", "segment", "turn", "role", F.size("parts").alias("n_parts"), F.posexplode_outer(
+            "parts"
+        ).alias("place", "part")
     ).withColumn("flat", visitor.visit(F.col("part")))
 
-    so_far = segment.orderBy("turn", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = segment.orderBy("turn", "place").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     number = F.count("flat.placeholder").over(so_far)
     header = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(BODY_START))
     pieces = parts.withColumns(
@@ -152,7 +174,9 @@ def format_conversations(
         F.array_join(in_order(F.col("piece"), F.lit(True)), "").alias("formatted"),
         F.max("turn").cast("long").alias("n_turns"),
         F.sum("flat.n_tokens").alias("n_tokens"),
-        in_order(F.struct("start", "end"), is_text & (F.col("role") == trained_role)).alias("loss_spans"),
+        in_order(F.struct("start", "end"), is_text & (F.col("role") == trained_role)).alias(
+            "loss_spans"
+        ),
         in_order(attachment, ~is_text).alias("attachments"),
     )
 
@@ -177,12 +201,18 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
     """
     formatted = F.col("formatted")
     masked = F.transform(
-        "loss_spans", lambda span: unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+        "loss_spans", lambda span: unescape(
+            F.substr(formatted, span["start"] + 1, span["end"] - span["start"])
+        )
     )
     parsed = segments.withColumn("turns", parse_turns(formatted))
-    transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    transcript = F.transform(
+        "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+    )
     read_back = F.struct(
-        F.isnull("segment"), "segment", F.array_join(transcript, "").alias("turns"), F.array_join(masked, "").alias("loss")
+        F.isnull("segment"), "segment", F.array_join(transcript, "").alias("turns"), F.array_join(
+            masked, ""
+        ).alias("loss")
     )
     whole = parsed.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),

@@ -16,7 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest node itself gets no row. Direction, repeats and loops among the links do not
     matter. Every pass is checkpointed, and their number grows with the logarithm of the diameter.
     """
-    downward = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
+    downward = links.select(
+        F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
+    )
     links = materialize(downward.where("node <> root").distinct())
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
@@ -32,7 +34,9 @@ def with_component(rows: DataFrame, components: DataFrame, node: str, name: str)
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link down to the smallest neighbour of its lower end."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return links.join(lowest, "root", "left").select(
+        "node", F.coalesce("lowest", "root").alias("root")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -22,7 +22,12 @@ from txrisk.llm.ragged import budgeted, find, offsets_of, owners_of, ranges, run
 from txrisk.llm.scratch import stored
 from txrisk.llm.texts import Sequences, readable, shingles, text_function, window_hashes, words
 
-_MATCH_FIELDS = {"item_id": "bigint", "score": "double", "question_overlap": "double", "answer_overlap": "double"}
+_MATCH_FIELDS = {
+    "item_id": "bigint",
+    "score": "double",
+    "question_overlap": "double",
+    "answer_overlap": "double",
+}
 _MATCHES = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _MATCH_FIELDS.items())}>>"
 _WORDS_AT_ONCE = 1 << 20
 
@@ -48,11 +53,16 @@ class LeakOptions:
 
     def __post_init__(self) -> None:
         shares = (self.min_score, self.min_overlap, self.lone_overlap)
-        if not all(0 < share <= 1 for share in shares) or min(self.ngram_size, self.stride, self.shard_bytes) < 1:
+        if (
+            not all(0 < share <= 1 for share in shares)
+            or min(self.ngram_size, self.stride, self.shard_bytes) < 1
+        ):
             raise OptionError("Scores and overlaps must lie in (0, 1] and sizes must be positive.")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()
+) -> DataFrame:
     """Give each row its ``doc_id``, whether it is ``contaminated``, and its ``matches``.
 
     ``benchmark`` has ``item_id`` and either ``question`` and ``answer``, or one ``text``. That is
@@ -77,10 +87,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = Lea
         hits = hits.groupBy("key").agg(F.collect_set("match").alias("matches"))
         found = rows.drop("text").join(hits, "key", "left")
     matches = F.sort_array(F.coalesce("matches", F.array().cast(_MATCHES)))
-    return found.select("doc_id", (F.size(matches) > 0).alias("contaminated"), matches.alias("matches"))
+    return found.select(
+        "doc_id", (F.size(matches) > 0).alias("contaminated"), matches.alias("matches")
+    )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()
+) -> DataFrame:
     """Keep, with all their columns, the rows in which :func:`find_leaks` finds no item."""
     shards = _Shards.of(benchmark, options)
     for number, matches in enumerate(shards.matchers(), start=1):
@@ -106,11 +120,18 @@ class _Shards:
         else:
             text = readable("text")
             question = F.regexp_substr(text, F.lit(r"(?s)\A.*\?(?=[^?]*[\p{L}\p{N}][^?]*+\z)"))
-        items = benchmark.select(F.col("item_id").cast("long"), text.alias("text"), question.alias("question")).distinct()
+        items = benchmark.select(
+            F.col("item_id").cast("long"), text.alias("text"), question.alias("question")
+        ).distinct()
         size = F.sum(F.octet_length("text") + 16).alias("size")
         count = math.ceil((items.agg(size).first()[0] or 1) / options.shard_bytes)
         items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
-        if count > 1 and items.groupBy("shard").agg(size).agg(F.max("size")).first()[0] > 4 * options.shard_bytes:
+        if (
+            count > 1
+            and items.groupBy("shard").agg(size).agg(F.max("size")).first()[
+                0
+            ] > 4 * options.shard_bytes
+        ):
             raise SizeLimitError("Some test items are too long for an index of shard_bytes.")
         return cls(items, count, options)
 
@@ -119,9 +140,13 @@ class _Shards:
         for shard in range(self.count):
             items = self.items.where(F.col("shard") == shard).toArrow()
             items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
-            items = items.filter(words(items["text"].combine_chunks()).lengths >= self.options.ngram_size)
+            items = items.filter(
+                words(items["text"].combine_chunks()).lengths >= self.options.ngram_size
+            )
             if len(items):
-                yield text_function(LeakDetector.build(items, self.options).matches, _MATCHES)(readable("text"))
+                yield text_function(LeakDetector.build(items, self.options).matches, _MATCHES)(
+                    readable("text")
+                )
             else:
                 yield F.array().cast(_MATCHES)
 
@@ -151,7 +176,9 @@ class LeakDetector:
             index=Bm25Index.build(item_words),
             item_ids=items["item_id"].combine_chunks(),
             n_words=item_words.lengths,
-            n_question_words=np.where(questions.is_valid().to_numpy(False), stated, item_words.lengths // 2),
+            n_question_words=np.where(
+                questions.is_valid().to_numpy(False), stated, item_words.lengths // 2
+            ),
             gram_vocabulary=coded.dictionary,
             grams=Sequences(coded.indices.to_numpy(), n_grams),
         )
@@ -167,42 +194,61 @@ class LeakDetector:
         covered = np.zeros((len(items), 2))
         for part in budgeted(self.n_words[items], _WORDS_AT_ONCE):
             covered[part] = self._covered_words(passages[part], items[part], present)
-        sizes = np.column_stack((self.n_question_words, self.n_words - self.n_question_words))[items]
+        sizes = np.column_stack((self.n_question_words, self.n_words - self.n_question_words))[
+            items
+        ]
         overlaps = np.divide(covered, sizes, out=np.ones_like(covered), where=sizes > 0)
         alone = (overlaps >= self.options.lone_overlap) & (covered >= self.options.lone_words)
-        leaks = np.flatnonzero((overlaps >= self.options.min_overlap).all(axis=1) | alone.any(axis=1))
+        leaks = np.flatnonzero(
+            (overlaps >= self.options.min_overlap).all(axis=1) | alone.any(axis=1)
+        )
 
         docs = owners[passages]
-        leaks = leaks[np.lexsort((-scores[leaks], -covered[leaks].sum(axis=1), items[leaks], docs[leaks]))]
+        leaks = leaks[
+            np.lexsort((-scores[leaks], -covered[leaks].sum(axis=1), items[leaks], docs[leaks]))
+        ]
         best = leaks[run_starts(docs[leaks], items[leaks])]
-        columns = [self.item_ids.take(items[best]), scores[best], overlaps[best, 0], overlaps[best, 1]]
+        columns = [
+            self.item_ids.take(items[best]),
+            scores[best],
+            overlaps[best, 0],
+            overlaps[best, 1],
+        ]
         matches = pa.StructArray.from_arrays(columns, list(_MATCH_FIELDS))
         return to_lists(matches, np.bincount(docs[best], minlength=len(texts)))
 
     def _passages(self, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return each passage's document, first word and length; they overlap by the longest item."""
+        """Return each passage's document, start and length; they overlap by the longest item."""
         overlap = int(self.n_words.max()) - 1
         stride = max(self.options.stride, overlap)
         counts = (-(-(n_words - overlap) // stride)).clip(min=1)
         owners, skipped = owners_of(counts), ranges(0, counts) * stride
-        return owners, offsets_of(n_words)[owners] + skipped, (n_words[owners] - skipped).clip(max=stride + overlap)
+        return owners, offsets_of(n_words)[owners] + skipped, (n_words[owners] - skipped).clip(
+            max=stride + overlap
+        )
 
     def _known_grams(
         self, word_hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, passages: np.ndarray
     ) -> np.ndarray:
         """Return the sorted pairs of a passage and an n-gram of it that some item has too."""
         counts = (lengths[passages] - self.options.ngram_size + 1).clip(min=0)
-        hashes = window_hashes(word_hashes, ranges(starts[passages], counts), self.options.ngram_size)
+        hashes = window_hashes(
+            word_hashes, ranges(starts[passages], counts), self.options.ngram_size
+        )
         grams = pc.index_in(pa.array(hashes), self.gram_vocabulary).fill_null(-1).to_numpy()
         return np.sort((np.repeat(passages, counts) << 32 | grams)[grams >= 0])
 
-    def _covered_words(self, passages: np.ndarray, items: np.ndarray, present: np.ndarray) -> np.ndarray:
+    def _covered_words(
+        self, passages: np.ndarray, items: np.ndarray, present: np.ndarray
+    ) -> np.ndarray:
         """Count, per pair, the question's and the answer's words inside n-grams of the passage."""
         n_grams = self.grams.lengths[items]
         pairs, positions = owners_of(n_grams), ranges(0, n_grams)
         grams = self.grams.values[offsets_of(self.grams.lengths)[items][pairs] + positions]
         found = find(present, passages[pairs] << 32 | grams) >= 0
-        covered = np.unique((pairs[found] << 32 | positions[found])[:, None] + np.arange(self.options.ngram_size))
+        covered = np.unique(
+            (pairs[found] << 32 | positions[found])[:, None] + np.arange(self.options.ngram_size)
+        )
         pairs, positions = covered >> 32, covered & 0xFFFFFFFF
         in_answer = positions >= self.n_question_words[items][pairs]
         return np.bincount(2 * pairs + in_answer, minlength=2 * len(items)).reshape(-1, 2)

@@ -47,7 +47,9 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Digest = sha25
     return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
-def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Digest = sha256) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, salts: int = SALTS, digest: Digest = sha256
+) -> DataFrame:
     """Keep, with all its columns, the one row of each text that has the largest ``doc_id``.
 
     Null and empty texts are one text. Of rows with the same id and text, the one whose other

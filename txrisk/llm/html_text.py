@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from txrisk.llm.texts import readable, text_function
 
 # Elements by their role in HTML.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
+ARTICLE_TAGS = ("article", "main")
 CONTAINER_TAGS = frozenset("article body center div main section td".split())
 BLOCK_TAGS = CONTAINER_TAGS | frozenset(
     """address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer
@@ -27,23 +30,35 @@ BLOCK_TAGS = CONTAINER_TAGS | frozenset(
     thead tr ul""".split()
 )
 UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # A start tag that ends an open element of these kinds, as the next item ends the last.
-IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words in a class, id or role that mark page furniture.
 FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog footer gdpr header login
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 
 SMOOTHING_SIGMA = 1.0
 MAX_LINK_SHARE = 0.5
 
+# Python refuses to read a number of thousands of digits; eight already name no character.
+_ENDLESS_REFERENCE = "&#0*([0-9]{1,8})[0-9]*"
+
 
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_SIGMA) -> DataFrame:
     """Give each row its ``page_id``, ``url``, main ``text`` and that text's ``n_chars``.
@@ -56,14 +71,16 @@ def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_SIGMA) -> DataF
     def extract(documents: pa.Array) -> pa.Array:
         return pa.array([main_text(html, sigma) for html in documents.to_pylist()], pa.string())
 
-    texts = pages.select("page_id", "url", text_function(extract, "string")(readable("html")).alias("text"))
+    texts = pages.select(
+        "page_id", "url", text_function(extract, "string")(readable("html")).alias("text")
+    )
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text(html: str, sigma: float = SMOOTHING_SIGMA) -> str:
     """Return the content regions of one page."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_repaired(html))
     reader.close()
     lines = reader.lines
     ratios = np.array([line.ratio for line in lines])
@@ -75,12 +92,15 @@ def main_text(html: str, sigma: float = SMOOTHING_SIGMA) -> str:
     dense = [lines[number] for number in np.flatnonzero((density >= threshold) & (ratios > 0))]
 
     # Where the page names its own article, dense text outside of it is something else.
-    inside = [line for line in dense if line.parent.article]
+    named = [[line for line in dense if line.lies_in(tag)] for tag in ARTICLE_TAGS]
+    inside = max(named, key=lambda own: sum(len(line.text) for line in own))
     regions = {line.parent.article or line.parent.container for line in inside or dense}
     content = np.zeros(len(lines), dtype=bool)
     for region in regions:
         content[region.first_line : region.end_line] = True
-    return "\n".join(line.text for line, wanted in zip(lines, content, strict=True) if wanted and line.is_prose)
+    return "\n".join(
+        line.text for line, wanted in zip(lines, content, strict=True) if wanted and line.is_prose
+    )
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -99,6 +119,12 @@ def two_means_threshold(values: np.ndarray) -> float:
     return threshold
 
 
+def _repaired(html: str) -> str:
+    """Drop the tag in which a truncated page ends, and shorten endless character references."""
+    unfinished = re.compile("<[A-Za-z/!?]").search(html, html.rfind(">") + 1)
+    return re.sub(_ENDLESS_REFERENCE, r"&#\1", html[: unfinished.start()] if unfinished else html)
+
+
 @dataclass(eq=False, slots=True)
 class _Element:
     """An open or closed element, with what it inherits and the lines that it spans."""
@@ -107,7 +133,7 @@ class _Element:
     first_line: int = 0
     end_line: int | None = None
     unseen: bool = False
-    furniture: bool = False
+    furniture_depth: int = 0
     link: bool = False
     block: "_Element | None" = None
     container: "_Element | None" = None
@@ -120,17 +146,25 @@ class _Line:
     parent: _Element
     n_tags: int
     n_linked: int
+    furniture: bool = False
+
+    def lies_in(self, tag: str) -> bool:
+        """Return whether the nearest element around the line that names content is a ``tag``."""
+        return self.parent.article is not None and self.parent.article.tag == tag
 
     @property
     def ratio(self) -> float:
         """Characters per tag; links and furniture are navigation, not text."""
-        return 0.0 if self.parent.furniture else max(len(self.text) - self.n_linked, 0) / max(self.n_tags, 1)
+        n_characters = 0 if self.furniture else max(len(self.text) - self.n_linked, 0)
+        return n_characters / max(self.n_tags, 1)
 
     @property
     def is_prose(self) -> bool:
         """Whether the line is neither furniture nor an entry in a list of links."""
-        listed_link = self.parent.tag in ("li", "div") and self.n_linked > MAX_LINK_SHARE * len(self.text)
-        return not (self.parent.furniture or listed_link)
+        listed_link = (
+            self.parent.tag in ("li", "div") and self.n_linked > MAX_LINK_SHARE * len(self.text)
+        )
+        return not (self.furniture or listed_link)
 
 
 class _LineReader(HTMLParser):
@@ -142,6 +176,7 @@ class _LineReader(HTMLParser):
         root.block = root.container = root
         self.lines: list[_Line] = []
         self._open, self._open_tags = [root], Counter()
+        self._furniture: list[_Element] = []
         self._pieces: list[str] = []
         self._n_tags = self._n_linked = 0
 
@@ -159,14 +194,16 @@ class _LineReader(HTMLParser):
             tag,
             first_line=len(self.lines),
             unseen=parent.unseen or tag in UNSEEN_TAGS or (furniture and tag not in BLOCK_TAGS),
-            furniture=parent.furniture or furniture,
+            furniture_depth=parent.furniture_depth + furniture,
             link=parent.link or (tag == "a" and any(name == "href" for name, _ in attrs)),
         )
         element.block = element if tag in BLOCK_TAGS else parent.block
         element.container = element if tag in CONTAINER_TAGS else parent.container
-        element.article = element if tag in ("article", "main") else parent.article
+        element.article = element if tag in ARTICLE_TAGS else parent.article
         self._open.append(element)
         self._open_tags[tag] += 1
+        if furniture:
+            self._furniture.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         self._n_tags += 1
@@ -184,8 +221,16 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
+        """Finish the lines. A form or the like around a whole structured page is no furniture."""
         super().close()
         self._end_line()
+        whole = ((0, None), (0, len(self.lines)))
+        wrappers = sum((item.first_line, item.end_line) in whole for item in self._furniture)
+        parents = [line.parent for line in self.lines]
+        if not any(parent.furniture_depth > wrappers or parent.article for parent in parents):
+            wrappers = 0
+        for line in self.lines:
+            line.furniture = line.parent.furniture_depth > wrappers
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` and whatever was left open inside it."""
@@ -210,12 +255,16 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], parent: _Element)
         return False
     hints = {tag} & FURNITURE_TAGS
     if attributes:
-        if "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style") or ""):
+        if "hidden" in attributes or re.search(
+            r"display\s*:\s*none", attributes.get("style") or ""
+        ):
             return True
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         # A name such as has-sidebar describes the layout around the content.
         names = re.sub(r"\b(?:has|no|with|category|tag)[-_]\S+", "", names)
-        hints |= {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)} & FURNITURE_WORDS
+        hints |= (
+            {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)} & FURNITURE_WORDS
+        )
     # An article's own header holds its title.
     in_article = parent.article is not None and parent.article.tag == "article"
     return bool(hints - {"header"} if in_article else hints)

@@ -3,7 +3,8 @@
 Every letter has a random vector of +1 and -1. An n-gram binds its letters: each letter's vector is
 rotated by its place and the vectors are multiplied. A text bundles its n-grams by adding them, and
 a language's prototype bundles its texts. A text gets the language with the nearest prototype by
-cosine. Fitting is one scan that shuffles a vector per language and task; predicting shuffles nothing.
+cosine. Fitting is one scan that shuffles a vector per language and task; predicting shuffles
+nothing.
 """
 
 import math
@@ -58,13 +59,17 @@ class Encoder:
         for first in range(0, len(distinct), _NGRAMS_AT_ONCE):
             chunk = distinct[first : first + _NGRAMS_AT_ONCE]
             low, high = np.searchsorted(cells, [first * n_groups, (first + len(chunk)) * n_groups])
-            counts = np.bincount(cells[low:high] - first * n_groups, minlength=len(chunk) * n_groups)
+            counts = np.bincount(
+                cells[low:high] - first * n_groups, minlength=len(chunk) * n_groups
+            )
             bundles += counts.reshape(-1, n_groups).astype(np.float32).T @ self._bind(chunk)
         return bundles
 
     def letter_bits(self, letters: np.ndarray) -> np.ndarray:
         """Return the vectors of code points, with 0 standing for +1 and 1 for -1."""
-        lanes = scramble(np.arange(self.dimensions // 64, dtype=np.uint64) + np.uint64(self.seed << 32))
+        lanes = scramble(
+            np.arange(self.dimensions // 64, dtype=np.uint64) + np.uint64(self.seed << 32)
+        )
         return np.unpackbits(scramble(scramble(letters)[:, None] ^ lanes).view(np.uint8), axis=1)
 
     def _ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +88,9 @@ class Encoder:
     def _bind(self, ngrams: np.ndarray) -> np.ndarray:
         bits = np.zeros((len(ngrams), self.dimensions // 8), dtype=np.uint8)
         for place in range(self.ngram_size):
-            codes = ngrams >> np.uint64(_CODE_POINT_BITS * place) & np.uint64(2**_CODE_POINT_BITS - 1)
+            codes = (
+                ngrams >> np.uint64(_CODE_POINT_BITS * place) & np.uint64(2**_CODE_POINT_BITS - 1)
+            )
             letters, which = np.unique(codes, return_inverse=True)
             bits ^= np.packbits(np.roll(self.letter_bits(letters), place, axis=1), axis=1)[which]
         return (1 - 2 * np.unpackbits(bits, axis=1).view(np.int8)).astype(np.float32)
@@ -107,11 +114,15 @@ class LanguageProfiles:
         if self.languages:
             vectors = self.encoder.bundle(texts, np.arange(len(texts)))
             known = vectors.any(axis=1)
-            norms = np.outer(*(np.linalg.norm(m, axis=1) for m in (vectors[known], self.prototypes)))
+            norms = np.outer(
+                *(np.linalg.norm(m, axis=1) for m in (vectors[known], self.prototypes))
+            )
             cosines = vectors[known] @ self.prototypes.T / norms
             names[known] = np.array(self.languages, dtype=object)[cosines.argmax(axis=1)]
             scores[known] = cosines.max(axis=1).clip(0, 1)
-        return pa.StructArray.from_arrays([pa.array(names), pa.array(scores)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays(
+            [pa.array(names), pa.array(scores)], ["lang_pred", "score"]
+        )
 
 
 def fit_profiles(labelled: DataFrame, encoder: Encoder = Encoder()) -> LanguageProfiles:

@@ -53,11 +53,15 @@ class MixOptions:
 
     def __post_init__(self) -> None:
         if not 0 < self.epochs <= self.max_rate or not 0 < self.labelled_rows <= MAX_LABELLED_ROWS:
-            raise OptionError(f"Use 0 < epochs <= max_rate and 1 to {MAX_LABELLED_ROWS:,} labelled rows.")
+            raise OptionError(
+                f"Use 0 < epochs <= max_rate and 1 to {MAX_LABELLED_ROWS:,} labelled rows."
+            )
 
 
 def plan_mixture(
-    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], options: MixOptions = MixOptions()
+    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], options: MixOptions = (
+        MixOptions()
+    )
 ) -> DataFrame:
     """Give each row its ``doc_id``, ``n_tokens``, ``posterior``, ``rate`` and drawn ``copies``.
 
@@ -71,19 +75,30 @@ def plan_mixture(
 
 
 def mix(
-    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], options: MixOptions = MixOptions()
+    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], options: MixOptions = (
+        MixOptions()
+    )
 ) -> DataFrame:
     """Return each row as often as :func:`plan_mixture` draws it, with ``rate`` and ``copy_no``.
 
     Input columns of those two names are replaced.
     """
-    drawn = _plan(docs, labels, targets, options).where("copies > 0").select("key", "rate", "copies").distinct()
+    drawn = (
+        _plan(docs, labels, targets, options)
+        .where("copies > 0")
+        .select("key", "rate", "copies")
+        .distinct()
+    )
     own = [quoted(name) for name in docs.columns if name.lower() not in ("rate", "copy_no")]
     rows = docs.select(_row_key(), F.struct(*own).alias("row")).join(drawn, "key")
-    return rows.select("row.*", "rate", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy_no"))
+    return rows.select(
+        "row.*", "rate", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy_no")
+    )
 
 
-def fit_rates(members: DataFrame, weights: Sequence[float], options: MixOptions = MixOptions()) -> DataFrame:
+def fit_rates(
+    members: DataFrame, weights: Sequence[float], options: MixOptions = MixOptions()
+) -> DataFrame:
     """Add a ``rate`` to rows of ``n_tokens`` and ``posterior``; they are scanned once per step.
 
     Errors are measured in the inverse of the domains' Gram matrix and rates in token weight, which
@@ -91,11 +106,15 @@ def fit_rates(members: DataFrame, weights: Sequence[float], options: MixOptions
     several step sizes and the best is taken.
     """
     domains = range(len(weights))
-    products = [f"n_tokens * posterior[{row}] * posterior[{column}]" for row in domains for column in domains]
+    products = [
+        f"n_tokens * posterior[{row}] * posterior[{column}]"
+        for row in domains
+        for column in domains
+    ]
     gram = _sums(members, products).reshape(len(weights), -1)
     supply = gram.sum(axis=1)
     wanted = np.asarray(weights, dtype=float) * (supply > 0)
-    members = members.withColumn("rate", F.when(F.col("n_tokens") > 0, float(options.epochs)).otherwise(0.0))
+    members = members.withColumn("rate", F.lit(float(options.epochs)))
     if not wanted.any():
         return members
     wanted *= options.epochs * supply.sum() / wanted.sum()
@@ -105,51 +124,89 @@ def fit_rates(members: DataFrame, weights: Sequence[float], options: MixOptions
     for step in range(1, options.max_steps + 1):
         if np.abs(error).max() <= options.tolerance * wanted.sum():
             break
-        gradient = " + ".join(f"posterior[{domain}] * {literal(pull)}" for domain, pull in enumerate(metric @ error))
-        trials = [f"least(greatest(rate - {size} * ({gradient}), 0D), {literal(float(options.max_rate))})" for size in _STEP_SIZES]
-        tried = members.selectExpr("posterior", *(f"n_tokens * {rate} AS drawn_{n}" for n, rate in enumerate(trials)))
-        totals = _sums(tried, [f"drawn_{n} * posterior[{domain}]" for n in range(len(trials)) for domain in domains])
+        gradient = " + ".join(
+            f"posterior[{domain}] * {literal(pull)}" for domain, pull in enumerate(metric @ error)
+        )
+        trials = [
+            f"least(greatest(rate - {size} * ({gradient}), 0D), {literal(float(options.max_rate))})"
+            for size in _STEP_SIZES
+        ]
+        tried = members.selectExpr(
+            "posterior", *(f"n_tokens * {rate} AS drawn_{n}" for n, rate in enumerate(trials))
+        )
+        totals = _sums(
+            tried,
+            [f"drawn_{n} * posterior[{domain}]" for n in range(len(trials)) for domain in domains],
+        )
         errors = totals.reshape(len(trials), -1) - wanted
         losses = np.einsum("ti,ij,tj->t", errors, metric, errors)
         if losses.min() >= (1 - options.tolerance) * (error @ metric @ error):
             break
-        members, error = members.withColumn("rate", F.expr(trials[losses.argmin()])), errors[losses.argmin()]
+        members, error = members.withColumn("rate", F.expr(trials[losses.argmin()])), errors[
+            losses.argmin()
+        ]
         if step % _STEPS_PER_TABLE == 0:
             members = stored(members, "rates")
     return members
 
 
-def _plan(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], options: MixOptions) -> DataFrame:
+def _plan(
+    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], options: MixOptions
+) -> DataFrame:
     weights = list(targets.values())
     if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
         raise OptionError("Target weights must be finite, not negative and not all zero.")
     members = stored(_memberships(docs, labels, list(targets), options), "memberships")
     draw = F.expr(random_fraction(options.seed, "copies", "key"))
-    return fit_rates(members, weights, options).withColumn("copies", F.floor(F.col("rate") + draw))
+    rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
+    fitted = fit_rates(members, weights, options)
+    return fitted.withColumns({"rate": rate, "copies": F.floor(rate + draw)})
 
 
-def _memberships(docs: DataFrame, labels: DataFrame, domains: list[str], options: MixOptions) -> DataFrame:
+def _memberships(
+    docs: DataFrame, labels: DataFrame, domains: list[str], options: MixOptions
+) -> DataFrame:
     """Return each row's ``key``, ``n_tokens`` and ``posterior`` under a softmax regression."""
     tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0).alias("tokens")
-    examples = stored(docs.select("doc_id", "text").join(_label_sample(labels, domains, options), "doc_id"), "examples")
+    examples = stored(
+        docs.select("doc_id", "text").join(_label_sample(labels, domains, options), "doc_id"),
+        "examples",
+    )
     learned = sorted(row.domain for row in examples.select("domain").distinct().collect())
     rows = docs.select(_row_key(), tokens)
     if len(learned) > 1:
         label = F.array_position(F.lit(learned), F.col("domain")) - 1
-        features = HashingTF(inputCol="tokens", outputCol="features", numFeatures=options.hashed_features, binary=True)
-        softmax = LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=0.5, maxIter=20)
-        model = Pipeline(stages=[features, softmax]).fit(examples.select(tokens, label.alias("label")))
+        features = HashingTF(
+            inputCol="tokens",
+            outputCol="features",
+            numFeatures=options.hashed_features,
+            binary=True,
+        )
+        softmax = LogisticRegression(
+            family="multinomial", regParam=0.01, elasticNetParam=0.5, maxIter=20
+        )
+        model = Pipeline(stages=[features, softmax]).fit(
+            examples.select(tokens, label.alias("label"))
+        )
         rows = model.transform(rows).withColumn("learned", vector_to_array("probability"))
     else:
         learned = learned or domains
         rows = rows.withColumn("learned", F.lit([1 / len(learned)] * len(learned)))
-    posterior = [F.col("learned")[learned.index(name)] if name in learned else F.lit(0.0) for name in domains]
-    return rows.select("key", F.size("tokens").cast("long").alias("n_tokens"), F.array(*posterior).alias("posterior"))
+    posterior = [
+        F.col("learned")[learned.index(name)] if name in learned else F.lit(0.0) for name in domains
+    ]
+    return rows.select(
+        "key",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.array(*posterior).alias("posterior"),
+    )
 
 
 def _label_sample(labels: DataFrame, domains: list[str], options: MixOptions) -> DataFrame:
     """Draw the training labels; their number is bounded, so they may be broadcast."""
-    usable = labels.select("doc_id", "domain").where(F.col("domain").isin(domains) & F.isnotnull("doc_id"))
+    usable = labels.select("doc_id", "domain").where(
+        F.col("domain").isin(domains) & F.isnotnull("doc_id")
+    )
     order = F.expr(random_key(options.seed, "labels", "doc_id"))
     return F.broadcast(usable.distinct().orderBy(order, "domain").limit(options.labelled_rows))
 

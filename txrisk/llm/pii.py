@@ -38,7 +38,9 @@ class SpanClassifier:
         patterns = sorted(candidates.groupBy("votes", "features").count().collect())
         if not patterns:
             return cls((), ())
-        votes, features, counts = (np.array(column, dtype=float) for column in zip(*patterns, strict=True))
+        votes, features, counts = (
+            np.array(column, dtype=float) for column in zip(*patterns, strict=True)
+        )
         accuracies, posteriors = estimate_reliabilities(votes, counts)
         prior = np.concatenate((np.log(accuracies / (1 - accuracies)), np.zeros(features.shape[1])))
         voted_counts = counts * votes.any(axis=1)
@@ -48,12 +50,14 @@ class SpanClassifier:
     def probability(self) -> Column:
         """Return the probability that a candidate is personal data."""
         inputs = F.concat("votes", "features")
-        margin = sum((inputs[place] * weight for place, weight in enumerate(self.weights)), F.lit(0.0))
+        margin = sum(
+            (inputs[place] * weight for place, weight in enumerate(self.weights)), F.lit(0.0)
+        )
         return 1 / (1 + F.exp(-margin))
 
 
 def find_personal_data(docs: DataFrame, min_probability: float = 0.6) -> DataFrame:
-    """Give each row its ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end`` and ``probability``.
+    """Give each ``doc_id`` its ``spans`` of ``kind``, ``start``, ``end`` and ``probability``.
 
     Offsets count code points from 0, and ``end`` is exclusive. Spans are sorted by kind, in the
     order of ``KINDS``, and then by start; those of different kinds may overlap. Null and empty
@@ -68,8 +72,14 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.6) -> DataFra
     span = F.struct("kind_no", "start", "end", "kind", "probability")
     found = accepted.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     fields = ("kind", "start", "end", "probability")
-    spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in fields)))
-    return rows.select("key").join(found, "key", "left").select("key.doc_id", F.coalesce(spans, F.array()).alias("spans"))
+    spans = F.transform(
+        "spans", lambda span: F.struct(*(span[name].alias(name) for name in fields))
+    )
+    return (
+        rows.select("key")
+        .join(found, "key", "left")
+        .select("key.doc_id", F.coalesce(spans, F.array()).alias("spans"))
+    )
 
 
 def candidate_spans(rows: DataFrame) -> DataFrame:
@@ -81,10 +91,17 @@ def candidate_spans(rows: DataFrame) -> DataFrame:
     kind, value, before = F.col("kind"), F.col("value"), F.col("before")
     tried = rows.select("key", "text", F.inline(F.array(*map(_search_for, KINDS))))
     found = tried.where(F.size("values") > 0)
-    gaps = F.coalesce(*(F.when(kind == name, F.split("text", pattern)) for name, pattern in PATTERNS.items()))
+    gaps = F.coalesce(
+        *(F.when(kind == name, F.split("text", pattern)) for name, pattern in PATTERNS.items())
+    )
     matches = (
         found.select("key", "kind", "kind_no", "values", gaps.alias("gaps"))
-        .select("key", "kind", "kind_no", F.posexplode(F.arrays_zip("values", "gaps")).alias("number", "match"))
+        .select(
+            "key",
+            "kind",
+            "kind_no",
+            F.posexplode(F.arrays_zip("values", "gaps")).alias("number", "match"),
+        )
         .where("match.values IS NOT NULL")
         .select(
             "key",
@@ -97,8 +114,13 @@ def candidate_spans(rows: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    end = F.sum(F.col("gap") + F.length(value)).over(Window.partitionBy("key", "kind").orderBy("number"))
-    traits = [*(kind == name for name in KINDS), *pii_labelers.shape_features(value, before).values()]
+    end = F.sum(F.col("gap") + F.length(value)).over(
+        Window.partitionBy("key", "kind").orderBy("number")
+    )
+    traits = [
+        *(kind == name for name in KINDS),
+        *pii_labelers.shape_features(value, before).values(),
+    ]
     return matches.select(
         "key",
         "kind",
@@ -114,4 +136,6 @@ def candidate_spans(rows: DataFrame) -> DataFrame:
 def _search_for(kind: str) -> Column:
     worth_trying = reduce(or_, (F.col("text").contains(trigger) for trigger in TRIGGERS[kind]))
     values = F.when(worth_trying, F.regexp_extract_all("text", F.lit(PATTERNS[kind]), 0))
-    return F.struct(F.lit(kind).alias("kind"), F.lit(KINDS.index(kind)).alias("kind_no"), values.alias("values"))
+    return F.struct(
+        F.lit(kind).alias("kind"), F.lit(KINDS.index(kind)).alias("kind_no"), values.alias("values")
+    )

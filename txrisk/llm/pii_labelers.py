@@ -7,7 +7,7 @@ The patterns are Java regular expressions. Their repetitions are possessive and
 the start of a run, so they take linear time and no stack on texts of any length.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,11 +24,13 @@ LEARNED_PATTERNS = {
     "name": r"\p{Lu}(?<!\p{L}.)\p{Ll}++ (?:\p{Lu}\. )?+\p{Lu}\p{Ll}++(?! \p{Lu}\p{Ll}|\p{L})",
     "address": r"(?<![\w.])[0-9]{1,5}+(?: \p{Lu}\p{Ll}++){2,4}+",
     "national_id": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-    "local_phone": r"(?<![\w+-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
-    "birth_date": r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![\w-])",
+    "local_phone": r"(?<![\w+-])(?<!\d )(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
+    "birth_date": r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4})(?![\w-])",
     "iban": r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?+[A-Z0-9]{4}){2,7}+(?: ?+[A-Z0-9]{1,3}+)?(?!\w)",
     "secret": r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+",
-    "spelled_email": r"(?<![\w.])[\w.]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++",
+    "spelled_email": (
+        r"(?<![\w.])[\w.]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"
+    ),
 }
 PATTERNS = BASE_PATTERNS | LEARNED_PATTERNS
 
@@ -54,20 +56,28 @@ STRICT_SHAPES = {
 }
 
 # Gazetteers.
-GIVEN_NAMES = """ahmed alice amanda ana andrea andreas andrew anna anne antonio barbara bob brian camille
-    carlos carmen carol charles chen chris claire daniel david elena elizabeth emily emma eric fatima
-    francisco george hans helen isabel ivan jack jacques james jane javier jean jennifer jessica john
-    jorge jose josé joseph juan julia karen kevin klaus laura linda lisa lucia luis lukas manuel
-    margaret maria maría marie mark martin mary matthew michael michel miguel mohammed monika nancy
-    nicolas olivia pablo patricia paul pedro peter philippe pierre priya raj richard robert sabine
-    sandra sarah sofia sophie stefan steven susan thomas ursula wei william wolfgang yuki""".split()
-STREET_WORDS = "ave avenue blvd boulevard calle court drive lane place rd road rue square st strasse street way".split()
+GIVEN_NAMES = tuple(
+    """ahmed alice amanda ana andrea andreas andrew anna anne antonio barbara bob brian camille
+    carlos carmen carol charles chen chris claire daniel david elena elizabeth emily emma eric
+    fatima francisco george hans helen isabel ivan jack jacques james jane javier jean jennifer
+    jessica john jorge jose josé joseph juan julia karen kevin klaus laura linda lisa lucia luis
+    lukas manuel margaret maria maría marie mark martin mary matthew michael michel miguel mohammed
+    monika nancy nicolas olivia pablo patricia paul pedro peter philippe pierre priya raj richard
+    robert sabine sandra sarah sofia sophie stefan steven susan thomas ursula wei william wolfgang
+    yuki""".split()
+)
+STREET_WORDS = tuple(
+    """ave avenue blvd boulevard calle court drive lane place rd road rue square st strasse street
+    way""".split()
+)
 TOP_LEVEL_DOMAINS = "ca com de edu es eu fr gov info io it net nl org uk".split()
 IBAN_COUNTRIES = "at be ch de dk es fi fr gb ie it lu nl no pl pt se".split()
 KEY_PREFIXES = "aiza akia ghp_ glpat- sk- sk_live_ xoxb-".split()
 CARD_PREFIXES = "34 35 37 4 51 52 53 54 55 6011 65".split()
-IMPERSONAL_WORDS = """avenue bank city college company county hotel inc island lake library license ltd
-    museum north park public river road school south state states street the university""".split()
+IMPERSONAL_WORDS = tuple(
+    """avenue bank city college company county hotel inc island lake library license ltd museum
+    north park public river road school south state states street the university""".split()
+)
 
 # Words that announce a kind of personal data shortly before it, and words that announce none.
 CUES = {
@@ -84,7 +94,9 @@ CUES = {
     "secret": "apikey bearer key passwd password secret token",
     "spelled_email": "contact e-mail email mail write",
 }
-IMPERSONAL_CUES = "build checksum commit invoice isbn order part published release serial sku version".split()
+IMPERSONAL_CUES = (
+    "build checksum commit invoice isbn order part published release serial sku version".split()
+)
 
 
 def is_valid(kind: Column, value: Column) -> Column:
@@ -92,13 +104,20 @@ def is_valid(kind: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     octets = F.forall(F.split(value, r"\."), lambda part: part.try_cast("double") <= 255)
     card = F.when(F.length(digits).between(13, 19), _luhn_sum(digits) % 10 == 0).otherwise(False)
-    tests = {"email": F.lit(True), "ip": octets, "card": card, "phone": F.length(digits).between(9, 15)}
+    tests = {
+        "email": F.lit(True),
+        "ip": octets,
+        "card": card,
+        "phone": F.length(digits).between(9, 15),
+    }
     return _by_kind(kind, tests)
 
 
 def votes(kind: Column, value: Column, before: Column) -> dict[str, Column]:
     """Return the vote of each labeler."""
-    strict = _by_kind(kind, {name: value.rlike(rf"\A(?:{shape})\z") for name, shape in STRICT_SHAPES.items()})
+    strict = _by_kind(
+        kind, {name: value.rlike(rf"\A(?:{shape})\z") for name, shape in STRICT_SHAPES.items()}
+    )
     listed = {
         "email": rf"\.{_one_of(TOP_LEVEL_DOMAINS)}\z",
         "card": rf"\A{_one_of(CARD_PREFIXES)}.{{11}}",
@@ -115,7 +134,9 @@ def votes(kind: Column, value: Column, before: Column) -> dict[str, Column]:
         "validity": _vote(is_valid(kind, value), ~is_valid(kind, value)),
         "placeholder": _vote(against=value.rlike(r"(\w)\1{7}|\A(\w)(?:\W?\2){5}")),
         "gazetteer": _vote(known),
-        "impersonal_word": _vote(against=(kind == "name") & value.rlike(rf"\b{_one_of(IMPERSONAL_WORDS)}\b")),
+        "impersonal_word": _vote(
+            against=(kind == "name") & value.rlike(rf"\b{_one_of(IMPERSONAL_WORDS)}\b")
+        ),
         "cue": _vote(cued),
         "impersonal_cue": _vote(against=_announced(before, IMPERSONAL_CUES)),
         "unsupported": _vote(against=strict.isNull() & ~cued & ~known.eqNullSafe(True)),
@@ -142,11 +163,11 @@ def _by_kind(kind: Column, cases: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(kind == name, case) for name, case in cases.items()))
 
 
-def _one_of(words: list[str]) -> str:
+def _one_of(words: Sequence[str]) -> str:
     return f"(?iu:{'|'.join(words)})"
 
 
-def _announced(before: Column, cues: list[str]) -> Column:
+def _announced(before: Column, cues: Sequence[str]) -> Column:
     """Return whether one of the last two words before a span is a cue."""
     return before.rlike(rf"(?<!\p{{L}}){_one_of(cues)}(?:\P{{L}}++\p{{L}}++)?\P{{L}}*+\z")
 

@@ -37,7 +37,9 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its domain posteriors and the sampling rate that meets the targets."""
     plan = plan_mixture(documents(spark, data_dir), domain_labels(spark, data_dir), DOMAIN_TARGETS)
-    posteriors = (F.col("posterior")[place].alias(f"p_{name}") for place, name in enumerate(DOMAIN_TARGETS))
+    posteriors = (
+        F.col("posterior")[place].alias(f"p_{name}") for place, name in enumerate(DOMAIN_TARGETS)
+    )
     return plan.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
 
 
@@ -77,11 +79,13 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each page's URL by the site ``rule`` that fits, or else by a ``pattern`` of bad hosts."""
+    """Judge each URL by the site ``rule`` that fits, or else by a ``pattern`` of bad hosts."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), [*SITE_RULES, *host_word_rules()])
     by_site = F.col("priority") >= 0
     rule, pattern = F.when(by_site, F.col("rule")), F.when(~by_site, F.col("rule"))
-    return judged.select("page_id", "host", "path", rule.alias("rule"), "verdict", pattern.alias("pattern"))
+    return judged.select(
+        "page_id", "host", "path", rule.alias("rule"), "verdict", pattern.alias("pattern")
+    )
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +95,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        entries = F.transform(
+            spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+        )
         return F.array_join(entries, ",")
 
     return find_personal_data(documents(spark, data_dir)).select(
@@ -114,5 +120,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the domain of each labelled document: toxic, else prose or noisy by its quality."""
-    domain = F.expr("CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 1 THEN 'prose' WHEN quality = 0 THEN 'noisy' END")
+    quality = F.col("quality")
+    by_quality = F.when(quality == 1, "prose").when(quality == 0, "noisy")
+    domain = F.when(F.col("toxic") == 1, "toxic").otherwise(by_quality)
     return read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))

@@ -57,7 +57,9 @@ def map_weighted_shingles(
     """
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
-    n_docs, n_bytes = texts.agg(F.count_distinct("doc_id"), F.sum(F.octet_length("text") + 16)).first()
+    n_docs, n_bytes = (
+        texts.agg(F.count_distinct("doc_id"), F.sum(F.octet_length("text") + 16)).first()
+    )
     n_blocks = math.ceil((n_bytes or 1) / block_bytes)
     n_shards = math.ceil(n_blocks / _BLOCKS_PER_SHARD)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
@@ -89,16 +91,22 @@ class _Block(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table, shingle_size: int) -> "_Block":
-        docs = rows.group_by("doc_id", use_threads=False).aggregate([("text", "min"), ("text", "max")])
+        docs = rows.group_by("doc_id", use_threads=False).aggregate(
+            [("text", "min"), ("text", "max")]
+        )
         docs = docs.filter(pc.field("text_min") == pc.field("text_max"))
         hashes, lengths = shingles(words(docs["text_min"].combine_chunks()), shingle_size)
         vocabulary, terms = np.unique(hashes, return_inverse=True)
         entries, counts = np.unique(owners_of(lengths) << 32 | terms, return_counts=True)
-        return cls(docs["doc_id"].to_numpy(), vocabulary, entries >> 32, entries & 0xFFFFFFFF, counts)
+        return cls(
+            docs["doc_id"].to_numpy(), vocabulary, entries >> 32, entries & 0xFFFFFFFF, counts
+        )
 
     def questions(self, block: int, n_shards: int) -> pa.Table:
         """Cut the vocabulary into one row per shard; a shard owns a range of hashes."""
-        shards = ((self.vocabulary >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
+        shards = ((self.vocabulary >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(
+            np.int64
+        )
         starts = np.flatnonzero(run_starts(shards))
         lengths = np.diff(starts, append=len(shards))
         keys = self.vocabulary.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].tobytes()
@@ -107,7 +115,9 @@ class _Block(NamedTuple):
             {
                 "block": np.full(len(starts), block),
                 "shard": shards[starts],
-                "keys": pa.Array.from_buffers(pa.binary(), len(starts), [None, key_offsets, pa.py_buffer(keys)]),
+                "keys": pa.Array.from_buffers(
+                    pa.binary(), len(starts), [None, key_offsets, pa.py_buffer(keys)]
+                ),
                 "counts": to_lists(np.bincount(self.terms).astype(np.int32), lengths),
             }
         )
@@ -117,7 +127,9 @@ class _Block(NamedTuple):
         idf = 1 + np.log((1 + n_docs) / (1 + frequencies))
         weights = (self.counts * idf[self.terms]).astype(np.float32)
         shared = frequencies[self.terms] > 1
-        return WeightedShingles(self.doc_ids, self.owners, self.vocabulary[self.terms], weights, shared)
+        return WeightedShingles(
+            self.doc_ids, self.owners, self.vocabulary[self.terms], weights, shared
+        )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
@@ -127,4 +139,6 @@ def _answer(questions: pa.Table) -> pa.Table:
     keys = pa.Array.from_buffers(pa.binary(_KEY_BYTES), len(counts), [None, packed])
     terms = keys.dictionary_encode().indices.to_numpy()
     totals = np.bincount(terms, counts).astype(np.int64)
-    return questions.select(["block", "shard"]).append_column("frequencies", to_lists(totals[terms], lengths))
+    return questions.select(["block", "shard"]).append_column(
+        "frequencies", to_lists(totals[terms], lengths)
+    )

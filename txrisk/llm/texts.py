@@ -29,7 +29,9 @@ def readable(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, row_bytes: int = 16) -> Iterator[slice]:
+def text_slices(
+    texts: pa.Array, max_bytes: int = SLICE_BYTES, row_bytes: int = 16
+) -> Iterator[slice]:
     """Cut a batch between texts into slices of bounded size; a row costs ``row_bytes`` at least."""
     return budgeted(pc.binary_length(texts).to_numpy().clip(min=row_bytes), max_bytes)
 

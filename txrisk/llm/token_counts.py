@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from txrisk.errors import OptionError
 from txrisk.llm.ragged import find, offsets_of, run_starts
@@ -23,6 +24,9 @@ from txrisk.llm.texts import readable, text_function
 # How byte-level BPE splits a text before merging.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Regular expression engines disagree on characters that Unicode has added only lately.
+_UNSETTLED_CHARACTER = r"[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{C}]"
+
 # The bytes that stand for themselves in a vocabulary; the others take code points from 256 on.
 PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
 
@@ -62,7 +66,9 @@ class BytePairModel:
         if not _is_plain_byte_level(spec):
             raise OptionError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer.")
         ids = spec["model"]["vocab"]
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+        merges = [
+            pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]
+        ]
         keys = np.array([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64)
         stand_ins = iter(range(256, 512))
         letters = [chr(byte if byte in PRINTABLE_BYTES else next(stand_ins)) for byte in range(256)]
@@ -80,18 +86,24 @@ class BytePairModel:
         special = regex.compile("|".join(map(regex.escape, self.special_tokens)) or "(?!)")
         pre_token = regex.compile(PRE_TOKEN)
         pre_tokens, n_special = [], []
-        for text in texts.to_pylist():
+        unsettled = pc.match_substring_regex(texts, _UNSETTLED_CHARACTER).to_pylist()
+        for text, needs_library in zip(texts.to_pylist(), unsettled, strict=True):
+            split = _split_as_library if needs_library else pre_token.findall
             stretches, found = special.split(text), []
             for stretch in stretches:
-                found += pre_token.findall(stretch)
+                found += split(stretch)
             pre_tokens.append(pa.array(found, pa.string()))
             n_special.append(len(stretches) - 1)
 
         coded = pa.concat_arrays(pre_tokens).dictionary_encode()
         lengths = pc.binary_length(coded.dictionary).to_numpy().astype(np.int64)
         data = np.frombuffer(coded.dictionary.buffers()[2] or b"", np.uint8, lengths.sum())
-        running = offsets_of(self._survivors(self.byte_ids[data], lengths)[coded.indices.to_numpy()])
-        return pa.array(np.diff(running[offsets_of([len(found) for found in pre_tokens])]) + n_special)
+        running = offsets_of(
+            self._survivors(self.byte_ids[data], lengths)[coded.indices.to_numpy()]
+        )
+        return pa.array(
+            np.diff(running[offsets_of([len(found) for found in pre_tokens])]) + n_special
+        )
 
     def _survivors(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge all sequences to the end and return how many symbols each has left."""
@@ -104,14 +116,18 @@ class BytePairModel:
             lowest = np.minimum.reduceat(ranks, offsets[:-1])
             merging = lowest != NO_MERGE
             stays = np.repeat(merging, lengths)
-            pairs = _leftmost_disjoint(np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths))))
+            pairs = _leftmost_disjoint(
+                np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths)))
+            )
 
             symbols[pairs] = self.merged_ids[ranks[pairs]]
             ranks[pairs] = ranks[pairs - 1] = -1
             stays[pairs + 1] = False
             survivors[active] = lengths = lengths - np.diff(np.searchsorted(pairs, offsets))
 
-            symbols, ranks, active, lengths = symbols[stays], ranks[stays], active[merging], lengths[merging]
+            symbols, ranks, active, lengths = (
+                symbols[stays], ranks[stays], active[merging], lengths[merging]
+            )
             stale = np.flatnonzero(ranks < 0)
             ranks[stale] = self._ranks(symbols, stale)
         return survivors
@@ -121,6 +137,11 @@ class BytePairModel:
         return self.pair_ranks[find(self.pair_keys, keys)]
 
 
+def _split_as_library(text: str) -> list[str]:
+    splitter = pre_tokenizers.Split(Regex(PRE_TOKEN), "isolated")
+    return [pre_token for pre_token, _ in splitter.pre_tokenize_str(text)]
+
+
 def _leftmost_disjoint(pairs: np.ndarray) -> np.ndarray:
     """Of overlapping pairs, as in ``aaaa``, keep every second one from the left."""
     first_of_run = run_starts(pairs - np.arange(len(pairs)))

@@ -45,7 +45,9 @@ class UrlRule:
 
     def __post_init__(self) -> None:
         if self.verdict not in (ALLOW, BLOCK) or "/" in self.host or self.path[:1] not in ("", "/"):
-            raise OptionError("A rule allows or blocks; its host has no slash and its path starts with one.")
+            raise OptionError(
+                "A rule allows or blocks; its host has no slash and its path starts with one."
+            )
 
     @property
     def text(self) -> str:
@@ -69,7 +71,7 @@ def host_word_rules(words: Sequence[str] = UNWANTED_HOST_WORDS) -> list[UrlRule]
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
-    """Give each row its ``page_id``, ``host``, ``path``, winning ``rule``, ``priority`` and ``verdict``.
+    """Give each ``page_id`` its ``host``, ``path``, winning ``rule``, ``priority`` and ``verdict``.
 
     The host follows the first ``://`` up to a slash, ``?`` or ``#``, with A to Z in lower case, and
     the path runs on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Where
@@ -84,17 +86,25 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
         F.regexp_extract(url, parts, 2).alias("path"),
     )
     address = F.concat("host", "path")
-    own_tokens = F.array_distinct(F.regexp_extract_all(_ascii_lower_column(address), F.lit(_TOKEN), 0))
+    own_tokens = F.array_distinct(
+        F.regexp_extract_all(_ascii_lower_column(address), F.lit(_TOKEN), 0)
+    )
     tokens = rows.withColumn("token", F.explode(F.array_append(own_tokens, _ANY_URL)))
 
-    fitting = tokens.join(index_rules(rules, tokens), "token").where(F.regexp_like(address, "expression"))
+    fitting = tokens.join(index_rules(rules, tokens), "token").where(
+        F.regexp_like(address, "expression")
+    )
     precedence = F.struct("priority", F.length("rule").alias("length"), "verdict", "rule")
     votes = rows.withColumn("copies", F.lit(1)).unionByName(
         fitting.select(*rows.columns, precedence.alias("fit")), allowMissingColumns=True
     )
-    judged = votes.groupBy(*rows.columns).agg(F.sum("copies").alias("copies"), F.max("fit").alias("fit"))
+    judged = votes.groupBy(*rows.columns).agg(
+        F.sum("copies").alias("copies"), F.max("fit").alias("fit")
+    )
     return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *rows.columns, "fit.rule", "fit.priority", F.coalesce("fit.verdict", F.lit(default)).alias("verdict")
+        *rows.columns, "fit.rule", "fit.priority", F.coalesce("fit.verdict", F.lit(default)).alias(
+            "verdict"
+        )
     )
 
 

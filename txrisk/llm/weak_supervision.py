@@ -6,7 +6,7 @@ rows are bounded by the patterns that can exist, yet they stand for every span o
 
 import numpy as np
 
-# A labeler is taken to be right this often, with the weight of this many spans, until the data say more.
+# Before any data, a labeler is taken to be right this often, with the weight of this many spans.
 PRIOR_ACCURACY, PRIOR_SPANS = 0.8, 10
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-9
@@ -32,17 +32,22 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
 def fit_soft_labels(
     features: np.ndarray, posteriors: np.ndarray, counts: np.ndarray, prior: np.ndarray
 ) -> np.ndarray:
-    """Fit logistic regression to probabilistic labels by Newton steps, shrinking towards ``prior``."""
+    """Fit logistic regression to soft labels by Newton steps, shrinking towards ``prior``."""
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return counts @ (np.logaddexp(0, margins) - posteriors * margins) + ((weights - prior) ** 2).sum() / 2
+        return (
+            counts @ (np.logaddexp(0, margins) - posteriors * margins)
+            + ((weights - prior) ** 2).sum() / 2
+        )
 
     weights = prior.copy()
     for _ in range(MAX_ITERATIONS):
         predicted = _sigmoid(features @ weights)
         gradient = features.T @ (counts * (predicted - posteriors)) + weights - prior
-        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + np.eye(len(prior))
+        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + np.eye(
+            len(prior)
+        )
         step = np.linalg.solve(curvature, gradient)
         while np.abs(step).max() >= TOLERANCE and loss(weights - step) > loss(weights):
             step /= 2

@@ -31,7 +31,9 @@ def consistent_samples(
         log_a = np.log(c) - r * (level - beta + 1)
         drawn = np.flatnonzero(log_a == np.repeat(np.minimum.reduceat(log_a, starts), lengths))
         drawn = drawn[run_starts(owners[drawn])]
-        samples[:, number] = features[drawn] ^ scramble(level[drawn].astype(np.int64).view(np.uint64))
+        samples[:, number] = features[drawn] ^ scramble(
+            level[drawn].astype(np.int64).view(np.uint64)
+        )
     return samples
 
 
@@ -39,7 +41,9 @@ def band_hashes(samples: np.ndarray, band_size: int) -> np.ndarray:
     """Return one signed hash per set and band; different bands never give the same bucket."""
     n_sets, n_bands = len(samples), samples.shape[1] // band_size
     hashes = window_hashes(samples.ravel(), np.arange(n_sets * n_bands) * band_size, band_size)
-    return scramble(hashes.reshape(n_sets, n_bands) + np.arange(n_bands, dtype=np.uint64)).view(np.int64)
+    return scramble(hashes.reshape(n_sets, n_bands) + np.arange(n_bands, dtype=np.uint64)).view(
+        np.int64
+    )
 
 
 def _uniform(bits: np.ndarray, field: int) -> np.ndarray:
