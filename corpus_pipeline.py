@@ -38,7 +38,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def domain_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until the domains of the ``labels`` table meet their targets."""
+    """Repeat and thin out documents until the domains of ``labels`` meet their targets."""
     return mix(docs, domain_labels(spark, sf_dir), DOMAIN_TARGETS)
 
 
