@@ -1,11 +1,12 @@
 import json
+import time
 
 import pytest
 
 from tests.builders import column
 from txrisk.errors import SizeLimitError
 from txrisk.frames import derive, small_table
-from txrisk.operators.encoding import Encoding
+from txrisk.operators.encoding import Encoding, nonzero_elements
 from txrisk.operators.imbalance import ClassBalance
 from txrisk.operators.preprocessing import MAX_LEVELS, NumericStatistics, Preprocessor
 
@@ -73,3 +74,24 @@ def test_the_oversampling_target_is_exact():
     assert ClassBalance(1_221, 761_899).positives_lacking() == 36_873
     assert ClassBalance(0, 100).positives_lacking(0.29) == 29
     assert ClassBalance(10, 100).positives_lacking() == 0
+
+
+def test_five_thousand_levels_encode_in_seconds_and_stay_sparse(spark):
+    rows = spark.range(5_001).selectExpr(
+        "id AS row_id", "double(id % 2) AS x", "lpad(id, 4, '0') AS kind"
+    )
+    fitted, started = (
+        Preprocessor.fit(rows.where("row_id < 5000"), ["x"], ["kind"]), time.monotonic()
+    )
+    dense = fitted.one_hot(rows).selectExpr("row_id", "array_position(kind_vector, 1D) AS place")
+    assert column(dense, "place") == [*range(1, 5_001), 0]
+
+    vectors = fitted.encoding(scale=False).with_vector(rows, "features")
+    assert vectors.where("row_id = 7").first().features.indices.tolist() == [0, 8]
+    listed = nonzero_elements(vectors, "features").where("row_id >= 4998").orderBy("row_id")
+    assert [row[3:] for row in listed.collect()] == [
+        (5_001, [4_999], [1]),
+        (5_001, [0, 5_000], [1, 1]),
+        (5_001, [], []),
+    ]
+    assert time.monotonic() - started < 60

@@ -1,12 +1,17 @@
 """The mapping from a row's features to the numbers that a model sees."""
 
 import json
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txrisk.frames import small_table
-from txrisk.functions.sql import array_of, literal, quoted
+from txrisk.frames import derive, small_table
+from txrisk.functions.links import total
+from txrisk.functions.sql import array_of, literal, literal_array, quoted
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,41 @@ class Encoding:
 
     def array(self) -> str:
         """Return the expression of the whole input as an array of doubles."""
-        return array_of(self.elements())
+        blocks = (
+            array_of([value]) if size is None else indicators(value, size)
+            for value, size in self._blocks()
+        )
+        return f"concat({', '.join(blocks)})"
+
+    def weighted_sum(self, weights: Sequence[float]) -> str:
+        """Return the expression of the input times ``weights``; a category costs one lookup."""
+        terms, remaining = [], iter(weights)
+        for value, size in self._blocks():
+            if size is None:
+                terms.append(f"{literal(next(remaining))} * {value}")
+            else:
+                own = [0.0, *(next(remaining) for _ in range(size))]
+                terms.append(f"{literal_array(own)}[{value} + 1]")
+        return total(terms)
+
+    def with_vector(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the input as an MLlib vector, whose size follows its non-zero elements."""
+        blocks = {f"_block_{number}": block for number, block in enumerate(self._blocks())}
+        sizes = {name: size for name, (_, size) in blocks.items() if size is not None}
+        encoded = derive(rows, **{name: value for name, (value, _) in blocks.items()})
+        for name, size in sizes.items():
+            # Unmatched values become one more level, the last, which the encoder drops.
+            levels = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            encoded = encoded.withColumn(name, F.pmod(name, F.lit(size + 1))).withMetadata(
+                name, levels
+            )
+            encoder = OneHotEncoder(inputCol=name, outputCol=f"{name}_flags")
+            encoded = encoder.fit(encoded).transform(encoded)
+        parts = [f"{name}_flags" if name in sizes else name for name in blocks]
+        assembled = VectorAssembler(inputCols=parts, outputCol=column).transform(encoded)
+        # Without attribute types, trees split indicators at a threshold like any other number.
+        plain = {"ml_attr": {"num_attrs": len(self.features)}}
+        return assembled.select(*map(quoted, rows.columns), column).withMetadata(column, plain)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """List every element with the source column that it comes from."""
@@ -84,11 +123,51 @@ class Encoding:
         features = tuple(EncodedFeature(**feature) for feature in state.pop("features"))
         return cls(features, **state)
 
+    def _blocks(self) -> Iterator[tuple[str, int | None]]:
+        """Yield each number, and each category's position beside its number of levels."""
+        for group, features in groupby(self.features, lambda feature: feature.group):
+            features = list(features)
+            if features[0].level is None:
+                yield from ((_scaled(feature), None) for feature in features)
+            else:
+                position = level_position(self._text(group), [item.level for item in features])
+                yield f"greatest({position}, 0)" if self.unseen_as_first else position, len(
+                    features
+                )
+
+    def _text(self, group: str) -> str:
+        if self.missing_level is None:
+            return quoted(group)
+        return f"coalesce({quoted(group)}, {literal(self.missing_level)})"
+
     def _is_any_of(self, levels: list[EncodedFeature]) -> str:
-        value = quoted(levels[0].group)
-        if self.missing_level is not None:
-            value = f"coalesce({value}, {literal(self.missing_level)})"
-        return f"IF({value} IN ({', '.join(literal(item.level) for item in levels)}), 1D, 0D)"
+        texts = ", ".join(literal(item.level) for item in levels)
+        return f"IF({self._text(levels[0].group)} IN ({texts}), 1D, 0D)"
+
+
+def level_position(text: str, levels: Sequence[str]) -> str:
+    """Return the position of a text among the levels, or -1 if it is null or none of them."""
+    known = f"CAST({literal_array(levels)} AS array<string>)"
+    return f"(coalesce(int(array_position({known}, {text})), 0) - 1)"
+
+
+def indicators(position: str, size: int) -> str:
+    """Return ``size`` doubles with a 1 at ``position``, which is evaluated once; -1 sets none."""
+    return f"slice(array_insert(array_repeat(0D, {size}), {position} + 2, 1D), 2, {size})"
+
+
+def nonzero_elements(rows: DataFrame, vector: str) -> DataFrame:
+    """Replace a vector column by ``feature_count``, ``positions`` and ``nonzero_values``."""
+    stored = rows.withColumn(vector, F.unwrap_udt(vector))
+    values = f"{vector}.values"
+    # A vector that is stored densely has neither a size nor indices.
+    indices = f"coalesce({vector}.indices, sequence(0, size({values}) - 1))"
+    return derive(
+        stored,
+        feature_count=f"coalesce({vector}.size, size({values}))",
+        positions=f"filter({indices}, (position, at) -> {values}[at] <> 0)",
+        nonzero_values=f"filter({values}, value -> value <> 0)",
+    ).drop(vector)
 
 
 def _scaled(feature: EncodedFeature) -> str:

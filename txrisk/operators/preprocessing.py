@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.columns import CATEGORICAL_FEATURES, MISSING_LEVEL
 from txrisk.frames import collect_bounded, derive, small_table, stack_columns
-from txrisk.functions.sql import array_of, literal, literal_array, quoted
+from txrisk.functions.sql import literal, quoted
 from txrisk.operators.distributions import Distributions
-from txrisk.operators.encoding import EncodedFeature, Encoding
+from txrisk.operators.encoding import EncodedFeature, Encoding, indicators, level_position
 from txrisk.operators.features import NUMERIC_FEATURES
 from txrisk.runtime import concurrently
 
@@ -104,7 +104,7 @@ class Preprocessor:
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """Add each category's indicators as ``X_vector``; an unseen level gives all zeros."""
         vectors = {
-            f"{name}_vector": _indicators(self._position(name), len(levels))
+            f"{name}_vector": indicators(self._position(name), len(levels))
             for name, levels in self.levels.items()
         }
         return derive(rows, **vectors)
@@ -112,20 +112,14 @@ class Preprocessor:
     def expand_code(self, name: str, code: str) -> str:
         """Return the indicators of a category's code, rounded and clipped to the known levels."""
         size = len(self.levels[name])
-        return _indicators(f"int(least(greatest(rint({code}), 0), {size - 1}))", size)
+        return indicators(f"int(least(greatest(rint({code}), 0), {size - 1}))", size)
 
     def _numbers(self, scale: bool) -> dict[str, str]:
         return dict(zip(self.numeric, self.encoding(scale).elements(), strict=False))
 
     def _position(self, name: str) -> str:
-        levels = f"CAST({literal_array(self.levels[name])} AS array<string>)"
         value = f"coalesce({quoted(name)}, {literal(MISSING_LEVEL)})"
-        return f"(int(array_position({levels}, {value})) - 1)"
-
-
-def _indicators(position: str, size: int) -> str:
-    flags = array_of(f"IF({position} = {index}, 1D, 0D)" for index in range(size))
-    return flags if size else "CAST(array() AS array<double>)"
+        return level_position(value, self.levels[name])
 
 
 def _statistics(train: DataFrame, columns: Sequence[str]) -> dict[str, NumericStatistics]:
