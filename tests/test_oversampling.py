@@ -1,14 +1,17 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.builders import by_key
 from tests.comparison import assert_same_rows, duckdb_over
 from txrisk.errors import TrainingDataError
 from txrisk.frames import small_table
+from txrisk.operators.cells import CellTree
+from txrisk.operators.distances import Points
 from txrisk.operators.imbalance import ClassBalance
-from txrisk.operators.neighbours import APPROXIMATE_REACH, NeighbourSearch
+from txrisk.operators.neighbours import APPROXIMATE_VISITS, NeighbourSearch
 from txrisk.operators.oversampling import Oversampler
 from txrisk.operators.preprocessing import Preprocessor
 from txrisk.queries import encoding
@@ -56,10 +59,10 @@ def test_few_points_get_fewer_neighbours(spark, size):
     assert_same_rows(found.collect(), brute_force(numbers, codes))
 
 
-def test_a_shorter_reach_still_finds_nearly_all_neighbours(spark):
+def test_bounded_visits_still_find_nearly_all_neighbours(spark):
     random = np.random.default_rng(4)
     numbers, codes = random.normal(size=(1500, 8)), random.integers(0, 3, (1500, 2))
-    search = NeighbourSearch(MISMATCH, reach=APPROXIMATE_REACH, cell_points=100)
+    search = NeighbourSearch(MISMATCH, max_visits=APPROXIMATE_VISITS, cell_points=100)
     found = search.run(point_table(spark, numbers, codes)).collect()
     distances = all_distances(numbers, codes)
     fifth = np.sort(distances, axis=1)[:, 4]
@@ -70,6 +73,55 @@ def test_a_shorter_reach_still_finds_nearly_all_neighbours(spark):
     assert np.mean([row.distance <= fifth[row.row_id] + 1e-9 for row in found]) > 0.95
 
 
+def work_per_point(size, dimensions, max_visits, monkeypatch):
+    """Return how many points, and how many boxes, the search measures for an average point."""
+    random = np.random.default_rng(size)
+    points = Points(random.normal(size=(size, dimensions)), random.integers(0, 3, (size, 1)))
+    tree = CellTree.grow(points.take(slice(0, size // 4)), MISMATCH, leaf_size=16)
+    home = tree.home_cells(points)
+    boxes = pd.DataFrame(np.hstack(points)).groupby(home)
+    tree = tree.with_boxes(np.unique(home), boxes.min().to_numpy(), boxes.max().to_numpy())
+
+    queries, radii, measured = points.take(slice(0, 200)), [], []
+    for at in range(200):
+        mates = np.flatnonzero(home == home[at])
+        radii.append(
+            np.sort(all_distances(*points.take(mates))[mates == at][0])[min(4, len(mates) - 1)]
+        )
+    gaps = CellTree.squared_gaps
+    with monkeypatch.context() as patch:
+        patch.setattr(
+            CellTree, "squared_gaps", lambda *args: measured.append(len(args[2])) or gaps(*args)
+        )
+        visited = tree.cells_in_reach(queries, np.array(radii), max_visits).flatten().to_numpy()
+    return np.bincount(home)[np.append(visited, home[:200])].sum() / 200, sum(measured) / 200
+
+
+def test_exact_work_per_point_hardly_grows_with_the_number_of_points(monkeypatch):
+    few_pairs, few_boxes = work_per_point(8_000, 4, None, monkeypatch)
+    many_pairs, many_boxes = work_per_point(64_000, 4, None, monkeypatch)
+    assert many_pairs < min(1.5 * few_pairs, 1_000) and many_boxes < min(2 * few_boxes, 150)
+
+
+def test_approximate_work_per_point_is_bounded_even_where_boxes_prune_little(monkeypatch):
+    pairs, _ = work_per_point(32_000, 16, APPROXIMATE_VISITS, monkeypatch)
+    assert (
+        pairs < 2 * 64 * (APPROXIMATE_VISITS + 1) < work_per_point(32_000, 16, None, monkeypatch)[0]
+    )
+
+
+def test_synthetic_rows_are_made_when_a_third_of_the_positives_are_copies(spark, oversampler):
+    train = spark.range(63_000).selectExpr(
+        "id AS row_id",
+        "tinyint(id < 1500) AS true_label",
+        "IF(id % 3 = 0, 5D, sin(id)) AS x",
+        "string(id % 3) AS kind",
+    )
+    made = oversampler.synthetic_positives(train, ClassBalance(1_500, 61_500)).collect()
+    assert len(made) == 3_075 - 1_500
+    assert {row.neighbour_id for row in made if row.source_id % 3 == 0} <= {0, 3, 6, 9, 12, 15}
+
+
 def test_synthetic_rows_lie_between_true_neighbours(spark, small_data):
     database = duckdb_over(small_data)
     train = database.sql(statement("preprocessed_rows")).filter("split = 'train'")

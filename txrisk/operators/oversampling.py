@@ -15,7 +15,7 @@ from txrisk.frames import derive, small_table
 from txrisk.functions.randomness import DEFAULT_SEED, random_fraction, random_index, random_key
 from txrisk.functions.sql import array_of, named, quoted
 from txrisk.operators.imbalance import OVERSAMPLING_RATIO, ClassBalance
-from txrisk.operators.neighbours import EXACT_REACH, NEIGHBOURS, NeighbourSearch
+from txrisk.operators.neighbours import NEIGHBOURS, NeighbourSearch
 from txrisk.operators.ordering import random_positions
 from txrisk.operators.preprocessing import Preprocessor
 from txrisk.runtime import materialize
@@ -35,7 +35,7 @@ class Oversampler:
     ratio: float = OVERSAMPLING_RATIO
     k: int = NEIGHBOURS
     seed: int = DEFAULT_SEED
-    reach: float = EXACT_REACH
+    max_visits: int | None = None
 
     def minority_neighbours(self, train: DataFrame) -> DataFrame:
         """Give each positive its ``k`` nearest other positives."""
@@ -116,7 +116,7 @@ class Oversampler:
                 for index in range(len(self.preprocessor.numeric))
             )
         ).first()
-        search = NeighbourSearch(statistics.median(deviations), self.k, self.reach, self.seed)
+        search = NeighbourSearch(statistics.median(deviations), self.k, self.max_visits, self.seed)
         return search.run(positives)
 
     def _sources(self, positives: DataFrame) -> DataFrame:
