@@ -13,12 +13,6 @@ def total(terms: Sequence[str]) -> str:
     return f"({total(terms[:middle])} + {total(terms[middle:])})"
 
 
-def weighted_sum(weights: Sequence[float], inputs: Sequence[str]) -> str:
-    """Add each input times its weight."""
-    pairs = zip(weights, inputs, strict=True)
-    return total([f"{literal(weight)} * {value}" for weight, value in pairs])
-
-
 def sigmoid(terms: str, intercept: float) -> str:
     """Return the probability whose log-odds are ``terms`` plus ``intercept``."""
     return f"1D / (1D + exp(-({terms} + {literal(intercept)})))"

@@ -3,24 +3,23 @@
 import threading
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.frames import derive
-from txrisk.functions.sql import literal, literal_array, named
+from txrisk.functions.sql import literal, literal_array, named, quoted
 from txrisk.models.frozen import BOOSTED, FOREST
-from txrisk.runtime import concurrently, materialize, scratch_folder
+from txrisk.operators.encoding import Encoding
+from txrisk.runtime import concurrently
 
-# Each fit caches its own binned copy of the rows, so all folds and candidates share a few slots.
-CONCURRENT_FITS = 8
-_fit_slots = threading.BoundedSemaphore(CONCURRENT_FITS)
+MAX_CONCURRENT_FITS = 32
 
-_VECTOR = "feature_vector"
+_VECTOR = "_feature_vector"
 
 # Adding this share of a double's size, or the smallest double to zero, gives the next one up.
 _JUST_OVER_HALF_A_STEP = 2.0**-53 + 2.0**-105
@@ -29,25 +28,32 @@ _SMALLEST_DOUBLE = 5e-324
 
 @dataclass(frozen=True)
 class EnsembleClassifier:
-    """A fitted forest or boosted model over the array column ``features``."""
+    """A fitted forest or boosted model."""
 
     model: GBTClassificationModel | RandomForestClassificationModel
 
+    @classmethod
+    def load(cls, kind: str, folder: str) -> "EnsembleClassifier":
+        """Read a model of a known kind that :meth:`save` has stored."""
+        reader = GBTClassificationModel if kind == BOOSTED else RandomForestClassificationModel
+        return cls(reader.load(folder))
+
     @property
     def kind(self) -> str:
         """The kind of frozen model that this becomes."""
         return BOOSTED if isinstance(self.model, GBTClassificationModel) else FOREST
 
-    def score(self, encoded: DataFrame, column: str) -> DataFrame:
+    def score(self, rows: DataFrame, encoding: Encoding, column: str) -> DataFrame:
         """Add the probability of label 1 as ``column``."""
         probability = vector_to_array(F.col(self.model.getProbabilityCol()))[1]
-        scored = self.model.transform(_with_vector(encoded))
+        scored = self.model.setFeaturesCol(_VECTOR).transform(encoding.with_vector(rows, _VECTOR))
         # The generator stops a later filter on the score from running the model again.
-        return scored.select(*encoded.columns, F.explode(F.array(probability)).alias(column))
+        return scored.select(
+            *map(quoted, rows.columns), F.explode(F.array(probability)).alias(column)
+        )
 
-    def nodes(self, spark: SparkSession) -> DataFrame:
-        """List all nodes, read from the Parquet table in which MLlib stores an ensemble."""
-        folder = scratch_folder(spark, "ensemble")
+    def save(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Store the model in a new folder, and list its nodes from the table that MLlib writes."""
         self.model.save(folder)
         stored = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*")
 
@@ -79,21 +85,26 @@ class EnsembleClassifier:
 
 
 def fit_ensembles(
-    rows: DataFrame, weight: str, estimators: Iterable[Estimator]
+    rows: DataFrame, weight: str | None, estimators: Iterable[Estimator]
 ) -> list[EnsembleClassifier]:
-    """Fit MLlib estimators to ``true_label``, weighing rows by the expression ``weight``."""
-    # A fit launches thousands of tasks, and without the checkpoint each would carry this plan.
-    examples = materialize(
-        _with_vector(rows).selectExpr(_VECTOR, "true_label", f"{weight} AS weight")
-    )
+    """Fit MLlib estimators to checkpointed ``features`` and ``true_label``, side by side.
+
+    A fit is a chain of jobs with one task per partition. As many run at once as fill the cluster's
+    task slots twice over, since each also spends time between its jobs and caches its own rows.
+    """
+    spark = rows.sparkSession
+    fitting = 2 * spark.sparkContext.defaultParallelism // rows.rdd.getNumPartitions()
+    slots = _shared_slots(min(max(fitting, 2), MAX_CONCURRENT_FITS))
 
     def fit(estimator: Estimator) -> EnsembleClassifier:
-        estimator.setParams(featuresCol=_VECTOR, labelCol="true_label", weightCol="weight")
-        with _fit_slots:
-            return EnsembleClassifier(estimator.fit(examples))
+        estimator.setParams(labelCol="true_label", **({"weightCol": weight} if weight else {}))
+        with slots:
+            return EnsembleClassifier(estimator.fit(rows))
 
-    return concurrently(rows.sparkSession, (partial(fit, estimator) for estimator in estimators))
+    return concurrently(spark, (partial(fit, estimator) for estimator in estimators))
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_VECTOR, array_to_vector(F.col("features")))
+@cache
+def _shared_slots(count: int) -> threading.BoundedSemaphore:
+    """Return the slots that all folds and candidates with matrices of one size compete for."""
+    return threading.BoundedSemaphore(count)

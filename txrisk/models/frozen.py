@@ -2,28 +2,33 @@
 
 ``frozen_models`` has one row per model with its kind, threshold and intercept. ``model_features``
 lists its encoded features and, for a linear model, their coefficients. ``tree_nodes`` holds the
-nodes of boosted and forest models. Nothing here fits anything.
+nodes of boosted and forest models. An ensemble that was trained here also keeps its MLlib form
+beside the tables. Nothing here fits anything.
 """
 
-from dataclasses import dataclass, fields, replace
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.columns import CATEGORICAL_FEATURES
 from txrisk.errors import MissingInputError
-from txrisk.frames import collect_bounded, derive
+from txrisk.frames import collect_bounded, derive, small_table
 from txrisk.functions.sql import literal
 from txrisk.models.trees import TreeEnsemble
 from txrisk.operators.encoding import EncodedFeature, Encoding
+from txrisk.operators.features import NUMERIC_FEATURES
 from txrisk.runtime import concurrently
-from txrisk.sources.tables import read_table, write_table
+from txrisk.sources import storage
+from txrisk.sources.tables import read_optional_table, read_table, write_table
 
 BOOSTED, FOREST, LINEAR = "boosted", "forest", "linear"
 
-# A loaded model is sent to every task; at these sizes it stays near 250 MB.
+# A loaded model is sent to every task; at these sizes it stays near 250 MB. The limit on nodes
+# guards against foreign tables only: training has already held a fitted ensemble in a larger form.
 MAX_MODELS = 1_000
 MAX_FEATURES = 20_000
 MAX_NODES = 5_000_000
@@ -39,6 +44,9 @@ NODE_SCHEMA = """model_name string, tree_no bigint, node_no bigint, feature_no b
     split_value double, left_no bigint, right_no bigint, leaf_value double, cover double,
     gain double"""
 
+_TABLES = ("frozen_models", "model_features", "tree_nodes")
+_FITTED_LIST = "fitted_models.json"
+
 
 @dataclass(frozen=True)
 class FrozenModel:
@@ -57,6 +65,7 @@ class FrozenModel:
     encoding: Encoding
     coefficients: tuple[float, ...]
     trees: TreeEnsemble
+    fitted_folder: str | None = None
 
     def used_groups(self) -> list[str]:
         """Return the source columns that can change a score."""
@@ -69,27 +78,52 @@ class FrozenModel:
 
 @dataclass(frozen=True)
 class ModelTables:
-    """The three tables of one or more frozen models."""
+    """The three tables of one or more frozen models, and the folders of their MLlib forms."""
 
     frozen_models: DataFrame
     model_features: DataFrame
     tree_nodes: DataFrame
+    fitted: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "ModelTables":
-        """Open the tables in a folder, or fail if one is missing."""
-        reads = (partial(read_table, spark, folder, table.name) for table in fields(cls))
-        return cls(*concurrently(spark, reads))
+    def read(cls, spark: SparkSession, folder: str, name: str | None = None) -> "ModelTables":
+        """Open all models of a folder, or one. Only tree models need the table of nodes."""
+        readers = zip((read_table, read_table, read_optional_table), _TABLES, strict=True)
+        models, features, nodes = concurrently(
+            spark, (partial(read, spark, folder, table) for read, table in readers)
+        )
+        listing = f"{folder}/{_FITTED_LIST}"
+        listed = storage.read_json(spark, listing) if storage.exists(spark, listing) else {}
+        fitted = {model: f"{folder}/{place}" for model, place in listed.items()}
+        tables = cls(
+            models,
+            features,
+            small_table(spark, [], NODE_SCHEMA) if nodes is None else nodes,
+            fitted,
+        )
+        tables = tables if name is None else tables.only(name)
+        if nodes is None and not tables.frozen_models.where(f"model_kind <> '{LINEAR}'").isEmpty():
+            raise MissingInputError(f"Cannot find the table 'tree_nodes' in {folder}.")
+        return tables
 
     def write(self, folder: str) -> None:
-        """Replace the tables in a folder."""
-        writes = (partial(write_table, frame, folder, name) for name, frame in vars(self).items())
-        concurrently(self.frozen_models.sparkSession, writes)
+        """Replace the tables in a folder, and copy the MLlib forms into new folders there."""
+        spark = self.frozen_models.sparkSession
+        places = {name: f"fitted-{uuid.uuid4().hex}" for name in self.fitted}
+        # Until the new list is there, no earlier ensemble may be taken for that of the new tables.
+        storage.write_json(spark, f"{folder}/{_FITTED_LIST}", {})
+        writes = [partial(write_table, getattr(self, table), folder, table) for table in _TABLES]
+        copies = [
+            partial(storage.copy, spark, self.fitted[name], f"{folder}/{place}")
+            for name, place in places.items()
+        ]
+        concurrently(spark, writes + copies)
+        storage.write_json(spark, f"{folder}/{_FITTED_LIST}", places)
 
     def only(self, name: str) -> "ModelTables":
-        """Keep the rows of one model."""
-        condition = f"model_name = {literal(name)}"
-        return ModelTables(*(frame.where(condition) for frame in vars(self).values()))
+        """Keep one model."""
+        own = (getattr(self, table).where(f"model_name = {literal(name)}") for table in _TABLES)
+        return ModelTables(*own, {name: self.fitted[name]} if name in self.fitted else {})
 
     def with_threshold(self, threshold: float) -> "ModelTables":
         """Give the models another alert threshold."""
@@ -104,18 +138,19 @@ class ModelTables:
         return self._load("frozen model")
 
     def _load(self, wanted: str) -> list[FrozenModel]:
+        foreign_nodes = partial(collect_bounded, self.tree_nodes, MAX_NODES, "tree nodes")
         records, features, nodes = concurrently(
             self.frozen_models.sparkSession,
             [
                 partial(collect_bounded, self.frozen_models, MAX_MODELS, "frozen models"),
                 partial(collect_bounded, self.model_features, MAX_FEATURES, "encoded features"),
-                partial(collect_bounded, self.tree_nodes, MAX_NODES, "tree nodes"),
+                self.tree_nodes.toArrow if self.fitted else foreign_nodes,
             ],
         )
         if not records.num_rows:
             raise MissingInputError(f"There is no {wanted}.")
         return [
-            _assemble(record, features, nodes)
+            _assemble(record, features, nodes, self.fitted)
             for record in records.sort_by("model_name").to_pylist()
         ]
 
@@ -137,7 +172,9 @@ def frozen_encoding(model_features: DataFrame, name: str) -> Encoding:
     return Encoding(tuple(map(_encoded_feature, features.to_pylist())))
 
 
-def _assemble(record: dict, all_features: pa.Table, all_nodes: pa.Table) -> FrozenModel:
+def _assemble(
+    record: dict, all_features: pa.Table, all_nodes: pa.Table, fitted: Mapping[str, str]
+) -> FrozenModel:
     name, kind = record["model_name"], record["model_kind"]
     is_own = pc.field("model_name") == name
     features = all_features.filter(is_own).sort_by("feature_no").to_pylist()
@@ -158,11 +195,12 @@ def _assemble(record: dict, all_features: pa.Table, all_nodes: pa.Table) -> Froz
         ),
         coefficients=tuple(row["coefficient"] for row in features),
         trees=TreeEnsemble.from_nodes(nodes, [row["feature_no"] for row in features]),
+        fitted_folder=fitted.get(name),
     )
 
 
 def _encoded_feature(row: dict) -> EncodedFeature:
     name, group = row["encoded_feature"], row["feature_group"]
-    if group in CATEGORICAL_FEATURES:
+    if group not in NUMERIC_FEATURES:
         return EncodedFeature(name, group, row["level_text"])
     return EncodedFeature(name, group, None, row["fill_value"], row["center"], row["spread"])

@@ -2,18 +2,16 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from txrisk.arrays import to_matrix
 from txrisk.frames import derive
-from txrisk.functions.links import sigmoid, total, weighted_sum
+from txrisk.functions.links import sigmoid, total
 from txrisk.functions.sql import array_of, literal, quoted, struct_of
+from txrisk.models.ensembles import EnsembleClassifier
 from txrisk.models.frozen import FOREST, LINEAR, FrozenModel
 
-# Up to this size trees run as generated JVM code. Beyond it, planning and compiling them takes
-# longer than it saves, and they are walked in Arrow batches.
+# Trees run as generated JVM code. Beyond this size, planning and compiling them takes longer than
+# it saves, so a model that has an MLlib form is scored by that, in the JVM as well.
 MAX_COMPILED_NODES = 6_000
 
 # Worth zero. A higher-order function keeps its projection out of whole-stage code generation, so
@@ -33,42 +31,37 @@ def score_all(
     rows: DataFrame, models: Sequence[FrozenModel], max_compiled_nodes: int = MAX_COMPILED_NODES
 ) -> DataFrame:
     """Repeat each row per model with ``model_name``, ``threshold`` and ``risk_score``; one scan."""
-    elements = [model.encoding.elements() for model in models]
-    distinct = dict.fromkeys(element for encoded in elements for element in encoded)
-    names = {element: f"_input_{number}" for number, element in enumerate(distinct)}
-    encoded = derive(rows, **{name: element for element, name in names.items()})
-
-    sums, results = [], []
+    kept, inputs, sums, results = [quoted(name) for name in rows.columns], {}, {}, []
     for number, model in enumerate(models):
-        inputs = [names[element] for element in elements[number]]
-        sums.append(_summed_terms(model, inputs, max_compiled_nodes).alias(f"_sum_{number}"))
+        column = f"_model_{number}"
+        if model.fitted_folder and len(model.trees.feature) > max_compiled_nodes:
+            classifier = EnsembleClassifier.load(model.kind, model.fitted_folder)
+            rows, risk_score = classifier.score(rows, model.encoding, column), column
+        else:
+            sums[column], risk_score = _summed_terms(model, inputs), _probability(model, column)
         results.append(
             struct_of(
                 model_name=literal(model.name),
                 threshold=literal(model.threshold),
-                risk_score=_probability(model, f"_sum_{number}"),
+                risk_score=risk_score,
             )
         )
+    encoded = derive(rows, **{name: element for element, name in inputs.items()})
     # The generator also stops a later filter on the score from being pushed down as a second
     # copy of the whole model.
-    kept = [quoted(name) for name in rows.columns]
-    return encoded.select(*kept, *sums).selectExpr(*kept, f"inline({array_of(results)})")
-
+    return derive(encoded, **sums).selectExpr(*kept, f"inline({array_of(results)})")
 
-def _summed_terms(model: FrozenModel, inputs: list[str], max_compiled_nodes: int) -> Column:
-    """Return the sum of the weighted inputs, or of the reached leaves."""
-    trees = model.trees
-    if model.kind == LINEAR:
-        return F.expr(weighted_sum(model.coefficients, inputs))
-    if len(trees.feature) <= max_compiled_nodes:
-        leaves = [trees.leaf_expression(root, inputs) for root in trees.roots]
-        return F.expr(f"{total(leaves)} + {_COMPILE_IN_PIECES}")
 
-    @F.arrow_udf("double")
-    def leaf_sums(encoded: pa.Array) -> pa.Array:
-        return pa.array(trees.leaf_sums(to_matrix(encoded)))
+def _summed_terms(model: FrozenModel, inputs: dict[str, str]) -> str:
+    """Return the sum of the weighted inputs, or of the reached leaves.
 
-    return leaf_sums(F.expr(array_of(inputs)))
+    Trees read columns that all models share; ``inputs`` gathers their names by their expression.
+    """
+    if model.kind == LINEAR:
+        return model.encoding.weighted_sum(model.coefficients)
+    names = [inputs.setdefault(item, f"_input_{len(inputs)}") for item in model.encoding.elements()]
+    leaves = [model.trees.leaf_expression(root, names) for root in model.trees.roots]
+    return f"{total(leaves)} + {_COMPILE_IN_PIECES}"
 
 
 def _probability(model: FrozenModel, terms: str) -> str:

@@ -1,19 +1,25 @@
-"""The preprocessing and the ranking measure as ``pyspark.ml`` parts.
+"""The preprocessing, the oversampling and the ranking measure as ``pyspark.ml`` parts.
 
 With them any MLlib classifier can be tried in a ``Pipeline`` or a ``CrossValidator`` on the same
 encoding, and be compared by the same measure, as the built-in candidates.
 """
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import ProbabilisticClassifier
 from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasLabelCol, HasProbabilityCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.randomness import DEFAULT_SEED
+from txrisk.models.matrices import TrainingMatrix, oversampled_matrix
 from txrisk.operators.encoding import Encoding
+from txrisk.operators.imbalance import OVERSAMPLING_RATIO, ClassBalance
+from txrisk.operators.neighbours import NEIGHBOURS
+from txrisk.operators.oversampling import Oversampler
 from txrisk.operators.preprocessing import Preprocessor
 from txrisk.operators.ranking import rank_costly_scores
 
@@ -43,8 +49,48 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             self.set(self.state, encoding.to_json())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoding = Encoding.from_json(self.getOrDefault(self.state))
-        return dataset.withColumn("features", array_to_vector(F.expr(encoding.array())))
+        return Encoding.from_json(self.getOrDefault(self.state)).with_vector(dataset, "features")
+
+
+class OversampledClassifier(Estimator):
+    """Fits the preprocessing, adds synthetic positives and fits any probabilistic classifier.
+
+    It takes rows with the model features, ``row_id`` and ``true_label``. The result is a plain
+    ``PipelineModel`` of the encoder and the classifier, so scoring never resamples.
+    """
+
+    classifier = Param(Params._dummy(), "classifier", "The MLlib classifier to fit.")
+    ratio = Param(Params._dummy(), "ratio", "Positives per negative after oversampling.")
+    k = Param(Params._dummy(), "k", "The number of neighbours to draw a partner from.")
+    seed = Param(Params._dummy(), "seed", "The seed of the synthetic rows.")
+
+    def __init__(
+        self,
+        classifier: ProbabilisticClassifier,
+        ratio: float = OVERSAMPLING_RATIO,
+        k: int = NEIGHBOURS,
+        seed: int = DEFAULT_SEED,
+    ) -> None:
+        super().__init__()
+        self._set(classifier=classifier, ratio=ratio, k=k, seed=seed)
+
+    def resample(self, train: DataFrame) -> TrainingMatrix:
+        """Return the rows that the classifier receives."""
+        balance = ClassBalance.of(train)
+        balance.require_both_classes()
+        options = {name: self.getOrDefault(name) for name in ("ratio", "k", "seed")}
+        return oversampled_matrix(train, balance, Oversampler(Preprocessor.fit(train), **options))
+
+    def fit_resampled(self, matrix: TrainingMatrix) -> PipelineModel:
+        """Fit the classifier to what :meth:`resample` returned."""
+        classifier = self.getOrDefault(self.classifier).copy()
+        classifier.setFeaturesCol("features").setLabelCol("true_label").setProbabilityCol(
+            "probability"
+        )
+        return PipelineModel([FeatureEncoderModel(matrix.encoding), classifier.fit(matrix.rows)])
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        return self.fit_resampled(self.resample(dataset))
 
 
 class AveragePrecisionEvaluator(Evaluator, HasLabelCol, HasProbabilityCol):

@@ -57,19 +57,6 @@ class TreeEnsemble:
         left, right = (self.leaf_expression(side[node], inputs) for side in (self.left, self.right))
         return f"IF({inputs[self.feature[node]]} < {literal(self.split[node])}, {left}, {right})"
 
-    def leaf_sums(self, matrix: np.ndarray) -> np.ndarray:
-        """Return, for each row of a batch, the sum of the leaves that it reaches."""
-        sums = np.zeros(len(matrix))
-        for root in self.roots:
-            rows, nodes = np.arange(len(matrix)), np.full(len(matrix), root)
-            while len(rows):
-                arrived = self.feature[nodes] == LEAF
-                sums[rows[arrived]] += self.value[nodes[arrived]]
-                rows, nodes = rows[~arrived], nodes[~arrived]
-                goes_left = matrix[rows, self.feature[nodes]] < self.split[nodes]
-                nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
-        return sums
-
     def expected_sum(self) -> float:
         """Return the sum over trees of the mean leaf, weighted by training cover."""
         root_cover = np.repeat(self.cover[self.roots], np.diff([*self.roots, len(self.cover)]))

@@ -59,6 +59,10 @@ class ClassBalance:
         """Return the row weight that leaves negatives at 1 and lifts positives to their total."""
         return _by_class(self.negatives / max(self.positives, 1), 1.0)
 
+    def weights(self) -> dict[str, str]:
+        """Return both kinds of row weight under the names of their columns."""
+        return {"balanced_weight": self.balanced_weight(), "boost_weight": self.boost_weight()}
+
     def positives_lacking(self, ratio: float = OVERSAMPLING_RATIO) -> int:
         """Return how many more positives it takes to reach ``ratio`` of the negatives."""
         wanted = int(self.negatives * Fraction(str(ratio)))

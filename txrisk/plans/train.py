@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.columns import ROW_ID
@@ -16,6 +17,7 @@ from txrisk.functions.randomness import DEFAULT_SEED
 from txrisk.functions.sql import literal, named
 from txrisk.models.candidates import CANDIDATES, Candidate, Settings
 from txrisk.models.matrices import prepare_matrices
+from txrisk.models.stages import OversampledClassifier
 from txrisk.models.training import TrainedModel, fit_candidate
 from txrisk.models.tuning import (
     FULL_BUDGET,
@@ -26,6 +28,7 @@ from txrisk.models.tuning import (
 )
 from txrisk.operators.imbalance import ClassBalance
 from txrisk.operators.ranking import rank_scores
+from txrisk.operators.sampling import stratified_folds
 from txrisk.operators.selection import BENCHMARK, model_leaderboard
 from txrisk.runtime import concurrently
 from txrisk.sources.workspace import Workspace
@@ -74,6 +77,28 @@ def score_with_each(models: Sequence[TrainedModel], rows: DataFrame) -> DataFram
     return union_all(_named_scores(model.name, model.score(rows)) for model in models)
 
 
+def out_of_fold_scores(
+    train: DataFrame, estimator: OversampledClassifier, folds: int = FULL_BUDGET.folds
+) -> DataFrame:
+    """Score each fold by a model of the other folds, beside the class counts of its fit."""
+    folded = stratified_folds(train, folds, estimator.getOrDefault("seed"))
+
+    def score_fold(fold: int) -> DataFrame:
+        matrix = estimator.resample(folded.where(f"fold <> {fold}"))
+        received = ClassBalance.of(matrix.rows)
+        scored = estimator.fit_resampled(matrix).transform(folded.where(f"fold = {fold}"))
+        counts = named(
+            fitted_negatives=literal(received.negatives),
+            fitted_positives=literal(received.positives),
+        )
+        risk_score = vector_to_array(scored.probability)[1].alias("risk_score")
+        return scored.select(ROW_ID, "true_label", "fold", *counts, risk_score)
+
+    return union_all(
+        concurrently(train.sparkSession, (partial(score_fold, fold) for fold in range(folds)))
+    )
+
+
 def tune_candidate(
     train: DataFrame,
     candidate: Candidate,

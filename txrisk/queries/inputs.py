@@ -51,4 +51,4 @@ def in_split(rows: DataFrame, split: str) -> DataFrame:
 
 def frozen_model(spark: SparkSession, data_dir: str, name: str = DEPLOYED_MODEL) -> FrozenModel:
     """Load one frozen model."""
-    return ModelTables.read(spark, data_dir).load(name)
+    return ModelTables.read(spark, data_dir, name).load(name)

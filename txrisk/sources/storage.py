@@ -30,6 +30,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a path that does not exist yet."""
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration()
+    )
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """Return the first line of a UTF-8 file, compressed or not, without reading the rest."""
+    file_system, location = _locate(spark, path)
+    io, codecs = spark._jvm.java.io, spark._jvm.org.apache.hadoop.io.compress
+    codec = codecs.CompressionCodecFactory(spark._jsc.hadoopConfiguration()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        decoded = stream if codec is None else codec.createInputStream(stream)
+        line = io.BufferedReader(io.InputStreamReader(decoded, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return (line or "").removeprefix("\ufeff")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
     file_system, location = _locate(spark, path)
