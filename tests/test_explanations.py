@@ -1,26 +1,31 @@
 import itertools
 import math
+import shutil
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.builders import by_key, column
+from tests.builders import by_key, column, transactions
 from tests.comparison import average_precision
+from tests.odd_tables import FIRST_ID
+from txrisk.errors import MissingInputError
+from txrisk.explain import permutation
 from txrisk.explain.importance import method_agreement, top_features
 from txrisk.explain.permutation import permutation_importance, shuffled_variants
-from txrisk.explain.reasons import case_explanation
 from txrisk.explain.tree_shapley import shapley_sums
 from txrisk.frames import small_table
 from txrisk.models.frozen import ModelTables
 from txrisk.models.trees import LEAF, TreeEnsemble
+from txrisk.operators.features import engineer_features
 from txrisk.plans.explain import explain_model
+from txrisk.queries import explanation
 from txrisk.queries.inputs import frozen_model, split_features
 
 FEATURE_COUNT = 5
 
 
-def random_trees(generator, trees, depth):
+def random_trees(generator, trees, depth, empty_leaves=False):
     """Grow trees whose paths test a feature repeatedly; the last feature is never tested."""
     nodes = []
 
@@ -40,7 +45,7 @@ def random_trees(generator, trees, depth):
             }
         )
         if not is_leaf:
-            share = generator.uniform(0.01, 0.99)
+            share = 0.0 if empty_leaves and levels == 1 else generator.uniform(0.01, 0.99)
             grow(tree, left, cover * share, levels - 1)
             grow(tree, right, cover * (1 - share), levels - 1)
 
@@ -61,6 +66,16 @@ def worth(trees, row, known):
     return sum(map(below, trees.roots))
 
 
+def leaf_sums(trees, matrix):
+    def below(node):
+        if trees.feature[node] == LEAF:
+            return np.full(len(matrix), trees.value[node])
+        goes_left = matrix[:, trees.feature[node]] < trees.split[node]
+        return np.where(goes_left, below(trees.left[node]), below(trees.right[node]))
+
+    return sum(map(below, trees.roots))
+
+
 def shapley_by_definition(trees, row, feature):
     others = set(range(FEATURE_COUNT)) - {feature}
     return sum(
@@ -73,16 +88,17 @@ def shapley_by_definition(trees, row, feature):
 
 @pytest.mark.parametrize("depth", [0, 1, 3, 8])
 @pytest.mark.parametrize("batch_rows", [1, 400])
-def test_tree_attributions_equal_the_definition(depth, batch_rows):
+@pytest.mark.parametrize("empty_leaves", [False, True])
+def test_tree_attributions_equal_the_definition(depth, batch_rows, empty_leaves):
     generator = np.random.default_rng(depth)
-    trees = random_trees(generator, 3, depth)
+    trees = random_trees(generator, 3, depth, empty_leaves)
     matrix = generator.integers(-2, 3, (batch_rows, FEATURE_COUNT)).astype(float)
     values = shapley_sums(trees, matrix)
     for row, found in zip(matrix[:4], values, strict=False):
         expected = [shapley_by_definition(trees, row, feature) for feature in range(FEATURE_COUNT)]
         assert found == pytest.approx(expected, abs=1e-12)
     assert trees.expected_sum() == pytest.approx(worth(trees, None, ()))
-    assert trees.expected_sum() + values.sum(axis=1) == pytest.approx(trees.leaf_sums(matrix))
+    assert trees.expected_sum() + values.sum(axis=1) == pytest.approx(leaf_sums(trees, matrix))
     assert not values[:, -1].any()
 
 
@@ -107,7 +123,7 @@ def test_permutation_importance_equals_a_recomputation_of_its_shuffles(spark, sm
     )
     precisions = {
         key: average_precision(
-            group.true_label.to_numpy(), model.trees.leaf_sums(np.stack(group.features))
+            group.true_label.to_numpy(), leaf_sums(model.trees, np.stack(group.features))
         )
         for key, group in variants.toArrow().to_pandas().groupby(["shuffled", "repeat"])
     }
@@ -139,15 +155,42 @@ def test_tied_methods_share_their_mean_rank_and_gaps_have_none(spark):
     assert column(leading, "feature_group", "feature_rank") == ["a", "b"]
 
 
-def test_an_unexplained_row_gets_marked_examples(spark):
-    rows = [(at // 5, f"group {at}", float(-at)) for at in range(30)]
-    schema = "row_id bigint, feature_group string, shap_contribution double"
-    stored = small_table(spark, rows, schema)
-    own, examples = case_explanation(stored, 1).collect(), case_explanation(stored, 99).collect()
-    assert [row[2:] for row in own] == [(value, False) for value in range(-9, -4)]
+def test_only_the_scores_of_positives_reach_the_ranking(spark, small_data, monkeypatch):
+    model, rows = frozen_model(spark, small_data), split_features(spark, small_data, "test")
+    distinct_scores, rank = [], permutation.rank_costly_scores
+
+    def counting(scored, by):
+        ranking = rank(scored, by)
+        distinct_scores.append(ranking.steps.count())
+        return ranking
+
+    monkeypatch.setattr(permutation, "rank_costly_scores", counting)
+    rounded = permutation_importance(rows, model, repeats=1).collect()
+    monkeypatch.setattr(permutation, "MAX_EDGES", 0)
+    assert permutation_importance(rows, model, repeats=1).collect() == rounded
+    assert distinct_scores[0] <= 21 * (rows.where("true_label = 1").count() + 1)
+    assert distinct_scores[1] > 20 * distinct_scores[0]
+
+
+def test_any_row_is_explained_beside_its_values_and_an_unknown_one_gets_examples(spark, odd_data):
+    own = explanation.case_explanation(spark, odd_data, FIRST_ID + 100).collect()
+    assert [(row.row_id, row.is_example) for row in own] == [(FIRST_ID + 100, False)] * 5
+    assert own[0].risk_score < frozen_model(spark, odd_data).threshold
+    assert [row.shap_contribution for row in own] == sorted(row.shap_contribution for row in own)
+    values = engineer_features(transactions(spark, {})).first()
+    assert all(values[row.feature_group] in (row.observed_number, row.observed_text) for row in own)
+    examples = explanation.case_explanation(spark, odd_data, -99).collect()
     assert [row.is_example for row in examples] == [True] * 15
 
 
+def test_only_tree_models_need_the_table_of_nodes(spark, tiny_data, tmp_path):
+    for table in ("raw_transactions", "split_members", "frozen_models", "model_features"):
+        shutil.copy(f"{tiny_data}/{table}.parquet", tmp_path)
+    assert not explanation.linear_shapley_values(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(MissingInputError, match="tree_nodes"):
+        explanation.builtin_importance(spark, str(tmp_path))
+
+
 def test_a_linear_model_is_explained_by_the_same_job(spark, tiny_data, workspace):
     rows = split_features(spark, tiny_data, "test")
     agreement = explain_model(ModelTables.read(spark, tiny_data), "linear_v1", rows, workspace)

@@ -3,7 +3,10 @@
 from collections.abc import Sequence
 from statistics import fmean, pstdev
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txrisk.columns import ROW_ID
 from txrisk.frames import derive, small_table
@@ -13,9 +16,11 @@ from txrisk.models.frozen import FrozenModel
 from txrisk.models.scoring import score
 from txrisk.operators.ordering import random_positions
 from txrisk.operators.ranking import rank_costly_scores
-from txrisk.runtime import spread
+from txrisk.runtime import materialize, spread
 
 REPEATS = 5
+# The scores of the positives under all shuffles are sent to every task, at 16 bytes each.
+MAX_EDGES = 8_000_000
 
 _UNSHUFFLED = -1
 _IMPORTANCE_SCHEMA = """feature string, baseline_average_precision double,
@@ -32,8 +37,11 @@ def permutation_importance(
     not scored and gets exactly 0. ``rows`` is read several times.
     """
     used = model.used_groups()
-    variants = shuffled_variants(rows, used, repeats, seed)
-    areas = rank_costly_scores(score(variants, model), ["shuffled", "repeat"]).areas()
+    inputs = rows.select(ROW_ID, "true_label", *model.encoding.groups)
+    scored = _rounded_to_positives(
+        score(shuffled_variants(inputs, used, repeats, seed), model), repeats
+    )
+    areas = rank_costly_scores(scored, ["shuffled", "repeat"]).areas()
     # There is one result per column and repeat, or none without rows.
     precisions = {
         (row.shuffled, row.repeat): row.pr_auc_average_precision for row in areas.collect()
@@ -72,9 +80,37 @@ def shuffled_variants(
 
     every = ", ".join(map(str, range(len(columns))))
     choices = f"concat(IF(repeat = 1, array({_UNSHUFFLED}), array()), array({every}))"
-    variants = derive(spread(pairs, "position", "repeat"), shuffled=f"explode({choices})")
+    pairs = materialize(spread(pairs, "position", "repeat"))
+    variants = derive(pairs, shuffled=f"explode({choices})")
     swaps = {
         name: f"IF(shuffled = {number}, _donated_{number}, {quoted(name)})"
         for number, name in enumerate(columns)
     }
     return derive(variants, **swaps).select(*rows.columns, "repeat", "shuffled")
+
+
+def _rounded_to_positives(scored: DataFrame, repeats: int) -> DataFrame:
+    """Lower each score to the nearest one that a positive has under the same shuffle, or to 0.
+
+    Average precision only counts the rows at or above each positive's score, so it stays exact,
+    while the negatives between two such scores merge before the shuffle. With too many positives
+    to send to the tasks, the scores are left as they are.
+    """
+    scored = derive(scored, variant=f"shuffled * {repeats} + repeat")
+    positives = scored.where("true_label = 1").select("variant", "risk_score").distinct()
+    positives = positives.limit(MAX_EDGES + 1).toArrow()
+    if positives.num_rows > MAX_EDGES:
+        return scored
+
+    def keys(variants: pa.Array, scores: pa.Array) -> np.ndarray:
+        """Pair the two as complex numbers, which sort by variant and then by score."""
+        return variants.to_numpy() + 1j * scores.to_numpy()
+
+    edges = np.sort(np.append(keys(*positives.columns), -np.inf))
+
+    @F.arrow_udf("double")
+    def lowered(variants: pa.Array, scores: pa.Array) -> pa.Array:
+        below = edges[np.searchsorted(edges, keys(variants, scores), "right") - 1]
+        return pa.array(np.where(below.real == variants.to_numpy(), below.imag, 0.0))
+
+    return scored.withColumn("risk_score", F.explode(F.array(lowered("variant", "risk_score"))))

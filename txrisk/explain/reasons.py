@@ -11,26 +11,36 @@ from txrisk.explain.attributions import Explainer
 from txrisk.frames import derive
 from txrisk.functions.decisions import OUTCOMES, is_alert, outcome
 from txrisk.functions.sql import array_of, literal, named, over, struct_of
+from txrisk.models.scoring import score
 from txrisk.operators.features import observed_value
+from txrisk.operators.review import highest_scores
+from txrisk.runtime import materialize
 
 REASONS = 5
 CASES_PER_OUTCOME = 5
-EXAMPLE_ROWS = 15
+EXAMPLE_CASES = 3
 
 _DIRECTION = "IF(reason.contribution > 0, 'Increases risk', 'Decreases risk')"
 
 
 def explain_alerts(scored: DataFrame, explainer: Explainer, reasons: int = REASONS) -> DataFrame:
-    """Give every alert its strongest reasons, from the most negative to the most positive.
+    """Give every alert its strongest reasons; see :func:`explain_rows`."""
+    alerts = scored.where(is_alert(explainer.model.threshold))
+    return explain_rows(alerts, explainer, reasons).drop("observed_number", "observed_text")
 
-    With ``base_value`` and ``other_contribution`` they add up to the model's output.
+
+def explain_rows(scored: DataFrame, explainer: Explainer, reasons: int = REASONS) -> DataFrame:
+    """Give every row its strongest reasons, from the most negative to the most positive.
+
+    With ``base_value`` and ``other_contribution`` they add up to the model's output. Each stands
+    beside the value that the row has in its column.
     """
-    alerts = _with_reasons(scored.where(is_alert(explainer.model.threshold)), explainer)
     signed = "named_struct('contribution', item.contribution, 'feature_group', item.feature_group)"
     others = f"slice(reasons, {reasons + 1}, size(reasons))"
-    summarised = alerts.select(
+    summarised = _with_reasons(scored, explainer).select(
         ROW_ID,
         "risk_score",
+        *explainer.model.encoding.groups,
         *named(
             shown=f"sort_array(transform(slice(reasons, 1, {reasons}), item -> {signed}))",
             other=f"aggregate({others}, 0D, (total, item) -> total + item.contribution)",
@@ -46,6 +56,7 @@ def explain_alerts(scored: DataFrame, explainer: Explainer, reasons: int = REASO
             display_order="place + 1",
             base_value=literal(explainer.base_value),
             other_contribution="other",
+            **_observed(explainer),
         ),
     )
 
@@ -65,14 +76,6 @@ def local_explanations(
     # Spark applies this limit in every input task, so no outcome is ever gathered whole.
     chosen = _with_reasons(ranked.where(f"case_rank <= {cases}"), explainer)
     strongest = f"posexplode(slice(reasons, 1, {reasons})) AS (place, reason)"
-
-    def observed(form: int) -> str:
-        values = " ".join(
-            f"WHEN {literal(group)} THEN {observed_value(group)[form]}"
-            for group in explainer.model.encoding.groups
-        )
-        return f"CASE reason.feature_group {values} END"
-
     return chosen.selectExpr("*", strongest).select(
         "case_type",
         "case_rank",
@@ -84,21 +87,40 @@ def local_explanations(
             feature_group="reason.feature_group",
             shap_contribution="round(reason.contribution, 6)",
             direction=_DIRECTION,
-            observed_number=observed(0),
-            observed_text=observed(1),
+            **_observed(explainer),
         ),
     )
 
 
-def case_explanation(
-    explanations: DataFrame, row_id: int, example_rows: int = EXAMPLE_ROWS
-) -> DataFrame:
-    """Look up a row's stored reasons; without any, show a few others with ``is_example`` set."""
-    order = [ROW_ID, "shap_contribution", "feature_group"]
-    own = explanations.where(f"{ROW_ID} = {literal(row_id)}")
-    if own.isEmpty():
-        return derive(explanations, is_example="TRUE").orderBy(*order).limit(example_rows)
-    return derive(own, is_example="FALSE").orderBy(*order)
+def case_explanation(rows: DataFrame, explainer: Explainer, row_id: int | None = None) -> DataFrame:
+    """Explain one row, alert or not, and no other; by default the one with the highest score.
+
+    An id that ``rows`` lacks gets a few of the highest-scored rows, with ``is_example`` set.
+    """
+    model, is_example = explainer.model, False
+    if row_id is None:
+        chosen = highest_scores(score(rows, model), 1, "case_rank")
+    else:
+        own = materialize(rows.where(f"{ROW_ID} = {literal(row_id)}"))
+        is_example = own.isEmpty()
+        chosen = highest_scores(
+            score(rows if is_example else own, model), EXAMPLE_CASES, "case_rank"
+        )
+    explained = derive(explain_rows(materialize(chosen), explainer), is_example=literal(is_example))
+    return explained.sortWithinPartitions(ROW_ID, "display_order")
+
+
+def _observed(explainer: Explainer) -> dict[str, str]:
+    """Return the row's own value in the column of ``reason``, as a number and as text."""
+
+    def value(form: int) -> str:
+        values = " ".join(
+            f"WHEN {literal(group)} THEN {observed_value(group)[form]}"
+            for group in explainer.model.encoding.groups
+        )
+        return f"CASE reason.feature_group {values} END"
+
+    return {"observed_number": value(0), "observed_text": value(1)}
 
 
 def _with_reasons(rows: DataFrame, explainer: Explainer) -> DataFrame:

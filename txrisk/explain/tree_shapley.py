@@ -32,7 +32,9 @@ def shapley_sums(trees: TreeEnsemble, matrix: np.ndarray) -> np.ndarray:
             bit = 1 << (list(path).index(feature) if feature in path else len(path))
             goes_left = columns[feature] < trees.split[node]
             for child, fails in ((trees.left[node], ~goes_left), (trees.right[node], goes_left)):
-                share = path.get(feature, 1.0) * trees.cover[child] / trees.cover[node]
+                # Below a node that no training row reached, both children count alike.
+                passing = trees.cover[child] / trees.cover[node] if trees.cover[node] else 0.5
+                share = path.get(feature, 1.0) * passing
                 pending.append((child, {**path, feature: share}, patterns | (fails * bit)))
         elif path and trees.value[node]:
             depth = len(path)
@@ -56,5 +58,8 @@ def _path_weights(
     passes = 1 - ((patterns >> np.arange(len(shares))[:, None]) & 1)
     gains = passes - shares[:, None]
     factors = shares[:, None] + gains * ((nodes + 1) / 2)[:, None, None]
-    of_the_others = factors.prod(axis=1, keepdims=True) / factors
+    # Products before and after each feature; dividing the whole product would fail on a zero.
+    of_the_others = np.ones_like(factors)
+    of_the_others[:, 1:] = factors[:, :-1].cumprod(axis=1)
+    of_the_others[:, :-1] *= factors[:, :0:-1].cumprod(axis=1)[:, ::-1]
     return gains * np.tensordot(weights / 2, of_the_others, axes=1)

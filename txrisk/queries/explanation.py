@@ -10,7 +10,6 @@ from txrisk.functions.sql import literal
 from txrisk.models.frozen import LINEAR, ModelTables
 from txrisk.models.scoring import score
 from txrisk.operators.features import engineer_features
-from txrisk.operators.review import highest_scores
 from txrisk.plans.explain import explain_model, publish_alert_explanations
 from txrisk.plans.score import scoring_rows
 from txrisk.queries.inputs import (
@@ -100,12 +99,9 @@ def explained_alerts(
 
 
 def case_explanation(spark: SparkSession, data_dir: str, row_id: int | None = None) -> DataFrame:
-    """Explain all alerts, then look one row up: by default the highest-scored alert."""
-    explanations = explained_alerts(spark, data_dir)
-    if row_id is None:
-        top = highest_scores(explanations, 1, "place").first()
-        row_id = top.row_id if top else 0
-    return reasons.case_explanation(explanations, row_id)
+    """Give one transaction's reasons beside its values; by default the highest-scored one."""
+    rows = scoring_rows(raw_transactions(spark, data_dir))
+    return reasons.case_explanation(rows, Explainer.of(frozen_model(spark, data_dir), rows), row_id)
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
