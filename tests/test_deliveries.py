@@ -1,15 +1,13 @@
 """Reading CSV. All lines here, the deliberately broken ones too, are made up for the tests."""
 
 import pytest
-from pyspark.errors import PySparkException
 
 from tests.builders import HEADER, INF, by_key, column, csv_line
 from txrisk.columns import AUDITED_COLUMNS, DELIVERY_SCHEMA, SOURCE_COLUMNS
-from txrisk.errors import MissingInputError, SchemaError
+from txrisk.errors import MissingInputError
 from txrisk.frames import small_table
-from txrisk.plans.ingest import DELIVERED, QUARANTINE, ingest_deliveries
+from txrisk.plans.ingest import delivered_transactions, ingest_deliveries, quarantined_lines
 from txrisk.queries.loading import ingest_csv_deliveries
-from txrisk.sources.csv_files import CsvFiles
 from txrisk.sources.deliveries import Layouts, check_headers, parse_deliveries, parse_lines
 
 BAD = object()
@@ -102,10 +100,10 @@ def test_ingest_replaces_its_tables_and_quarantines_original_text(spark, workspa
     lines = delivery(spark, [HEADER, csv_line(), "cut,off"], ["step", "1"])
     for _ in range(2):
         ingest_deliveries(lines.union(lines), workspace, AUDITED_COLUMNS)
-    loaded = workspace.read_table(DELIVERED)
+    loaded = delivered_transactions(workspace)
     assert loaded.columns == ["file_id", "line_no", *AUDITED_COLUMNS]
     assert [row[:2] for row in loaded.collect()] == [(0, 1)]
-    assert sorted(workspace.read_table(QUARANTINE).collect()) == [
+    assert sorted(quarantined_lines(workspace).collect()) == [
         (0, 2, "bad_line", "cut,off"),
         (1, 1, "bad_file", "1"),
     ]
@@ -116,31 +114,3 @@ def test_ingest_replaces_its_tables_and_quarantines_original_text(spark, workspa
 def test_missing_input_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingInputError, match="delivery_lines"):
         ingest_csv_deliveries(spark, str(tmp_path))
-    with pytest.raises(MissingInputError, match="absent.csv"):
-        CsvFiles(spark, str(tmp_path / "absent.csv"))
-
-
-@pytest.fixture
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-@pytest.mark.usefixtures("tiny_splits")
-def test_rows_of_a_split_file_are_numbered_by_position(spark, tmp_path):
-    order = SOURCE_COLUMNS[::-1]
-    lines = [",".join(order), *(csv_line(order, step=number) for number in range(100))]
-    (tmp_path / "feed.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
-    files = CsvFiles(spark, str(tmp_path / "feed.csv"))
-    assert sorted(files.transactions(["step"]).collect()) == [(at, at) for at in range(100)]
-    assert column(files.transactions(["step"], limit=3), "step") == [0, 1, 2]
-
-
-def test_a_strict_read_fails_on_a_bad_header_or_line(spark, tmp_path):
-    (tmp_path / "header.csv").write_text(HEADER.replace(",amount", ""))
-    with pytest.raises(SchemaError, match="header.csv: amount"):
-        CsvFiles(spark, str(tmp_path / "header.csv")).transactions()
-    (tmp_path / "line.csv").write_text(f"{HEADER}\n{csv_line()}\n{csv_line(amount='ten')}\n")
-    with pytest.raises(PySparkException, match="malformed line 2"):
-        CsvFiles(spark, str(tmp_path / "line.csv")).transactions().select("type").collect()

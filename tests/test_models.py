@@ -1,3 +1,4 @@
+import inspect
 import random
 from dataclasses import replace
 
@@ -5,23 +6,27 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from tests.builders import NAN, by_key, column, scores, transactions
 from txrisk.errors import MissingInputError, TrainingDataError
 from txrisk.explain.importance import builtin_importance
 from txrisk.frames import small_table
+from txrisk.models import frozen, logistic
 from txrisk.models.candidates import BOOSTING, FOREST, LOGISTIC, Candidate, Logistic
 from txrisk.models.frozen import ModelTables
 from txrisk.models.logistic import fit_logistic
-from txrisk.models.scoring import score
+from txrisk.models.scoring import MAX_COMPILED_NODES, score
 from txrisk.models.stages import AveragePrecisionEvaluator, FeatureEncoder
 from txrisk.models.training import train_model
 from txrisk.models.tuning import RandomSearch, SearchBudget
 from txrisk.operators.ranking import rank_scores
-from txrisk.plans.score import publish_scores, rescore, scoring_rows
+from txrisk.plans.score import publish_scores, published_scores, rescore, scoring_rows
+from txrisk.plans.select import freeze_model, load_frozen_model
 from txrisk.plans.train import fit_models, model_folder
-from txrisk.queries import training
+from txrisk.queries import runs, training
 from txrisk.queries.inputs import frozen_model, in_split, split_features
+from txrisk.sources.versioned import IDS_PER_PARTITION
 from txrisk.sources.workspace import Workspace
 
 SETTINGS = {
@@ -54,6 +59,7 @@ def test_logistic_fits_are_stationary_despite_outliers_and_collinearity(spark):
     labels = (inputs[:, 0] + generator.normal(size=400) > 3).astype(int)
     examples = zip(inputs.tolist(), labels.tolist(), strict=True)
     frame = small_table(spark, examples, "features array<double>, true_label tinyint")
+    frame = frame.withColumn("features", array_to_vector(frame.features))
     c_values = [0.001, 1.0, 100.0]
     models = fit_logistic(frame, 6, "IF(true_label = 1, 9, 1)", c_values)
     for c_value, model in zip(c_values, models, strict=True):
@@ -113,7 +119,7 @@ def test_drawn_settings_stay_within_their_ranges():
 
 
 def test_the_search_marks_the_best_mean_over_even_folds(spark, small_data):
-    budget = SearchBudget(settings=3, sample_rows=3000)
+    budget = SearchBudget(settings=3, sample_rows=3000, negatives_per_positive=1)
     trials = training.random_search_cv(spark, small_data, budget).toPandas()
     assert len(trials) == 9 and trials.c_value.nunique() == 3
     assert set(trials.tuning_rows) == {3000} and set(trials.fold_rows) == {1000}
@@ -129,11 +135,13 @@ def test_each_fold_is_preprocessed_without_its_held_out_rows(rows):
 
     class Watching(Logistic):
         def fit(self, matrix, weight, choices, seed):
-            amounts = matrix.rows.selectExpr("row_id", "features[0] AS amount").toPandas()
+            amount = vector_to_array(matrix.rows.features)[0].alias("amount")
+            amounts = matrix.rows.select("row_id", amount).toPandas()
             seen.append(amounts)
             raise TrainingDataError("The fit failed.")
 
-    candidate, budget = Candidate(Watching()), SearchBudget(settings=1, folds=2, sample_rows=1000)
+    candidate = Candidate(Watching())
+    budget = SearchBudget(settings=1, folds=2, sample_rows=1000, negatives_per_positive=1)
     with pytest.raises(TrainingDataError, match="The fit failed"):
         RandomSearch(in_split(rows, "train"), [candidate], budget).tune(candidate)
     assert [len(fold) for fold in seen] == [500, 500]
@@ -141,6 +149,58 @@ def test_each_fold_is_preprocessed_without_its_held_out_rows(rows):
     assert [fold.amount.mean() for fold in seen] == pytest.approx([0, 0], abs=1e-9)
 
 
+def test_no_query_shrinks_its_search_or_its_ensembles_by_default():
+    for query in (training.train_candidate_models, training.random_search_cv, runs.run_all_steps):
+        budget = inspect.signature(query).parameters["budget"].default
+        assert (budget.settings, budget.folds, budget.ensemble_scale) == (6, 3, 1)
+    assert inspect.signature(training.oversampled_models).parameters["ensemble_scale"].default == 1
+
+
+def test_folds_keep_both_classes_and_synthetic_rows_when_positives_fill_the_sample(rows):
+    seen = []
+
+    class Watching(Logistic):
+        def fit(self, matrix, weight, choices, seed):
+            seen.append(set(matrix.rows.select("synthetic", "true_label").distinct().collect()))
+            return super().fit(matrix, weight, choices, seed)
+
+    candidate, train = Candidate(Watching(), oversampled=True), in_split(rows, "train")
+    result = RandomSearch(train, [candidate], SearchBudget(settings=1, sample_rows=50)).tune(
+        candidate
+    )
+    assert sum(fold.positives for fold in result.best.folds) > 50
+    assert seen == [{(False, 0), (False, 1), (True, 1)}] * 3
+
+
+def test_a_full_size_forest_is_loaded_and_scored_in_the_jvm(rows, workspace, monkeypatch, capsys):
+    settings = {Candidate(FOREST): FOREST.default_settings}
+    (forest,) = fit_models(in_split(rows, "train"), settings, workspace)
+    freeze_model(workspace, forest.name, 0.5)
+    monkeypatch.setattr(frozen, "MAX_NODES", 10)
+    loaded = load_frozen_model(workspace)
+    assert len(loaded.trees.roots) == 100 and len(loaded.trees.feature) > MAX_COMPILED_NODES
+
+    before = forest.score(in_split(rows, "validation")).withColumnRenamed("risk_score", "before")
+    scored = score(before, loaded)
+    scored.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert scored.where("abs(before - risk_score) > 1e-12").isEmpty()
+    assert rank_scores(scored).areas().first().pr_auc_average_precision > 0.5
+
+
+def test_the_fit_for_very_many_levels_reaches_the_same_optimum(spark, monkeypatch):
+    frame = spark.range(300).selectExpr(
+        "array(sin(id), cos(3 * id)) AS x", "tinyint(sin(id) + cos(id) > 1) AS true_label"
+    )
+    frame = frame.withColumn("features", array_to_vector(frame.x))
+    (newton,) = fit_logistic(frame, 2, "1 + true_label", [0.5])
+    monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 1)
+    (sparse,) = fit_logistic(frame, 2, "1 + true_label", [0.5])
+    assert [*sparse.coefficients, sparse.intercept] == pytest.approx(
+        [*newton.coefficients, newton.intercept], abs=1e-3
+    )
+
+
 def test_a_reloaded_frozen_model_keeps_scores_and_threshold(spark, odd_data):
     result = training.freeze_and_reload_model(spark, odd_data).toPandas()
     assert np.allclose(result.score_before, result.risk_score, rtol=0, atol=1e-12)
@@ -166,6 +226,18 @@ def test_repeating_a_rescore_changes_nothing(spark, tiny_data, workspace):
     assert sorted(rescore(fresh, model, workspace).collect()) == merged
 
 
+def test_a_small_rescore_leaves_most_stored_files_untouched(spark, tiny_data, workspace):
+    history = spark.range(0, 10 * IDS_PER_PARTITION, IDS_PER_PARTITION // 2)
+    publish_scores(
+        history.selectExpr("id AS row_id", "0Y AS true_label", "0.5D AS risk_score"), workspace
+    )
+    before = set(published_scores(workspace).read().inputFiles())
+    merged = rescore(
+        scoring_rows(transactions(spark, {}, {})), frozen_model(spark, tiny_data), workspace
+    )
+    assert (len(before), len(before & set(merged.inputFiles())), merged.count()) == (10, 9, 21)
+
+
 def test_any_mllib_classifier_can_use_the_encoder_and_evaluator(rows, tmp_path):
     stages = [FeatureEncoder(scale=False), DecisionTreeClassifier(labelCol="true_label")]
     Pipeline(stages=stages).fit(in_split(rows, "train")).save(str(tmp_path / "model"))

@@ -12,6 +12,7 @@ from txrisk.cli import main
 from txrisk.errors import MissingInputError, OptionError, SchemaError
 from txrisk.models.candidates import CANDIDATES
 from txrisk.operators.selection import BENCHMARK
+from txrisk.plans.ingest import delivered_transactions
 from txrisk.plans.run import STEPS, choose_steps, run_predictions, run_steps
 from txrisk.sources.workspace import Workspace
 
@@ -93,18 +94,24 @@ def test_choosing_the_model_does_not_open_the_test_rows(copy_of_run):
 def test_a_copied_run_scores_explains_and_fills_views(spark, copy_of_run, tiny_data, capsys):
     place = ["--workspace", copy_of_run.root]
     assert main(["score", "--input", f"{tiny_data}/raw_transactions.parquet", *place], spark) == 0
-    alerts = column(copy_of_run.read_table("batch_scores").where("predicted_label = 1"), "row_id")
+    alerts = column(copy_of_run.read_table("scored_records").where("predicted_label = 1"), "row_id")
     assert column(copy_of_run.read_table("alert_explanations"), "row_id") == sorted(alerts * 5)
     assert main(["case", str(alerts[0]), *place], spark) == 0
     assert "Increases risk" in capsys.readouterr().out
-    assert main(["dashboard", "--threshold", "0.25", *place], spark) == 0
+    assert main(["case", str(alerts[0]), "--sheet", *place], spark) == 0
+    assert "log_abs_balance_change" in capsys.readouterr().out
+    missed = copy_of_run.read_table("test_predictions").where("outcome = 'False negative'").first()
+    assert main(["case", str(missed.row_id), "--table", "test_predictions", *place], spark) == 0
+    assert capsys.readouterr().out.count(f"\n|{missed.row_id} ") == 5
+    assert main(["dashboard", "--threshold", "0.25", "--bands", "Low", *place], spark) == 0
+    assert set(column(copy_of_run.read_report("alert_queue"), "risk_band")) == {"Low"}
     assert dict(copy_of_run.read_report("dashboard_headline").collect())["threshold"] == 0.25
 
 
 def test_the_ingest_command_loads_a_csv_file(spark, feed, workspace):
     command = ["ingest", "--input", feed, "--workspace", workspace.root, "--without-metadata"]
     assert main(command, spark) == 0
-    loaded = workspace.read_table("delivered_transactions")
+    loaded = delivered_transactions(workspace)
     assert loaded.count() == 12_000 and "metadata" not in loaded.columns
 
 

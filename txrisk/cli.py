@@ -7,16 +7,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.columns import AUDITED_COLUMNS, SOURCE_COLUMNS
-from txrisk.errors import TxRiskError
+from txrisk.columns import AUDITED_COLUMNS, INPUT_COLUMNS, SOURCE_COLUMNS
+from txrisk.errors import OptionError, TxRiskError
+from txrisk.functions.decisions import BANDS
 from txrisk.functions.randomness import DEFAULT_SEED
+from txrisk.models.frozen import FrozenModel, ModelTables
 from txrisk.models.tuning import FULL_BUDGET, SearchBudget
 from txrisk.operators.review import alert_volume
+from txrisk.plans.backtest import BACKTEST_MEASURES, forward_backtest
+from txrisk.plans.cases import CASE_TABLES, look_up_reasons, look_up_sheet
 from txrisk.plans.dashboard import refresh_run_dashboard
-from txrisk.plans.explain import look_up_explanation, publish_alert_explanations
+from txrisk.plans.explain import publish_alert_explanations
 from txrisk.plans.ingest import ingest_deliveries
 from txrisk.plans.run import STEPS, STEPS_THAT_READ_RAW, choose_steps, run_steps
-from txrisk.plans.score import score_dataset, scoring_rows
+from txrisk.plans.score import score_for_review, scoring_rows
 from txrisk.plans.select import load_frozen_model
 from txrisk.session import build_session
 from txrisk.sources import storage
@@ -51,7 +55,7 @@ def _run(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     )
     codes = choose_steps(options.first, options.last, options.only)
     reads_raw = options.input is not None and codes[0] in STEPS_THAT_READ_RAW
-    raw = _transactions(workspace, options, "raw_transactions") if reads_raw else None
+    raw = _raw_transactions(workspace, options) if reads_raw else None
     return run_steps(raw, workspace, options.seed, budget, first=codes[0], last=codes[-1])
 
 
@@ -65,31 +69,56 @@ def _ingest(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 
 
 def _score(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
-    """Score transactions with the workspace's frozen model and explain every alert."""
-    model = load_frozen_model(workspace)
-    raw = _transactions(workspace, options, "transactions_to_score")
-    publish_alert_explanations(scoring_rows(raw), model, workspace)
-    return alert_volume(score_dataset(raw, [model], workspace), model.threshold)
+    """Score new transactions with a frozen model; rank, queue and explain the alerts."""
+    model = _model(workspace, options)
+    files = _csv_files(workspace, options)
+    raw = files.records(INPUT_COLUMNS) if files else workspace.spark.read.parquet(options.input)
+    scored = score_for_review(raw, model, workspace, options.bands)
+    publish_alert_explanations(scoring_rows(scored), model, workspace)
+    return alert_volume(scored, model.threshold)
+
+
+def _backtest(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Replay fitting, threshold choice and testing month by month."""
+    forward_backtest(_raw_transactions(workspace, options), workspace)
+    return workspace.read_report(BACKTEST_MEASURES).orderBy("test_month", "segment")
 
 
 def _dashboard(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Refresh the analysts' views of the test predictions."""
-    return refresh_run_dashboard(workspace, options.threshold)
+    return refresh_run_dashboard(workspace, options.threshold, options.bands)
 
 
 def _case(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
-    """Show the stored reasons behind one alert."""
-    return look_up_explanation(workspace, options.row_id)
+    """Show the reasons behind one transaction's score, or its case sheet."""
+    look_up = look_up_sheet if options.sheet else look_up_reasons
+    return look_up(workspace, _model(workspace, options), options.row_id, options.table)
 
 
-def _transactions(workspace: Workspace, options: argparse.Namespace, table: str) -> DataFrame:
-    """Read the input; CSV is parsed only once, into the Parquet table ``table``."""
-    if options.csv or options.input.endswith(".csv"):
-        return workspace.write_table(table, CsvFiles(workspace.spark, options.input).transactions())
-    storage.require(workspace.spark, options.input, "the input")
+def _model(workspace: Workspace, options: argparse.Namespace) -> FrozenModel:
+    if (options.models is None) != (options.model_name is None):
+        raise OptionError("--models and --model-name go together.")
+    if options.models is None:
+        return load_frozen_model(workspace)
+    tables = ModelTables.read(workspace.spark, options.models, options.model_name)
+    return tables.load(options.model_name)
+
+
+def _raw_transactions(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Read labelled input; CSV is parsed only once, into a Parquet table."""
+    if files := _csv_files(workspace, options):
+        return workspace.write_table("raw_transactions", files.transactions(SOURCE_COLUMNS))
     return workspace.spark.read.parquet(options.input)
 
 
+def _csv_files(workspace: Workspace, options: argparse.Namespace) -> CsvFiles | None:
+    """Open the input if it is CSV; fail if it is missing in any form."""
+    storage.require(workspace.spark, options.input, "the input")
+    if options.csv or options.input.endswith(".csv"):
+        return CsvFiles(workspace.spark, options.input, multi_line=not options.single_line)
+    return None
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -112,6 +141,18 @@ def _parser() -> argparse.ArgumentParser:
     def add_input(options: argparse.ArgumentParser, required: bool) -> None:
         options.add_argument("--input", required=required, help="Parquet table or .csv file")
         options.add_argument("--csv", action="store_true", help="read the input folder as CSV")
+        options.add_argument(
+            "--single-line",
+            action="store_true",
+            help="no CSV field has a line break, so files can be split",
+        )
+
+    def add_model(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--models", help="folder of frozen models, if not the workspace's own")
+        options.add_argument("--model-name", help="the model to take from that folder")
+
+    def add_bands(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--bands", nargs="+", choices=BANDS, default=["High"], help="to queue")
 
     run = add("run", _run)
     add_input(run, required=False)
@@ -128,7 +169,20 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--input", required=True, help="CSV file or folder of CSV files")
     ingest.add_argument("--without-metadata", action="store_true", help="leave out the bulky text")
 
-    add_input(add("score", _score), required=True)
-    add("dashboard", _dashboard).add_argument("--threshold", type=float, help="from 0.01 to 0.99")
-    add("case", _case).add_argument("row_id", type=int)
+    add_input(add("backtest", _backtest), required=True)
+
+    score = add("score", _score)
+    add_input(score, required=True)
+    add_model(score)
+    add_bands(score)
+
+    dashboard = add("dashboard", _dashboard)
+    dashboard.add_argument("--threshold", type=float, help="from 0.01 to 0.99")
+    add_bands(dashboard)
+
+    case = add("case", _case)
+    case.add_argument("row_id", type=int)
+    case.add_argument("--sheet", action="store_true", help="show all features, not the reasons")
+    case.add_argument("--table", choices=CASE_TABLES, help="by default the first that exists")
+    add_model(case)
     return parser

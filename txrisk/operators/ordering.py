@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from txrisk.frames import derive
 from txrisk.functions.sql import named, over, quoted
-from txrisk.runtime import parallelism
+from txrisk.runtime import materialize, parallelism
 
 CHUNK = "_chunk"
 CHUNKS_PER_TASK = 4
@@ -92,5 +92,19 @@ def random_positions(frame: DataFrame, key: str, by: Sequence[str] = ()) -> Data
     return numbered.select(*frame.columns, "position")
 
 
+def sorted_positions(frame: DataFrame, *order: str) -> DataFrame:
+    """Add ``position``, from 0, along rising expressions that together are unique.
+
+    Spark's range partitions are the chunks, so rows that tie in the first expression are spread
+    too.
+    """
+    keyed = derive(frame, _key=f"struct({', '.join(order)})", _one="1")
+    chunked = materialize(
+        derive(keyed.repartitionByRange("_key"), **{CHUNK: "spark_partition_id()"})
+    )
+    numbered = derive(running_totals(chunked, "_key", ["_one"]), position="running__one - 1")
+    return numbered.select(*frame.columns, "position")
+
+
 def _chunk_count(frame: DataFrame) -> int:
     return min(CHUNKS_PER_TASK * parallelism(frame.sparkSession), MAX_CHUNKS)

@@ -81,22 +81,28 @@ def highest_scores(scored: DataFrame, size: int, rank: str) -> DataFrame:
     return top.selectExpr(f"row_number() {over(order=f'risk_score DESC, {ROW_ID}')} AS {rank}", "*")
 
 
+def require_bands(bands: Collection[str]) -> None:
+    """Fail unless ``bands`` names at least one band and nothing else."""
+    if not bands or not set(bands) <= set(BANDS):
+        raise OptionError(f"Choose one or more of the bands {', '.join(BANDS)}.")
+
+
 def alert_queue(
     scored: DataFrame,
     threshold: float = REVIEW_THRESHOLD,
     bands: Collection[str] = ("High",),
     size: int = QUEUE_SIZE,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """List the highest scores in the chosen bands, with the details needed to triage them."""
-    if not bands or not set(bands) <= set(BANDS):
-        raise OptionError(f"Choose one or more of the bands {', '.join(BANDS)}.")
+    require_bands(bands)
     # Unlike a test on the band's name, a bound on the score reaches the Parquet scan.
     floors = dict(zip(BANDS, (0.0, threshold / 2, float(threshold)), strict=True))
     reachable = scored.where(f"risk_score >= {literal(min(floors[band] for band in bands))}")
     entries = (
         with_decisions(_banded(reachable, threshold), threshold)
         .where(F.col("risk_band").isin(*bands))
-        .select(ROW_ID, "risk_score", "risk_band", "outcome", *_QUEUE_DETAILS)
+        .select(ROW_ID, *keep, "risk_score", "risk_band", "outcome", *_QUEUE_DETAILS)
     )
     return highest_scores(entries, size, "queue_rank")
 

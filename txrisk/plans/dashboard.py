@@ -1,5 +1,6 @@
 """The tables behind the analysts' dashboard. No model is run: they come from published scores."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,14 +33,18 @@ HEADLINE_MEASURES = (
 
 
 def refresh_dashboard(
-    scored: DataFrame | None, threshold: float, workspace: Workspace
+    scored: DataFrame | None,
+    threshold: float,
+    workspace: Workspace,
+    bands: Collection[str] = ("High",),
 ) -> DataFrame:
     """Replace every dashboard view at a threshold and return the headline figures.
 
-    Without published scores the views are written empty.
+    The queue lists the chosen ``bands``. Without published scores the views are written empty.
     """
     if not LOWEST_THRESHOLD <= threshold <= HIGHEST_THRESHOLD:
         raise OptionError(f"The threshold must lie from {LOWEST_THRESHOLD} to {HIGHEST_THRESHOLD}.")
+    review.require_bands(bands)
     rows = small_table(workspace.spark, [], SCORED_SCHEMA) if scored is None else scored
     ranking = rank_scores(rows).materialized()
 
@@ -50,7 +55,7 @@ def refresh_dashboard(
         )
 
     views = {
-        "alert_queue": partial(review.alert_queue, rows, threshold),
+        "alert_queue": partial(review.alert_queue, rows, threshold, bands),
         "band_distribution": partial(review.band_distribution, rows, threshold),
         "review_pool": partial(review.review_pool, rows, threshold),
         "workload_tradeoff": partial(workload_tradeoff, rows),
@@ -62,8 +67,10 @@ def refresh_dashboard(
     return workspace.write_reports(dashboard_headline=headline, **views)["dashboard_headline"]
 
 
-def refresh_run_dashboard(workspace: Workspace, threshold: float | None = None) -> DataFrame:
+def refresh_run_dashboard(
+    workspace: Workspace, threshold: float | None = None, bands: Collection[str] = ("High",)
+) -> DataFrame:
     """Refresh the dashboard of a run's test predictions, by default at its frozen threshold."""
     frozen = FrozenRecord.read(workspace).selected_threshold
     scored = read_optional_table(workspace.spark, workspace.table_folder, TEST_PREDICTIONS)
-    return refresh_dashboard(scored, frozen if threshold is None else threshold, workspace)
+    return refresh_dashboard(scored, frozen if threshold is None else threshold, workspace, bands)

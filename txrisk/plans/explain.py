@@ -55,8 +55,3 @@ def publish_alert_explanations(
     """
     explained = reasons.explain_alerts(score(rows, model), Explainer.of(model, rows))
     return workspace.write_table(ALERT_EXPLANATIONS, explained.sortWithinPartitions(ROW_ID))
-
-
-def look_up_explanation(workspace: Workspace, row_id: int) -> DataFrame:
-    """Return a row's stored reasons, or marked examples if it has none."""
-    return reasons.case_explanation(workspace.read_table(ALERT_EXPLANATIONS), row_id)

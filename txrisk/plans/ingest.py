@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from txrisk.columns import SOURCE_COLUMNS
-from txrisk.frames import derive, require_columns
-from txrisk.runtime import concurrently, materialize
+from txrisk.frames import require_columns
+from txrisk.runtime import concurrently
 from txrisk.sources.deliveries import LINE_KEY, LOADED, check_headers, parse_deliveries
 from txrisk.sources.workspace import Workspace
 
-DELIVERED = "delivered_transactions"
-QUARANTINE = "quarantined_lines"
+DELIVERED_LINES = "delivered_lines"
 
 
 def ingest_deliveries(
@@ -20,27 +19,28 @@ def ingest_deliveries(
 ) -> DataFrame:
     """Replace the typed table and the quarantine, and return every line with its status.
 
-    A loaded row keeps ``file_id`` and ``line_no`` as its identity, which is the same on every
-    run. A bad line keeps its original text. ``columns`` narrows the typed table, for example to
-    leave out the bulky metadata.
+    They are the partitions of one table, so each line is written once. A loaded row keeps
+    ``file_id`` and ``line_no`` as its identity, which is the same on every run. A bad line keeps
+    its original text. ``columns`` narrows the typed table, for example to leave out the bulky
+    metadata.
     """
     require_columns(lines, [*LINE_KEY, "line_text"], "the deliveries")
-    is_loaded = f"status = '{LOADED}'"
 
     def parse() -> DataFrame:
-        return materialize(parse_deliveries(lines, columns))
+        return workspace.write_table(DELIVERED_LINES, parse_deliveries(lines, columns), ["status"])
 
     report = partial(workspace.write_report, "delivery_schema_check", check_headers(lines))
     parsed, _ = concurrently(workspace.spark, [parse, report])
-    good = parsed.where(is_loaded).select(*LINE_KEY, *columns)
-    bad = parsed.where(f"NOT {is_loaded}").select(*LINE_KEY, "status", "line_text")
-    loaded, quarantined = concurrently(
-        workspace.spark,
-        [
-            partial(workspace.write_table, DELIVERED, good),
-            partial(workspace.write_table, QUARANTINE, bad),
-        ],
-    )
-    return quarantined.drop("line_text").unionByName(
-        derive(loaded, status=f"'{LOADED}'"), allowMissingColumns=True
-    )
+    return parsed.drop("line_text")
+
+
+def delivered_transactions(workspace: Workspace) -> DataFrame:
+    """Read the typed table."""
+    lines = workspace.read_table(DELIVERED_LINES)
+    return lines.where(f"status = '{LOADED}'").drop("line_text", "status")
+
+
+def quarantined_lines(workspace: Workspace) -> DataFrame:
+    """Read the bad lines with their original text."""
+    lines = workspace.read_table(DELIVERED_LINES)
+    return lines.where(f"status <> '{LOADED}'").select(*LINE_KEY, "status", "line_text")

@@ -1,32 +1,38 @@
 """Scoring transactions with frozen models and keeping the published scores current."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from txrisk.columns import INPUT_COLUMNS, LABEL, ROW_ID
 from txrisk.frames import derive, nan_to_null, require_columns
-from txrisk.functions.decisions import outcome, predicted_label
+from txrisk.functions.decisions import outcome, predicted_label, queue_band
 from txrisk.functions.sql import literal, named
 from txrisk.models.frozen import FrozenModel
 from txrisk.models.scoring import score, score_all
 from txrisk.operators.features import engineer_features
-from txrisk.sources.versioned import VersionedTable
+from txrisk.operators.ordering import sorted_positions
+from txrisk.operators.review import alert_queue, require_bands
+from txrisk.runtime import materialize
+from txrisk.sources.versioned import BY_ID_RANGE, VersionedTable
 from txrisk.sources.workspace import Workspace
 
 BATCH_SCORES = "batch_scores"
+SCORED_RECORDS, SCORED_QUEUE = "scored_records", "scored_queue"
+# Scores are compared at this precision, so that rounding noise cannot decide a rank.
+SCORE_DECIMALS = 9
 
 _PUBLISHED_SCHEMA = (
     f"{ROW_ID} bigint, true_label tinyint, risk_score double, scored_by string, action string"
 )
 
 
-def scoring_rows(raw: DataFrame) -> DataFrame:
+def scoring_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Return every transaction's id, features and ``true_label``, which is null if unknown."""
     require_columns(raw, (ROW_ID, *INPUT_COLUMNS), "the transactions to score")
     label = f"IF({LABEL} IN (0, 1), {LABEL}, NULL)" if LABEL in raw.columns else "NULL"
     return engineer_features(
-        raw.selectExpr(ROW_ID, *INPUT_COLUMNS, f"tinyint({label}) AS true_label")
+        raw.selectExpr(ROW_ID, *keep, *INPUT_COLUMNS, f"tinyint({label}) AS true_label")
     )
 
 
@@ -42,31 +48,64 @@ def score_dataset(raw: DataFrame, models: Sequence[FrozenModel], workspace: Work
     return workspace.write_table(BATCH_SCORES, scored, partition_by=["model_name"])
 
 
+def score_for_review(
+    raw: DataFrame, model: FrozenModel, workspace: Workspace, bands: Collection[str] = ("High",)
+) -> DataFrame:
+    """Replace the scored table of new transactions and the queue of the chosen bands.
+
+    A row keeps its identity and inputs, and gets its score, prediction and band. ``alert_rank``
+    numbers all alerts from 1 by falling score, ties to the lower ``row_id``.
+    """
+    require_bands(bands)
+    origin = [name for name in ("file_id", "record_no") if name in raw.columns]
+    decisions = named(
+        predicted_label=predicted_label(model.threshold), risk_band=queue_band(model.threshold)
+    )
+    scored = score(scoring_rows(raw, origin), model)
+    scored = materialize(
+        scored.select(ROW_ID, *origin, *INPUT_COLUMNS, "true_label", "risk_score", *decisions)
+    )
+    alerts = sorted_positions(
+        scored.where("predicted_label = 1"), f"-round(risk_score, {SCORE_DECIMALS})", ROW_ID
+    )
+    ranked = derive(alerts, alert_rank="position + 1").drop("position")
+    others = scored.where("predicted_label = 0")
+    stored = workspace.write_table(
+        SCORED_RECORDS, ranked.unionByName(others, allowMissingColumns=True)
+    )
+    workspace.write_report(SCORED_QUEUE, alert_queue(stored, model.threshold, bands, keep=origin))
+    return stored
+
+
 def published_scores(workspace: Workspace) -> VersionedTable:
-    """Open the table of published scores."""
-    return VersionedTable(workspace.spark, workspace.path("published_scores"), _PUBLISHED_SCHEMA)
+    """Open the table of published scores, which is partitioned by ranges of ``row_id``."""
+    path = workspace.path("published_scores")
+    return VersionedTable(workspace.spark, path, _PUBLISHED_SCHEMA, BY_ID_RANGE)
 
 
 def publish_scores(scored: DataFrame, workspace: Workspace) -> None:
     """Start the published table from scores whose model is not on record."""
     rows = nan_to_null(scored.select(ROW_ID, "true_label", "risk_score"))
-    published_scores(workspace).replace(derive(rows, scored_by="string(NULL)", action="'kept'"))
+    published_scores(workspace).replace(
+        derive(rows, scored_by="string(NULL)", action="'kept'"), whole_table=True
+    )
 
 
 def rescore(rows: DataFrame, model: FrozenModel, workspace: Workspace) -> DataFrame:
     """Upsert fresh scores of ``rows`` into the published table in one step, and return it.
 
-    ``action`` says how a row relates to the table as first published, so repeating a merge
-    changes nothing.
+    Only the ranges of ids that ``rows`` fall into are read and rewritten. ``action`` says how a row
+    relates to the table as first published, so repeating a merge changes nothing.
     """
     table = published_scores(workspace)
     fresh = score(rows, model).selectExpr(
         ROW_ID, "true_label AS fresh_label", "risk_score AS fresh_score"
     )
+    fresh = materialize(fresh)
     action = """CASE WHEN fresh_score IS NULL THEN action
                      WHEN action IN ('kept', 'updated') THEN 'updated'
                      ELSE 'inserted' END"""
-    merged = table.read().join(fresh, ROW_ID, "full")
+    merged = table.read(table.partitions_of(fresh)).join(fresh, ROW_ID, "full")
     table.replace(
         merged.select(
             ROW_ID,

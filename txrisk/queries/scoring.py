@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.columns import ROW_ID
 from txrisk.models.frozen import ModelTables
 from txrisk.models.scoring import score_all
 from txrisk.operators import selection
 from txrisk.operators.features import engineer_features
 from txrisk.operators.ranking import rank_costly_scores
+from txrisk.plans.calibrate import calibrate
 from txrisk.plans.evaluate import evaluate_on_test
-from txrisk.plans.score import publish_scores, rescore, score_dataset
+from txrisk.plans.score import SCORE_DECIMALS, publish_scores, rescore, score_dataset
 from txrisk.queries.inputs import (
     DEPLOYED_MODEL,
     frozen_model,
@@ -18,6 +20,7 @@ from txrisk.queries.inputs import (
     split_features,
     split_inputs,
 )
+from txrisk.runtime import materialize
 from txrisk.sources.workspace import Workspace
 
 
@@ -59,3 +62,13 @@ def generalisation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         ranking.measures("own_threshold"), "model_name", "left"
     )
     return selection.generalisation_gap(measures, ["model_name"])
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each frozen model's test scores into likelihoods learned on the validation rows."""
+    rows = engineer_features(split_inputs(spark, data_dir, "validation", "test"))
+    scored = score_all(rows, ModelTables.read(spark, data_dir).load_all())
+    risk_score = f"round(risk_score, {SCORE_DECIMALS}) AS risk_score"
+    scored = materialize(scored.selectExpr("model_name", ROW_ID, "true_label", risk_score, "split"))
+    workspace = Workspace.scratch(spark, "calibration")
+    return calibrate(in_split(scored, "validation"), in_split(scored, "test"), workspace)

@@ -1,93 +1,190 @@
-"""Transactions in CSV files, read through the same strict parser as any other delivery.
+"""Transactions in CSV files, each of which has its own header.
 
-Each file has its own header, and no record spans lines. Large files are read in parallel splits.
+All files are read in one scan, whatever their order of columns. Fields are taken by position as
+text, and each file's header then says which position holds which column.
 """
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Callable, Sequence
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.columns import ROW_ID, SOURCE_COLUMNS
+from txrisk.columns import AUDITED_COLUMNS, ROW_ID, SOURCE_TYPES
 from txrisk.errors import SchemaError
+from txrisk.frames import collect_bounded, derive, small_table, union_all
+from txrisk.functions.missing import without_nan
 from txrisk.functions.sql import literal, named, over
-from txrisk.runtime import materialize
+from txrisk.runtime import concurrently, materialize
 from txrisk.sources import storage
-from txrisk.sources.deliveries import (
-    IS_DATA,
-    IS_HEADER,
-    LINE_KEY,
-    LOADED,
-    Layouts,
-    check_headers,
-    parse_lines,
-)
 
-# A split is described by its file's path and three numbers, so this many stay near 50 MB.
+# A split is described by its file's path and a few numbers, so this many stay near 50 MB.
 MAX_BROADCAST_SPLITS = 200_000
-MAX_LINES_PER_FILE = 2**38
+MAX_FILES = 2_000_000
+MAX_RECORDS_PER_FILE = 2**38
+CONCURRENT_HEADER_READS = 32
 
-_SPLIT = ["path", "split_start"]
+_SPLIT = ["file_no", "split_start"]
+_ORIGIN = (
+    "_metadata.file_path AS path",
+    "_metadata.file_block_start AS split_start",
+    "monotonically_increasing_id() AS serial",
+)
 
 
 class CsvFiles:
-    """The CSV file at ``path``, or all files in that folder, numbered in the order of their names.
+    """The CSV file at ``path``, or all files below that folder.
 
-    A line's number follows from its place in its split and the sizes of the splits before, so it
-    does not depend on how the files were divided. The lines are checkpointed first, because a
-    second scan could divide them differently once the cluster has grown or shrunk.
+    Files are numbered from 0 in the order of their paths, unless ``file_id`` derives a number from
+    the path. Without ``multi_line``, no field may hold a line break, and in return a large file is
+    read in parallel splits.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        multi_line: bool = True,
+        file_id: Callable[[str], int] | None = None,
+    ) -> None:
         storage.require(spark, path, "the CSV input")
-        text = spark.read.text(path).selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
+        self._spark, self._root, self._multi_line = spark, path, multi_line
+        listing = self._reader().load(path, "binaryFile").select("_metadata.file_path")
+        self._paths = sorted(
+            collect_bounded(listing, MAX_FILES, "CSV files")[0].to_pylist(), key=file_id
         )
-        self._text = materialize(text)
-        sizes = self._text.groupBy(*_SPLIT).agg(*named(size="count(*)", first="min(serial)"))
-        lines_before = f"sum(size) {over(['path'], 'split_start')} - size"
-        numbering = named(
-            file_id=f"bigint(dense_rank() {over(order='path')}) - 1",
-            shift=f"{lines_before} - first",
+        rows = (
+            (number, file_id(own) if file_id else number, own)
+            for number, own in enumerate(self._paths)
         )
-        self._splits = materialize(sizes.select(*_SPLIT, *numbering))
+        self._files = small_table(spark, rows, "file_no bigint, file_id bigint, path string")
 
     def names(self) -> DataFrame:
         """List each file's ``file_id`` and ``path``."""
-        return self._splits.select("file_id", "path").distinct()
+        return self._files.drop("file_no")
 
     def lines(self) -> DataFrame:
         """Return the files as a delivery: ``file_id``, ``line_no`` and ``line_text``."""
-        splits = self._splits
-        if splits.count() <= MAX_BROADCAST_SPLITS:
-            splits = F.broadcast(splits)
-        return self._text.join(splits, _SPLIT).selectExpr(
-            "file_id", "serial + shift AS line_no", "line_text"
-        )
+        text = self._reader().text(self._root).selectExpr(*_ORIGIN, "value AS line_text")
+        numbered = self._numbered(self._per_file(text, self._files, "path").drop("path", "file_id"))
+        return numbered.selectExpr("file_id", "position AS line_no", "line_text")
 
     def transactions(
-        self, columns: Sequence[str] = SOURCE_COLUMNS, limit: int | None = None
+        self, columns: Sequence[str] = AUDITED_COLUMNS, limit: int | None = None
+    ) -> DataFrame:
+        """Return :meth:`records` as a raw table, with ``row_id`` as the only identity."""
+        return self.records(columns, limit).drop("file_id", "record_no")
+
+    def records(
+        self, columns: Sequence[str] = AUDITED_COLUMNS, limit: int | None = None
     ) -> DataFrame:
-        """Return ``row_id`` and the typed ``columns`` of all rows, or of the first ``limit``.
+        """Return ``row_id``, ``file_id``, ``record_no`` (from 1) and the typed ``columns``.
 
-        A header that lacks a source column fails at once, and a bad line when it is read. In a
-        single file ``row_id`` is the row's position from 0.
+        Files need only the ``columns``, which by default leave out the bulky metadata; one that
+        lacks any fails at once. Empty fields and NaN are null. A record with an unreadable number
+        or a surplus field fails when it is read. ``row_id`` rises with file and record, and in a
+        single file it is the position from 0. A ``limit`` stops reading after the first records.
         """
-        lines = self.lines()
-        headers = materialize(lines.where(IS_HEADER))
-        checks = check_headers(headers).join(self.names(), "file_id")
-        rejected = checks.where("NOT accepted").first()
-        if rejected:
-            raise SchemaError(f"Columns missing from {rejected.path}: {rejected.missing_columns}.")
-
-        row_id = f"file_id * {literal(MAX_LINES_PER_FILE)} + line_no - 1"
-        message = f"format_string('File %d has a malformed line %d.', {', '.join(LINE_KEY)})"
+        layouts, used = self._layouts(columns)
+        # One position more than is used keeps the parser from counting the fields of each record.
+        schema = ", ".join(f"_{position} string" for position in range(max(map(max, used)) + 2))
+        whole_files = self._multi_line or limit is not None
+        fields = self._reader().csv(
+            self._root, schema, header=True, escape='"', multiLine=whole_files
+        )
+
+        def typed(rows: DataFrame) -> DataFrame:
+            return _typed(
+                self._per_file(rows.selectExpr(*_ORIGIN, "*"), layouts, "path"), columns, used
+            )
+
+        parts, lacking = [typed(fields) if limit is None else typed(fields).limit(0)], limit or 0
+        for path in self._paths:
+            if lacking <= 0:
+                break
+            parts.append(
+                materialize(
+                    typed(fields.where(f"_metadata.file_path = {literal(path)}")).limit(lacking)
+                )
+            )
+            lacking -= parts[-1].count()
+
+        row_id = f"file_no * {literal(MAX_RECORDS_PER_FILE)} + position"
+        message = "format_string('File %d has a malformed record %d.', file_id, position + 1)"
         # As a generator, the check still runs when a later step has no use for the id.
-        checked_id = f"explode(IF(status = '{LOADED}', array({row_id}), raise_error({message})))"
-        rows = parse_lines(Layouts(headers).attach(lines.where(IS_DATA)), columns).selectExpr(
-            f"{checked_id} AS {ROW_ID}", *columns
+        checked_id = f"explode(IF(malformed, raise_error({message}), array({row_id})))"
+        return self._numbered(union_all(parts)).selectExpr(
+            f"{checked_id} AS {ROW_ID}", "file_id", "position + 1 AS record_no", *columns
         )
-        return rows if limit is None else rows.orderBy(ROW_ID).limit(limit)
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.option("recursiveFileLookup", True)
+
+    def _layouts(self, columns: Sequence[str]) -> tuple[DataFrame, list[set[int]]]:
+        """Return each file's ``positions`` and, per entry of those, the values that occur.
+
+        They are the positions of the ``columns``, followed by the first one beyond the header.
+        """
+        if unknown := [name for name in columns if name not in SOURCE_TYPES]:
+            raise SchemaError(f"Not source columns: {', '.join(unknown)}.")
+        reads = (partial(storage.first_line, self._spark, unquote(path)) for path in self._paths)
+        first_lines, layouts = concurrently(self._spark, reads, CONCURRENT_HEADER_READS), []
+        for number, (path, line) in enumerate(zip(self._paths, first_lines, strict=True)):
+            header = next(csv.reader([line]), [])
+            if missing := [name for name in columns if name not in header]:
+                raise SchemaError(f"Columns missing from {path}: {', '.join(missing)}.")
+            layouts.append((number, path, [*map(header.index, columns), len(header)]))
+        used = [
+            {layout[2][entry] for layout in layouts} or {0} for entry in range(len(columns) + 1)
+        ]
+        return small_table(
+            self._spark, layouts, "file_no bigint, path string, positions array<int>"
+        ), used
+
+    def _per_file(self, rows: DataFrame, files: DataFrame, key: str) -> DataFrame:
+        return rows.join(
+            F.broadcast(files) if len(self._paths) <= MAX_BROADCAST_SPLITS else files, key
+        )
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``file_id`` and each row's ``position`` in its file.
+
+        That follows from its place in its split and the sizes of the splits before. The rows are
+        checkpointed first, because a second scan could divide the files differently.
+        """
+        rows = materialize(rows)
+        sizes = rows.groupBy(*_SPLIT).agg(*named(size="count(*)", first="min(serial)"))
+        shift = f"sum(size) {over(['file_no'], 'split_start')} - size - first"
+        splits = materialize(
+            self._per_file(
+                sizes.select(*_SPLIT, *named(shift=shift)), self._files.drop("path"), "file_no"
+            )
+        )
+        if splits.count() <= MAX_BROADCAST_SPLITS:
+            splits = F.broadcast(splits)
+        return derive(rows.join(splits, _SPLIT), position="serial + shift")
+
+
+def _typed(fields: DataFrame, columns: Sequence[str], used: list[set[int]]) -> DataFrame:
+    """Pick each column from its file's position, cast it, and mark ``malformed`` records."""
+
+    def field(entry: int) -> str:
+        choices = " ".join(f"WHEN {position} THEN _{position}" for position in sorted(used[entry]))
+        return f"nullif(CASE positions[{entry}] {choices} END, '')"
+
+    texts = derive(
+        fields, **{name: field(entry) for entry, name in enumerate([*columns, "surplus"])}
+    )
+    values, faults = {}, ["surplus IS NOT NULL"]
+    for name in columns:
+        if (data_type := SOURCE_TYPES[name]) != "string":
+            number = f"try_cast({name} AS double)"
+            whole = f"IF({number} = rint({number}), try_cast({number} AS {data_type}), NULL)"
+            values[name] = without_nan(number) if data_type == "double" else whole
+            faults.append(
+                f"({values[name]} IS NULL AND trim({name}) <> '' AND NOT isnan({number}))"
+            )
+    typed = derive(texts, **values, malformed=" OR ".join(faults))
+    return typed.select(*_SPLIT, "serial", "malformed", *columns)

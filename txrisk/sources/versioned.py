@@ -7,12 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.columns import ROW_ID
 from txrisk.frames import collect_bounded, derive, small_table
 from txrisk.runtime import materialize
 from txrisk.sources import storage
 
 MAX_PARTITIONS = 100_000
 
+# Ids follow the order of arrival, so a batch falls into few ranges however long the history is.
+IDS_PER_PARTITION = 2**22
+BY_ID_RANGE = f"{ROW_ID} div {IDS_PER_PARTITION}"
+
 _PARTITION = "part"
 
 
@@ -63,10 +68,11 @@ class VersionedTable:
         distinct = rows.selectExpr(self.partition).distinct()
         return set(collect_bounded(distinct, MAX_PARTITIONS, "partitions")[0].to_pylist())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they belong to."""
+    def replace(self, rows: DataFrame, whole_table: bool = False) -> None:
+        """Make ``rows`` the whole content of their own partitions, or of the table."""
         version = self.version()
-        folders = self._folders(version) | self._write(rows, f"data/{uuid.uuid4().hex}")
+        untouched = {} if whole_table else self._folders(version)
+        folders = untouched | self._write(rows, f"data/{uuid.uuid4().hex}")
         storage.publish_json(self.spark, self._version_path(version + 1), folders)
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> None:
