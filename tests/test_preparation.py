@@ -12,6 +12,7 @@ from txrisk.operators.leakage import leakage_guard
 from txrisk.operators.splits import split_rows
 from txrisk.plans import prepare
 from txrisk.plans.incremental import CleanedTable
+from txrisk.sources.versioned import IDS_PER_PARTITION
 
 MEMBERS = "row_id bigint, split string"
 LOG_11, LOG_101 = math.log(11), math.log(101)
@@ -97,7 +98,6 @@ def test_incremental_merges_survive_late_overlapping_and_repeated_batches(spark,
     for batch in ("row_id >= 2", "row_id <= 2"):
         CleanedTable(workspace).merge(raw.where(batch))
     table = CleanedTable(workspace)
-    unchanged_files = table.stored.read({0}).inputFiles()
     table.merge(raw.union(raw))
     assert table.stored.version() == 2
     table.merge(transactions(spark, {"row_id": -1}, {"row_id": -1}))
@@ -106,6 +106,23 @@ def test_incremental_merges_survive_late_overlapping_and_repeated_batches(spark,
         1: 2,
         3: 1,
     }
-    assert unchanged_files and table.stored.read({0}).inputFiles() == unchanged_files
     with pytest.raises(SchemaError, match="amount"):
         table.merge(raw.drop("amount"))
+
+
+def test_a_small_merge_rewrites_only_its_own_ids_and_those_of_its_look_alikes(spark, workspace):
+    def on_one_day(*pairs):
+        return transactions(
+            spark,
+            *(
+                {"row_id": n * IDS_PER_PARTITION, "step": n, "amount": float(amount)}
+                for n, amount in pairs
+            ),
+        )
+
+    table = CleanedTable(workspace)
+    table.merge(on_one_day(*((n, n) for n in range(10))))
+    before = set(table.stored.read().inputFiles())
+    table.merge(on_one_day((10, 3), (11, 11)))
+    assert (len(before), len(before & set(table.stored.read().inputFiles()))) == (10, 9)
+    assert column(table.read(), "copies") == [1, 1, 1, 2, 1, 1, 1, 1, 1, 1, 1]

@@ -111,3 +111,22 @@ def test_lines_wait_for_their_header(spark, workspace, deliver):
         (1, 2, "bad_line", "cut,off"),
         (2, 1, "bad_file", csv_line()),
     ]
+
+
+def test_a_waiting_line_is_not_read_again_once_it_is_parsed(spark, workspace, tmp_path):
+    landing, job = tmp_path / "landing", DeliveryStream(workspace)
+    landing.mkdir()
+
+    def arrive(batch, *lines):
+        pq.write_table(
+            small_table(spark, lines, DELIVERY_SCHEMA).toArrow(), landing / f"{batch}.parquet"
+        )
+        job.start(watch_folder(spark, str(landing), DELIVERY_SCHEMA)).awaitTermination()
+
+    arrive(0, (1, 1, csv_line()), (2, 1, csv_line()))
+    arrive(1, (1, 0, HEADER))
+    # Deliberately corrupted: any further read of the first file's waiting line would fail.
+    (waiting,) = Path(workspace.root).glob("streams/*/waiting/*/file_id=1/*.parquet")
+    waiting.write_text("unreadable")
+    arrive(2, (1, 2, csv_line()), (2, 0, HEADER))
+    assert sorted(row[:2] for row in job.loaded().collect()) == [(1, 1), (1, 2), (2, 1)]

@@ -1,24 +1,23 @@
 """Keeping the cleaned table current as raw batches arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txrisk.columns import CLEANED_SCHEMA, ROW_ID, SOURCE_COLUMNS
 from txrisk.frames import derive, require_columns
 from txrisk.functions.sql import named
 from txrisk.operators.cleaning import LOOK_ALIKE_KEY, model_inputs
 from txrisk.runtime import materialize
-from txrisk.sources.versioned import VersionedTable
+from txrisk.sources.versioned import BY_ID_RANGE, VersionedTable
 from txrisk.sources.workspace import Workspace
 
-# Look-alikes share their booking date, so they always share a partition of eight days.
-_BOOKING_PERIOD = "100 * coalesce(month, 0) + coalesce(day_of_month, 0) div 8"
-
 
 class CleanedTable:
     """The cleaned table with ``copies``, the number of raw rows that each row stands for.
 
-    A merge reads and rewrites only the booking periods in which its batch has new rows. The raw
-    rows that lost to a look-alike stay stored, hidden, with no copies of their own. That is how
+    The table is partitioned by ranges of ``row_id``. A merge rewrites only the ranges of its new
+    rows and of their stored look-alikes, which it finds by reading the batch's booking dates. The
+    raw rows that lost to a look-alike stay stored, hidden, with no copies of their own. That is how
     a row delivered again is known, however the batches are cut.
     """
 
@@ -27,7 +26,7 @@ class CleanedTable:
             workspace.spark,
             workspace.path("cleaned_incrementally"),
             f"{CLEANED_SCHEMA}, copies bigint",
-            _BOOKING_PERIOD,
+            BY_ID_RANGE,
         )
 
     def read(self) -> DataFrame:
@@ -40,14 +39,29 @@ class CleanedTable:
         arrived = model_inputs(batch)
         known = self.stored.read(self.stored.partitions_of(arrived))
         unseen = materialize(arrived.join(known, ROW_ID, "left_anti").distinct())
-        touched = self.stored.partitions_of(unseen)
-        if not touched:
+        if unseen.isEmpty():
             return
-        rows = self.stored.read(touched).unionByName(derive(unseen, copies="1L"))
+        rows = materialize(self._look_alikes(unseen)).unionByName(derive(unseen, copies="1L"))
         survivors = (
             rows.groupBy(*LOOK_ALIKE_KEY)
             .agg(*named(row_id=f"min({ROW_ID})", copies="sum(copies)"))
             .select(ROW_ID, "copies")
         )
         merged = rows.drop("copies").join(survivors, ROW_ID, "left")
-        self.stored.replace(merged.fillna({"copies": 0}))
+        self.stored.upsert(merged.fillna({"copies": 0}), [ROW_ID])
+
+    def _look_alikes(self, rows: DataFrame) -> DataFrame:
+        """Return the stored survivors that equal one of ``rows`` in all but the id."""
+        stored = self.read()
+        # Filters on the date reach the Parquet statistics. Each part of it is one byte.
+        dates = rows.select("month", "day_of_month").distinct().collect()
+        for name in ("month", "day_of_month"):
+            values = {date[name] for date in dates}
+            present = F.col(name).isin(*values - {None})
+            stored = stored.where(present | F.isnull(name) if None in values else present)
+        key = F.struct(*LOOK_ALIKE_KEY).alias("key")
+        return (
+            stored.select("*", key)
+            .join(rows.select(key).distinct(), "key", "left_semi")
+            .drop("key")
+        )

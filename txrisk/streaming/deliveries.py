@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk.columns import DELIVERY_SCHEMA, SOURCE_COLUMNS, source_schema
 from txrisk.frames import derive
+from txrisk.functions.sql import literal
 from txrisk.runtime import concurrently, materialize
 from txrisk.sources.deliveries import (
     BAD_FILE,
@@ -22,16 +23,20 @@ from txrisk.streaming.job import StreamingJob
 
 _PARSED_SCHEMA = f"{DELIVERY_SCHEMA}, {source_schema()}, batch bigint, status string"
 _HELD_SCHEMA = f"{DELIVERY_SCHEMA}, batch bigint, status string"
+_WAITING_SCHEMA = f"{DELIVERY_SCHEMA}, batch bigint"
 
-_HEADER, _WAITING, _BLANK = "header", "waiting", "blank"
+_HEADER, _BLANK = "header", "blank"
+
+# Up to this many files are named one by one when their waiting lines are fetched.
+MAX_NAMED_FILES = 10_000
 
 
 class DeliveryStream(StreamingJob):
     """Types or quarantines each distinct line once, and tallies the lines of every file.
 
-    Parsed lines go to one table, partitioned by status. Another holds the headers and the lines
-    that came before theirs. The batch that brings a header parses the lines waiting for it; until
-    then they count as part of a bad file.
+    Parsed lines go to one table, partitioned by status, and headers to another. Lines that came
+    before their header wait in a folder per file, which only the batch that brings that header
+    reads; until then they count as part of a bad file.
     """
 
     name = "deliveries"
@@ -56,25 +61,29 @@ class DeliveryStream(StreamingJob):
         return stream.dropDuplicates(LINE_KEY).writeStream.foreachBatch(self._load_batch)
 
     def _load_batch(self, new_lines: DataFrame, batch_id: int) -> None:
-        earlier = self._held().where(f"batch < {batch_id}").select(*new_lines.columns)
-        lines = derive(materialize(new_lines), is_new="TRUE").unionByName(
-            derive(earlier, is_new="FALSE")
+        new_lines = materialize(new_lines)
+        headers = self._headers().join(
+            new_lines.select("file_id").distinct(), "file_id", "left_semi"
         )
+        earlier = headers.drop("status").unionByName(self._waiting_for(new_lines.where(IS_HEADER)))
+        earlier = earlier.where(f"batch < {batch_id}").select(*new_lines.columns)
+        lines = derive(new_lines, is_new="TRUE").unionByName(derive(earlier, is_new="FALSE"))
         layouts = Layouts(lines.where(IS_HEADER).withColumnRenamed("is_new", "has_new_header"))
         lines = layouts.attach(lines)
 
         can_parse = f"{IS_DATA} AND accepted IS NOT NULL"
-        reason = f"IF({IS_HEADER}, '{_HEADER}', IF({IS_DATA}, '{_WAITING}', '{_BLANK}'))"
-        results = {
-            "parsed": parse_lines(lines.where(f"{can_parse} AND (is_new OR has_new_header)")),
-            "held": lines.where(f"is_new AND NOT ({can_parse})").selectExpr(
-                *new_lines.columns, f"{reason} AS status"
-            ),
-        }
-        appends = (
-            partial(self._append, table, rows, batch_id, partition_by="status")
-            for table, rows in results.items()
+        parsed = parse_lines(lines.where(f"{can_parse} AND (is_new OR has_new_header)"))
+        held = derive(
+            new_lines.where(f"NOT ({IS_DATA})"), status=f"IF({IS_HEADER}, '{_HEADER}', '{_BLANK}')"
+        )
+        waiting = lines.where(f"is_new AND {IS_DATA} AND accepted IS NULL").select(
+            *new_lines.columns
         )
+        appends = [
+            partial(self._append, "parsed", parsed, batch_id, partition_by="status"),
+            partial(self._append, "held", held, batch_id, partition_by="status"),
+            partial(self._append, "waiting", waiting, batch_id, partition_by="file_id"),
+        ]
         concurrently(new_lines.sparkSession, appends)
 
     def _parsed(self) -> DataFrame:
@@ -83,7 +92,18 @@ class DeliveryStream(StreamingJob):
     def _held(self) -> DataFrame:
         return self._read_appended("held", _HELD_SCHEMA)
 
+    def _headers(self) -> DataFrame:
+        return self._held().where(f"status = '{_HEADER}'")
+
+    def _waiting(self) -> DataFrame:
+        return self._read_appended("waiting", _WAITING_SCHEMA)
+
+    def _waiting_for(self, headers: DataFrame) -> DataFrame:
+        file_ids = [row.file_id for row in headers.select("file_id").take(MAX_NAMED_FILES + 1)]
+        if len(file_ids) > MAX_NAMED_FILES:
+            return self._waiting().join(headers, "file_id", "left_semi")
+        return self._waiting().where(f"file_id IN ({', '.join(map(literal, file_ids)) or 'NULL'})")
+
     def _without_header(self) -> DataFrame:
-        held = self._held()
-        waiting, headers = (held.where(f"status = '{status}'") for status in (_WAITING, _HEADER))
-        return derive(waiting.join(headers, "file_id", "left_anti"), status=f"'{BAD_FILE}'")
+        orphans = self._waiting().join(self._headers(), "file_id", "left_anti")
+        return derive(orphans, status=f"'{BAD_FILE}'")
