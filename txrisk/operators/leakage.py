@@ -39,11 +39,15 @@ def identifier_leakage(
 
 
 def identifier_cardinality(
-    frame: DataFrame, columns: Sequence[str] = IDENTIFIER_COLUMNS
+    frame: DataFrame, columns: Sequence[str] = IDENTIFIER_COLUMNS, counts: DataFrame | None = None
 ) -> DataFrame:
-    """Count each identifier's distinct values, also as a share of all rows."""
+    """Count each identifier's distinct values, also as a share of all rows.
+
+    ``counts`` may hold each column's ``unique_values`` and ``row_count``, if they are known.
+    """
+    counts = distinct_counts(frame, columns) if counts is None else counts
     names = small_table(frame.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(distinct_counts(frame, columns), "column_name", "left").select(
+    return names.join(counts, "column_name", "left").select(
         "column_name",
         *named(
             unique_values="coalesce(unique_values, 0)",
@@ -64,34 +68,42 @@ def label_crosstab(frame: DataFrame, column: str, label: str = LABEL) -> DataFra
 
 def proxy_score_leakage(frame: DataFrame, column: str, label: str = LABEL) -> DataFrame:
     """Return one row with the gaps of a suspect score and its mean in each class."""
+    return frame.agg(*named(**proxy_score_aggregates(column, label)))
+
+
+def proxy_score_aggregates(column: str, label: str = LABEL) -> dict[str, str]:
+    """Return the columns of :func:`proxy_score_leakage`, for a scan that other reports share."""
     missing = f"count_if({without_nan(quoted(column))} IS NULL)"
     score = finite(quoted(column))
-    return frame.agg(
-        *named(
-            missing_count=missing,
-            missing_percent=percent(missing, "count(*)", 4),
-            mean_when_target_0=f"avg({score}) FILTER (WHERE {label} = 0)",
-            mean_when_target_1=f"avg({score}) FILTER (WHERE {label} = 1)",
-        )
-    )
+    return {
+        "missing_count": missing,
+        "missing_percent": percent(missing, "count(*)", 4),
+        "mean_when_target_0": f"avg({score}) FILTER (WHERE {label} = 0)",
+        "mean_when_target_1": f"avg({score}) FILTER (WHERE {label} = 1)",
+    }
 
 
 def text_column_audit(
     frame: DataFrame, column: str = METADATA, traces: Sequence[str] = METADATA_TRACES
 ) -> DataFrame:
     """Measure a text column and count the rows that contain each of ``traces`` anywhere."""
+    return frame.agg(*named(**text_column_aggregates(column, traces)))
+
+
+def text_column_aggregates(
+    column: str = METADATA, traces: Sequence[str] = METADATA_TRACES
+) -> dict[str, str]:
+    """Return the columns of :func:`text_column_audit`, for a scan that other reports share."""
     text = quoted(column)
     hits = {trace: f"count_if(contains({text}, {literal(trace)}))" for trace in traces}
-    return frame.agg(
-        *named(
-            row_count="count(*)",
-            **{f"rows_with_{column}": f"count({text})"},
-            mean_characters_per_row=f"sum(length({text})) div nullif(count({text}), 0)",
-            max_characters_per_row=f"bigint(max(length({text})))",
-            **{f"rows_with_{trace}": count for trace, count in hits.items()},
-            **{f"contains_{trace}_field": f"{count} > 0" for trace, count in hits.items()},
-        )
-    )
+    return {
+        "row_count": "count(*)",
+        f"rows_with_{column}": f"count({text})",
+        "mean_characters_per_row": f"sum(length({text})) div nullif(count({text}), 0)",
+        "max_characters_per_row": f"bigint(max(length({text})))",
+        **{f"rows_with_{trace}": count for trace, count in hits.items()},
+        **{f"contains_{trace}_field": f"{count} > 0" for trace, count in hits.items()},
+    }
 
 
 def column_decisions(spark: SparkSession) -> DataFrame:

@@ -15,9 +15,10 @@ from txrisk.columns import (
     ROW_ID,
     SEQUENCE_COLUMN,
     SOURCE_COLUMNS,
+    SOURCE_TYPES,
 )
 from txrisk.frames import derive, expand_rows, nan_to_null, small_table, stack_columns
-from txrisk.functions.missing import finite
+from txrisk.functions.missing import finite, without_nan
 from txrisk.functions.ratios import percent, ratio
 from txrisk.functions.sql import literal, literal_array, named, over, quoted
 from txrisk.operators.cleaning import labelled
@@ -38,23 +39,24 @@ def finite_numbers(frame: DataFrame) -> dict[str, str]:
     }
 
 
-def dataset_shape(raw: DataFrame) -> DataFrame:
-    """Return one row with the size of the raw table, its odd columns, gaps and class counts."""
+def shape_aggregates(raw: DataFrame) -> dict[str, str]:
+    """Return aggregates of the raw table's size, odd columns, gaps and class counts."""
     in_file = [name for name in raw.columns if name != ROW_ID]
     unexpected = [name for name in in_file if name not in SOURCE_COLUMNS]
-    return nan_to_null(raw.select(*AUDITED_COLUMNS)).agg(
-        *named(
-            row_count="count(*)",
-            columns_in_file=str(len(in_file)),
-            columns_loaded_for_audit=str(len(AUDITED_COLUMNS)),
-            columns_excluded=literal(METADATA),
-            unexpected_columns=literal(", ".join(unexpected) or "none"),
-            missing_cells=" + ".join(f"count_if({name} IS NULL)" for name in AUDITED_COLUMNS),
-            positives=f"count_if({LABEL} = 1)",
-            negatives=f"count_if({LABEL} = 0)",
-            unlabelled_rows=f"count(*) - count_if({LABEL} IN (0, 1))",
-        )
+    cells = (
+        without_nan(name) if SOURCE_TYPES[name] == "double" else name for name in AUDITED_COLUMNS
     )
+    return {
+        "row_count": "count(*)",
+        "columns_in_file": str(len(in_file)),
+        "columns_loaded_for_audit": str(len(AUDITED_COLUMNS)),
+        "columns_excluded": literal(METADATA),
+        "unexpected_columns": literal(", ".join(unexpected) or "none"),
+        "missing_cells": " + ".join(f"count_if({cell} IS NULL)" for cell in cells),
+        "positives": f"count_if({LABEL} = 1)",
+        "negatives": f"count_if({LABEL} = 0)",
+        "unlabelled_rows": f"count(*) - count_if({LABEL} IN (0, 1))",
+    }
 
 
 def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -126,11 +128,12 @@ def duplicate_audit(
 
 def class_distribution(frame: DataFrame, label: str = LABEL) -> DataFrame:
     """Count each class that occurs, with its share of all rows and the imbalance ratio."""
-    counts = frame.agg(
-        *named(
-            total="count(*)", negatives=f"count_if({label} = 0)", positives=f"count_if({label} = 1)"
-        )
-    )
+    classes = named(negatives=f"count_if({label} = 0)", positives=f"count_if({label} = 1)")
+    return class_shares(frame.agg(*named(row_count="count(*)"), *classes))
+
+
+def class_shares(counts: DataFrame) -> DataFrame:
+    """Turn one row of ``row_count``, ``negatives`` and ``positives`` into a row per class."""
     imbalance = ratio("negatives", "greatest(positives, 1)", decimals=2)
     classes = ((0, "Normal (0)", "negatives"), (1, "Money laundering (1)", "positives"))
     rows = (
@@ -138,7 +141,7 @@ def class_distribution(frame: DataFrame, label: str = LABEL) -> DataFrame:
             "target_value": f"tinyint({value})",
             "label_text": literal(text),
             "row_count": size,
-            "percentage": percent(size, "total", 6),
+            "percentage": percent(size, "row_count", 6),
             "imbalance_ratio_negative_to_positive": imbalance,
         }
         for value, text, size in classes

@@ -6,34 +6,47 @@ from pyspark.sql import DataFrame
 
 from txrisk.columns import SOURCE_COLUMNS
 from txrisk.frames import require_columns
+from txrisk.functions.sql import named, struct_of
 from txrisk.operators import leakage, profiling
+from txrisk.runtime import concurrently, materialize
 from txrisk.sources.workspace import Workspace
 
-# Each report's name and how it is computed from the raw table.
+# The reports that group the raw table in a way of their own, and how each is computed.
 EVIDENCE = {
     "column_profile": profiling.column_profile,
     "duplicate_audit": profiling.duplicate_audit,
     "amount_by_class": profiling.describe_by_class,
     "log_amount_histogram": profiling.log_histogram,
-    "class_distribution": profiling.class_distribution,
     "typology_vs_target": partial(leakage.group_vs_target, column="laundering_typology"),
     "fraud_flag_crosstab": partial(leakage.label_crosstab, column="isFraud"),
-    "proxy_score_leakage": partial(leakage.proxy_score_leakage, column="fraud_probability"),
     "categorical_levels": profiling.categorical_levels,
-    "identifier_cardinality": leakage.identifier_cardinality,
     "temporal_coverage": profiling.temporal_coverage,
-    "metadata_audit": leakage.text_column_audit,
 }
 
 
 def audit_dataset(raw: DataFrame, workspace: Workspace) -> DataFrame:
     """Check the schema, write every quality and leakage report, and return the headline row."""
     require_columns(raw, SOURCE_COLUMNS, "the raw transactions")
-    reports = workspace.write_reports(
-        **{name: partial(compute, raw) for name, compute in EVIDENCE.items()}
+    # All reports of a single row come from one scan.
+    one_row = named(
+        shape=struct_of(**profiling.shape_aggregates(raw)),
+        proxy=struct_of(**leakage.proxy_score_aggregates("fraud_probability")),
+        text=struct_of(**leakage.text_column_aggregates()),
+    )
+    grouped = {name: partial(compute, raw) for name, compute in EVIDENCE.items()}
+    totals, reports = concurrently(
+        workspace.spark,
+        [partial(materialize, raw.agg(*one_row)), partial(workspace.write_reports, **grouped)],
+    )
+    shape = totals.select("shape.*")
+    counts = reports["column_profile"].withColumn("row_count", shape.select("row_count").scalar())
+    workspace.write_reports(
+        class_distribution=profiling.class_shares(shape),
+        proxy_score_leakage=totals.select("proxy.*"),
+        metadata_audit=totals.select("text.*"),
+        identifier_cardinality=leakage.identifier_cardinality(raw, counts=counts),
     )
     duplicates = reports["duplicate_audit"].select("exact_duplicate_rows_all_loaded_columns")
-    shape = profiling.dataset_shape(raw)
     class_counts = ["positives", "negatives", "unlabelled_rows"]
     headline = shape.select(
         *shape.drop(*class_counts).columns,
