@@ -130,8 +130,9 @@ def format_conversations(
     (of all parts, expanded), ``loss_spans`` (the texts of ``trained_role``) and ``attachments``.
     Offsets count code points from 0 and ends are exclusive.
 
-    Every row is a turn, repeated or not. Equal turn numbers are ordered by role and parts, and
-    null ones come last. Null roles, texts and parts are empty, and null ids are one conversation.
+    Every row is a turn, repeated or not. Equal turn numbers share a segment and are ordered by role
+    and parts, and null ones come last. Null roles, texts and parts are empty, and null ids are one
+    conversation.
     """
     segment = Window.partitionBy("conv_id", "segment")
     turn_order = segment.orderBy(F.asc_nulls_last("turn"), "role", "parts")

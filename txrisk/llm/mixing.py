@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -168,30 +168,16 @@ def _memberships(
 ) -> DataFrame:
     """Return each row's ``key``, ``n_tokens`` and ``posterior`` under a softmax regression."""
     tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0).alias("tokens")
-    examples = stored(
-        docs.select("doc_id", "text").join(_label_sample(labels, domains, options), "doc_id"),
-        "examples",
-    )
-    learned = sorted(row.domain for row in examples.select("domain").distinct().collect())
     rows = docs.select(_row_key(), tokens)
-    if len(learned) > 1:
-        label = F.array_position(F.lit(learned), F.col("domain")) - 1
-        features = HashingTF(
-            inputCol="tokens",
-            outputCol="features",
-            numFeatures=options.hashed_features,
-            binary=True,
-        )
-        softmax = LogisticRegression(
-            family="multinomial", regParam=0.01, elasticNetParam=0.5, maxIter=20
-        )
-        model = Pipeline(stages=[features, softmax]).fit(
-            examples.select(tokens, label.alias("label"))
-        )
-        rows = model.transform(rows).withColumn("learned", vector_to_array("probability"))
-    else:
-        learned = learned or domains
-        rows = rows.withColumn("learned", F.lit([1 / len(learned)] * len(learned)))
+    examples = docs.select("doc_id", "text").join(_label_sample(labels, domains, options), "doc_id")
+    with stored_meanwhile(examples, "examples") as table:
+        learned = sorted(row.domain for row in table.select("domain").distinct().collect())
+        if len(learned) > 1:
+            model = _fit_classifier(table.select(tokens, "domain"), learned, options)
+            rows = model.transform(rows).withColumn("learned", vector_to_array("probability"))
+        else:
+            learned = learned or domains
+            rows = rows.withColumn("learned", F.lit([1 / len(learned)] * len(learned)))
     posterior = [
         F.col("learned")[learned.index(name)] if name in learned else F.lit(0.0) for name in domains
     ]
@@ -202,6 +188,18 @@ def _memberships(
     )
 
 
+def _fit_classifier(examples: DataFrame, domains: list[str], options: MixOptions) -> PipelineModel:
+    """Regress the domain on which tokens occur; the L1 half of the penalty favours telling ones."""
+    label = F.array_position(F.lit(domains), F.col("domain")) - 1
+    features = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=options.hashed_features, binary=True
+    )
+    softmax = LogisticRegression(
+        family="multinomial", regParam=0.01, elasticNetParam=0.5, maxIter=20
+    )
+    return Pipeline(stages=[features, softmax]).fit(examples.withColumn("label", label))
+
+
 def _label_sample(labels: DataFrame, domains: list[str], options: MixOptions) -> DataFrame:
     """Draw the training labels; their number is bounded, so they may be broadcast."""
     usable = labels.select("doc_id", "domain").where(

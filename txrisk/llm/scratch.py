@@ -1,5 +1,8 @@
 """Intermediate tables in the folder that all executors share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from txrisk.runtime import scratch_folder
@@ -11,7 +14,22 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     Like a checkpoint, the table outlives any executor. Unlike one, it can be read column by column
     and tells Spark its true size.
     """
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def stored_meanwhile(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Store a table for the length of a ``with`` block, then remove the folder made for it."""
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
-    frame.write.parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+    table = _write_and_read(frame, path)
+    try:
+        yield table
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path, mode="errorifexists", compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txrisk.errors import OptionError
 from txrisk.frames import small_table
 from txrisk.llm.scratch import stored
+from txrisk.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -95,17 +96,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
         F.regexp_like(address, "expression")
     )
     precedence = F.struct("priority", F.length("rule").alias("length"), "verdict", "rule")
-    votes = rows.withColumn("copies", F.lit(1)).unionByName(
-        fitting.select(*rows.columns, precedence.alias("fit")), allowMissingColumns=True
-    )
-    judged = votes.groupBy(*rows.columns).agg(
-        F.sum("copies").alias("copies"), F.max("fit").alias("fit")
-    )
-    return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *rows.columns, "fit.rule", "fit.priority", F.coalesce("fit.verdict", F.lit(default)).alias(
-            "verdict"
-        )
-    )
+    key = F.struct(*rows.columns).alias("key")
+    winners = materialize(fitting.groupBy(key).agg(F.max(precedence).alias("fit")))
+    verdict = F.coalesce("fit.verdict", F.lit(default)).alias("verdict")
+    judged = rows.select(key).join(winners, "key", "left")
+    return judged.select("key.*", "fit.rule", "fit.priority", verdict)
 
 
 def index_rules(rules: Sequence[UrlRule], url_tokens: DataFrame) -> DataFrame:
