@@ -87,9 +87,8 @@ def test_weighted_tree_models_rank_the_validation_rows_well(spark, small_data, q
 def test_sparse_vectors_list_the_nonzero_elements_of_the_dense_rows(spark, odd_data):
     found = by_key(encoding.sparse_feature_vectors(spark, odd_data), "row_id")
     for row in expected(odd_data, "preprocessed_rows").itertuples():
-        dense, sparse = np.concatenate(
-            [row.filled, row.type_vector, row.category_vector]
-        ), found.pop(row.row_id)
+        dense = np.concatenate([row.filled, row.type_vector, row.category_vector])
+        sparse = found.pop(row.row_id)
         assert sparse[1:4] == (row.split, len(dense), np.flatnonzero(dense).tolist())
         assert sparse.nonzero_values == pytest.approx(dense[dense != 0])
     assert not found

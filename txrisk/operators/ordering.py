@@ -17,6 +17,7 @@ from txrisk.runtime import materialize, parallelism
 
 CHUNK = "_chunk"
 CHUNKS_PER_TASK = 4
+ROWS_PER_CHUNK = 1_000_000
 MAX_CHUNKS = 50_000
 SAMPLES_PER_CHUNK = 100
 
@@ -69,10 +70,12 @@ def chunk_edges(frame: DataFrame, column: str) -> list[float]:
     They come from a sample whose size follows the number of chunks. ``approxQuantile`` would merge
     a large sketch from every input partition in a single task.
     """
-    wanted = SAMPLES_PER_CHUNK * _chunk_count(frame)
-    sample = frame.select(column).sample(wanted / max(frame.count(), wanted), seed=0)
+    rows = frame.count()
+    chunks = _chunk_count(frame, rows)
+    wanted = SAMPLES_PER_CHUNK * chunks
+    sample = frame.select(column).sample(wanted / max(rows, wanted), seed=0)
     values = np.sort(sample.toArrow()[column].to_numpy())
-    step = max(len(values) // _chunk_count(frame), 1)
+    step = max(len(values) // chunks, 1)
     return np.unique(values[step::step]).tolist()
 
 
@@ -106,5 +109,7 @@ def sorted_positions(frame: DataFrame, *order: str) -> DataFrame:
     return numbered.select(*frame.columns, "position")
 
 
-def _chunk_count(frame: DataFrame) -> int:
-    return min(CHUNKS_PER_TASK * parallelism(frame.sparkSession), MAX_CHUNKS)
+def _chunk_count(frame: DataFrame, rows: int = 0) -> int:
+    """Return enough chunks to fill the cluster and, if the rows are counted, to keep each small."""
+    busy = CHUNKS_PER_TASK * parallelism(frame.sparkSession)
+    return min(max(busy, rows // ROWS_PER_CHUNK), MAX_CHUNKS)

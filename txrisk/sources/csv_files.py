@@ -139,9 +139,8 @@ class CsvFiles:
         used = [
             {layout[2][entry] for layout in layouts} or {0} for entry in range(len(columns) + 1)
         ]
-        return small_table(
-            self._spark, layouts, "file_no bigint, path string, positions array<int>"
-        ), used
+        schema = "file_no bigint, path string, positions array<int>"
+        return small_table(self._spark, layouts, schema), used
 
     def _per_file(self, rows: DataFrame, files: DataFrame, key: str) -> DataFrame:
         return rows.join(
