@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from txrisk.errors import OptionError
 from txrisk.functions.randomness import DEFAULT_SEED, random_fraction, random_key
 from txrisk.functions.sql import literal, quoted
-from txrisk.llm.scratch import stored
+from txrisk.llm.scratch import stored, stored_meanwhile
 
 MAX_LABELLED_ROWS = 1_000_000
 
