@@ -12,8 +12,8 @@ from txrisk.frames import small_table
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = tuple(
-    """block class_id copies digest features group key kept matches node prediction rate row salt
-    score segment spans token tokens winner""".split()
+    """answer block class_id copies digest features group key kept matches node prediction question
+    rate row salt score segment spans token tokens winner""".split()
 )
 
 _SYLLABLES = "ba be bi bo bu da de di do du ka ke ki ko ku la le li lo lu ma me mi mo mu".split()

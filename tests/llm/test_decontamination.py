@@ -92,9 +92,8 @@ def test_leaks_are_verified_by_overlap_and_odd_rows_are_handled(spark, options):
             (10, ITEMS[5][1]),
         ],
     ]
-    docs, items = documents(spark, rows), benchmark(
-        spark, [*ITEMS, ITEMS[5], (50, None), (51, "too short")]
-    )
+    docs = documents(spark, rows)
+    items = benchmark(spark, [*ITEMS, ITEMS[5], (50, None), (51, "too short")])
     result = find_leaks(docs, items, options)
     assert result.count() == len(rows)
     assert leaked_items(result) == {1: [0], 2: [35], 3: [0], 6: [2, 9], None: [4], 10: [5]}
@@ -103,6 +102,15 @@ def test_leaks_are_verified_by_overlap_and_odd_rows_are_handled(spark, options):
     assert sorted(row.doc_id for row in kept.collect()) == [4, 5, 7, 8, 9]
 
 
+def test_either_long_half_of_an_item_is_retrieved_on_its_own(spark):
+    halves = {}
+    for item_id, text in ITEMS[16:]:
+        own = text.split()
+        halves[item_id], halves[-item_id] = own[: len(own) // 2], own[len(own) // 2 :]
+    docs = documents(spark, ((doc_id, " ".join(half)) for doc_id, half in halves.items()))
+    assert leaked_items(find_leaks(docs, benchmark(spark))) == {n: [abs(n)] for n in halves}
+
+
 def test_question_and_answer_are_measured_apart(spark):
     items = small_table(
         spark, [(1, QUESTION, ANSWER)], "item_id bigint, question string, answer string"

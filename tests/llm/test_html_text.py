@@ -14,6 +14,7 @@ from txrisk.llm import queries
 from txrisk.llm.html_text import extract_main_text, gaussian_smooth, main_text, two_means_threshold
 
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 80), prose(3, 70)
+NOTE = prose(4, 25)
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>The end.</p>"
 STORY_TEXT = f"Title\n{FIRST}\nYes.\n{SECOND}\nThe end."
 LINKS = "<ul>" + "<li><a href='/x'>Section</a></li>" * 6 + "</ul>"
@@ -33,8 +34,15 @@ MENU = f"<nav>{LINKS}</nav>"
         f"<title>{OTHER}</title><script>var a='<p>{OTHER}</p>'</script><!-- {OTHER} -->{STORY}",
         f"<article>{STORY}<p hidden>{OTHER}</p><aside>{OTHER}</aside><button>Share</button>",
         f"<form>{MENU}<div>{STORY}<div class='ad'>Buy</div></div><footer>Imprint</footer></form>",
+        f"<div class='a'>{NOTE}</div><div class='b'>{STORY}</div><div class='c'><p>{NOTE}</div>",
+        f"<div>{LINKS}</div><div>{NOTE}</div>{STORY}<div><h3>More</h3>{LINKS}<p>{NOTE}</div>",
+        f"<div>{STORY.replace('p>', 'div>')}</div><div><div>{NOTE}</div></div>",
+        f"<div>{STORY.replace('<p>', '</section><section><p>')}</div><p>{NOTE}</p>",
+        f"<div>{STORY}</div><div>{LINKS}<article>{NOTE}</article></div>",
+        f"<article class='comments-open'>{STORY}</article><article><p>{NOTE}</p></article>",
     ],
-    ids="semantic bare table notice comments beside inside unseen unclosed wrapped".split(),
+    ids="""semantic bare table notice comments beside inside unseen unclosed wrapped unnamed flat
+        divisions sections teaser reply""".split(),
 )
 def test_only_the_article_is_kept_and_all_of_it(page):
     assert main_text(page) == STORY_TEXT

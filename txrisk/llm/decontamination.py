@@ -43,7 +43,7 @@ class LeakOptions:
     own term statistics.
     """
 
-    min_score: float = 0.4
+    min_score: float = 0.3
     ngram_size: int = 4
     min_overlap: float = 0.5
     lone_overlap: float = 0.8
@@ -114,7 +114,7 @@ class _Shards:
 
     @classmethod
     def of(cls, benchmark: DataFrame, options: LeakOptions) -> "_Shards":
-        if {"question", "answer"} <= set(benchmark.columns):
+        if "text" not in benchmark.columns:
             question = readable("question")
             text = F.concat_ws("\n", question, readable("answer"))
         else:
@@ -126,13 +126,10 @@ class _Shards:
         size = F.sum(F.octet_length("text") + 16).alias("size")
         count = math.ceil((items.agg(size).first()[0] or 1) / options.shard_bytes)
         items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
-        if (
-            count > 1
-            and items.groupBy("shard").agg(size).agg(F.max("size")).first()[
-                0
-            ] > 4 * options.shard_bytes
-        ):
-            raise SizeLimitError("Some test items are too long for an index of shard_bytes.")
+        if count > 1:
+            largest = items.groupBy("shard").agg(size).agg(F.max("size")).first()[0]
+            if largest > 4 * options.shard_bytes:
+                raise SizeLimitError("Some test items are too long for an index of shard_bytes.")
         return cls(items, count, options)
 
     def matchers(self) -> Iterator[Column]:
@@ -140,13 +137,10 @@ class _Shards:
         for shard in range(self.count):
             items = self.items.where(F.col("shard") == shard).toArrow()
             items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
-            items = items.filter(
-                words(items["text"].combine_chunks()).lengths >= self.options.ngram_size
-            )
-            if len(items):
-                yield text_function(LeakDetector.build(items, self.options).matches, _MATCHES)(
-                    readable("text")
-                )
+            n_words = words(items["text"].combine_chunks()).lengths
+            if len(items := items.filter(n_words >= self.options.ngram_size)):
+                detector = LeakDetector.build(items, self.options)
+                yield text_function(detector.matches, _MATCHES)(readable("text"))
             else:
                 yield F.array().cast(_MATCHES)
 
@@ -194,19 +188,16 @@ class LeakDetector:
         covered = np.zeros((len(items), 2))
         for part in budgeted(self.n_words[items], _WORDS_AT_ONCE):
             covered[part] = self._covered_words(passages[part], items[part], present)
-        sizes = np.column_stack((self.n_question_words, self.n_words - self.n_question_words))[
-            items
-        ]
+        in_question = self.n_question_words[items]
+        sizes = np.column_stack((in_question, self.n_words[items] - in_question))
         overlaps = np.divide(covered, sizes, out=np.ones_like(covered), where=sizes > 0)
+        both = (overlaps >= self.options.min_overlap).all(axis=1)
         alone = (overlaps >= self.options.lone_overlap) & (covered >= self.options.lone_words)
-        leaks = np.flatnonzero(
-            (overlaps >= self.options.min_overlap).all(axis=1) | alone.any(axis=1)
-        )
+        leaks = np.flatnonzero(both | alone.any(axis=1))
 
         docs = owners[passages]
-        leaks = leaks[
-            np.lexsort((-scores[leaks], -covered[leaks].sum(axis=1), items[leaks], docs[leaks]))
-        ]
+        order = np.lexsort((-scores[leaks], -covered[leaks].sum(axis=1), items[leaks], docs[leaks]))
+        leaks = leaks[order]
         best = leaks[run_starts(docs[leaks], items[leaks])]
         columns = [
             self.item_ids.take(items[best]),
@@ -223,9 +214,8 @@ class LeakDetector:
         stride = max(self.options.stride, overlap)
         counts = (-(-(n_words - overlap) // stride)).clip(min=1)
         owners, skipped = owners_of(counts), ranges(0, counts) * stride
-        return owners, offsets_of(n_words)[owners] + skipped, (n_words[owners] - skipped).clip(
-            max=stride + overlap
-        )
+        lengths = (n_words[owners] - skipped).clip(max=stride + overlap)
+        return owners, offsets_of(n_words)[owners] + skipped, lengths
 
     def _known_grams(
         self, word_hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, passages: np.ndarray

@@ -2,8 +2,9 @@
 
 Parser events are folded into lines, one per block of text, without building a tree. Each line gets
 the ratio of its text to the tags spent on it. The ratios are smoothed with a Gaussian and split by
-two-means into a low and a high cluster. Lines of the high cluster mark the content, and each is
-widened to the container around it, so that headings and short paragraphs stay with their article.
+two-means into a low and a high cluster. Lines of the high cluster mark the content, and are
+widened to the containers that hold most of them, so that headings and short paragraphs stay with
+their article.
 """
 
 import re
@@ -33,6 +34,7 @@ UNSEEN_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # A start tag that ends an open element of these kinds, as the next item ends the last.
 IMPLIED_ENDS = {
@@ -55,6 +57,8 @@ FURNITURE_WORDS = frozenset(
 
 SMOOTHING_SIGMA = 1.0
 MAX_LINK_SHARE = 0.5
+# A container with less dense text than this share of the fullest one is a notice or a teaser.
+MIN_REGION_SHARE = 0.35
 
 # Python refuses to read a number of thousands of digits; eight already name no character.
 _ENDLESS_REFERENCE = "&#0*([0-9]{1,8})[0-9]*"
@@ -90,17 +94,7 @@ def main_text(html: str, sigma: float = SMOOTHING_SIGMA) -> str:
     density = gaussian_smooth(np.log1p(ratios), sigma)
     threshold = min(two_means_threshold(density), density[ratios > 0].max())
     dense = [lines[number] for number in np.flatnonzero((density >= threshold) & (ratios > 0))]
-
-    # Where the page names its own article, dense text outside of it is something else.
-    named = [[line for line in dense if line.lies_in(tag)] for tag in ARTICLE_TAGS]
-    inside = max(named, key=lambda own: sum(len(line.text) for line in own))
-    regions = {line.parent.article or line.parent.container for line in inside or dense}
-    content = np.zeros(len(lines), dtype=bool)
-    for region in regions:
-        content[region.first_line : region.end_line] = True
-    return "\n".join(
-        line.text for line, wanted in zip(lines, content, strict=True) if wanted and line.is_prose
-    )
+    return "\n".join(line.text for line in _content_region(lines, dense) if line.is_prose)
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -127,9 +121,13 @@ def _repaired(html: str) -> str:
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An open or closed element, with what it inherits and the lines that it spans."""
+    """An open or closed element, with what it inherits and the lines that it spans.
+
+    Siblings that are marked up alike have the same ``style``.
+    """
 
     tag: str
+    style: tuple = ()
     first_line: int = 0
     end_line: int | None = None
     unseen: bool = False
@@ -152,6 +150,11 @@ class _Line:
         """Return whether the nearest element around the line that names content is a ``tag``."""
         return self.parent.article is not None and self.parent.article.tag == tag
 
+    @property
+    def style(self) -> tuple:
+        """What the line shares with the other lines of a run of like blocks."""
+        return self.parent.tag, self.parent.container.style
+
     @property
     def ratio(self) -> float:
         """Characters per tag; links and furniture are navigation, not text."""
@@ -188,14 +191,15 @@ class _LineReader(HTMLParser):
         self._n_tags += 1
         if tag in VOID_TAGS:
             return
-        parent = self._open[-1]
-        furniture = _is_furniture(tag, dict(attrs), parent)
+        parent, attributes = self._open[-1], dict(attrs)
+        furniture = _is_furniture(tag, attributes, parent)
         element = _Element(
             tag,
+            style=(parent, attributes.get("class"), attributes.get("id") if tag == "div" else tag),
             first_line=len(self.lines),
             unseen=parent.unseen or tag in UNSEEN_TAGS or (furniture and tag not in BLOCK_TAGS),
             furniture_depth=parent.furniture_depth + furniture,
-            link=parent.link or (tag == "a" and any(name == "href" for name, _ in attrs)),
+            link=parent.link or (tag == "a" and "href" in attributes),
         )
         element.block = element if tag in BLOCK_TAGS else parent.block
         element.container = element if tag in CONTAINER_TAGS else parent.container
@@ -249,6 +253,49 @@ class _LineReader(HTMLParser):
         self._pieces, self._n_linked = [], 0
 
 
+def _content_region(lines: list[_Line], dense: list[_Line]) -> list[_Line]:
+    """Widen the dense lines to the article that they belong to."""
+    # Where the page names its own article, dense text outside of it is something else.
+    named = [[line for line in dense if line.lies_in(tag)] for tag in ARTICLE_TAGS]
+    inside = max(named, key=_size)
+    if _size(inside) >= MIN_REGION_SHARE * (_size(dense) - _size(inside)):
+        articles = _fullest(inside, "article")
+        spanned = {
+            at for own in articles for at in range(len(lines))[own.first_line : own.end_line]
+        }
+        return [lines[at] for at in sorted(spanned)]
+
+    containers = _fullest(dense, "container")
+    own = [at for at, line in enumerate(lines) if line.parent.container in containers]
+    styles = {lines[at].style for at in own}
+    first, last = own[0], own[-1]
+
+    def continues(line: _Line) -> bool:
+        return line.furniture or line.style in styles
+
+    while first and (continues(lines[first - 1]) or lines[first - 1].parent.tag in HEADING_TAGS):
+        first -= 1
+    for at in range(last + 1, len(lines)):
+        if continues(lines[at]):
+            last = last if lines[at].furniture else at
+        elif lines[at].parent.tag not in HEADING_TAGS:
+            break
+    return lines[first : last + 1]
+
+
+def _fullest(lines: list[_Line], level: str) -> set[_Element]:
+    """Return the articles or containers that hold a fair share of the lines' text."""
+    sizes = Counter()
+    for line in lines:
+        sizes[getattr(line.parent, level)] += len(line.text)
+    floor = MIN_REGION_SHARE * max(sizes.values())
+    return {element for element, size in sizes.items() if size >= floor}
+
+
+def _size(lines: list[_Line]) -> int:
+    return sum(len(line.text) for line in lines)
+
+
 def _is_furniture(tag: str, attributes: dict[str, str | None], parent: _Element) -> bool:
     """Return whether an element says of itself that it is no part of an article."""
     if tag in ("html", "body", "main"):
@@ -262,9 +309,8 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], parent: _Element)
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         # A name such as has-sidebar describes the layout around the content.
         names = re.sub(r"\b(?:has|no|with|category|tag)[-_]\S+", "", names)
-        hints |= (
-            {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)} & FURNITURE_WORDS
-        )
+        words = names.split() if tag == "article" else re.findall("[A-Z]?[a-z]+|[A-Z]+", names)
+        hints |= FURNITURE_WORDS.intersection(map(str.lower, words))
     # An article's own header holds its title.
     in_article = parent.article is not None and parent.article.tag == "article"
     return bool(hints - {"header"} if in_article else hints)
