@@ -1,5 +1,5 @@
 WITH explained AS (
-    SELECT row_id, risk_score FROM ($frozen_scores)
+    SELECT row_id, model_name, risk_score FROM ($frozen_scores)
     WHERE model_name = 'boosted_v3' ORDER BY risk_score DESC, row_id LIMIT 1
 ),
 reasons AS (
