@@ -1,7 +1,7 @@
 """Connected components by alternating stars (Kiveris et al., 2014), in DataFrame functions.
 
 A node's smallest neighbour comes from an aggregate and a join, never from a list of neighbours, so
-a hub is combined before the shuffle and split by Spark's skew handling after it.
+a hub is combined before the first shuffle and split by Spark's skew handling after the second.
 """
 
 from pyspark.sql import DataFrame
@@ -31,10 +31,19 @@ def with_component(rows: DataFrame, components: DataFrame, node: str, name: str)
     return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate by ``key`` back to its rows, of which one key may hold any share.
+
+    Spark splits a skewed join only if it shuffles both sides for it. A fresh aggregate is already
+    partitioned by its key, so it is checkpointed first.
+    """
+    return rows.join(materialize(summary), key, how)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link down to the smallest neighbour of its lower end."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return links.join(lowest, "root", "left").select(
+    return join_summary(links, lowest, "root", "left").select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 
@@ -42,7 +51,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its smaller neighbours, to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = links.join(lowest, "node").select(F.explode(F.array("node", "root")), "lowest")
+    moved = join_summary(links, lowest, "node").select(F.explode(F.array("node", "root")), "lowest")
     return moved.toDF("node", "root").where("node <> root").distinct()
 
 
