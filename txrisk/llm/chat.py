@@ -197,41 +197,49 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``, ``turns_sha256`` (of role and text, each ending in a line feed),
     ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss mask), and the totals
-    ``formatted_chars``, ``n_tokens`` and ``n_attachments``. SHA-256 is sequential, so unlike
-    formatting this holds a whole conversation in one task.
+    ``formatted_chars``, ``n_tokens`` and ``n_attachments``. A conversation of one segment is
+    digested where it lies. SHA-256 is sequential, so the text of a longer one meets in one task.
     """
-    formatted = F.col("formatted")
-    masked = F.transform(
-        "loss_spans", lambda span: unescape(
-            F.substr(formatted, span["start"] + 1, span["end"] - span["start"])
-        )
+    sizes = segments.groupBy("conv_id").agg(
+        F.max("segment").alias("segment"), F.count("*").alias("n_segments")
     )
-    parsed = segments.withColumn("turns", parse_turns(formatted))
-    transcript = F.transform(
-        "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+    formatted, is_whole = F.col("formatted"), F.col("n_segments").eqNullSafe(1)
+
+    def under_mask(span: Column) -> Column:
+        return unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+
+    def spelled_out(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    parsed = segments.join(sizes, ["conv_id", "segment"], "left").withColumn(
+        "turns", parse_turns(formatted)
     )
-    read_back = F.struct(
-        F.isnull("segment"), "segment", F.array_join(transcript, "").alias("turns"), F.array_join(
-            masked, ""
-        ).alias("loss")
+    read_back = parsed.withColumns(
+        {
+            "transcript": F.array_join(F.transform("turns", spelled_out), ""),
+            "loss": F.array_join(F.transform("loss_spans", under_mask), ""),
+        }
     )
-    whole = parsed.groupBy("conv_id").agg(
+    piece = F.struct(F.isnull("segment"), "segment", "transcript", "loss")
+    totals = read_back.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("texts"),
+        F.max(F.when(is_whole, _digests(F.col("transcript"), F.col("loss")))).alias("digests"),
+        F.sort_array(F.collect_list(F.when(~is_whole, piece))).alias("pieces"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.size("attachments")).alias("n_attachments"),
     )
-    loss_text = F.array_join("texts.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("texts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("long").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_tokens",
-        "n_attachments",
+    pieced = _digests(F.array_join("pieces.transcript", ""), F.array_join("pieces.loss", ""))
+    return totals.withColumn("digests", F.coalesce("digests", pieced)).select(
+        "conv_id", "n_turns", "digests.*", "formatted_chars", "n_tokens", "n_attachments"
+    )
+
+
+def _digests(transcript: Column, loss: Column) -> Column:
+    return F.struct(
+        F.sha2(transcript, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
     )
 
 
