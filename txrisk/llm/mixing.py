@@ -142,9 +142,8 @@ def fit_rates(
         losses = np.einsum("ti,ij,tj->t", errors, metric, errors)
         if losses.min() >= (1 - options.tolerance) * (error @ metric @ error):
             break
-        members, error = members.withColumn("rate", F.expr(trials[losses.argmin()])), errors[
-            losses.argmin()
-        ]
+        best = losses.argmin()
+        members, error = members.withColumn("rate", F.expr(trials[best])), errors[best]
         if step % _STEPS_PER_TABLE == 0:
             members = stored(members, "rates")
     return members
