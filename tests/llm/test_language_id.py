@@ -116,3 +116,8 @@ def test_without_training_rows_every_text_is_undetermined(spark):
         (1, "und", 0.0)
     ]
     assert identify_languages(documents(spark, []), nothing).collect() == []
+
+
+def test_an_unlabelled_corpus_keeps_every_text_with_a_letter(spark):
+    docs = small_table(spark, [(1, "words", None), (2, None, None), (3, "123", None)], SCHEMA)
+    assert keep_known_languages(docs, fit_profiles(docs)).collect() == [(1, "words", None)]

@@ -174,8 +174,11 @@ def keep_known_languages(
 ) -> DataFrame:
     """Keep, with all their columns, the rows that resemble a learned language.
 
-    Rows go if they are ``und`` or score under ``min_score``, by default the level of chance.
+    Rows go if they are ``und`` or score under ``min_score``, by default the level of chance. If no
+    language was learned, nothing speaks against any text, and only those without a letter go.
     """
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     floor = profiles.encoder.chance_score if min_score is None else min_score
     prediction = profiles.prediction("text")
     return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= floor))
