@@ -143,10 +143,9 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         "parts",
     ).withColumn("turn", F.row_number().over(turn_order))
+    each_part = F.posexplode_outer("parts").alias("place", "part")
     parts = numbered.select(
-        "conv_id", "segment", "turn", "role", F.size("parts").alias("n_parts"), F.posexplode_outer(
-            "parts"
-        ).alias("place", "part")
+        "conv_id", "segment", "turn", "role", F.size("parts").alias("n_parts"), each_part
     ).withColumn("flat", visitor.visit(F.col("part")))
 
     so_far = segment.orderBy("turn", "place").rowsBetween(

@@ -59,9 +59,10 @@ class MixOptions:
 
 
 def plan_mixture(
-    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], options: MixOptions = (
-        MixOptions()
-    )
+    docs: DataFrame,
+    labels: DataFrame,
+    targets: Mapping[str, float],
+    options: MixOptions = MixOptions(),
 ) -> DataFrame:
     """Give each row its ``doc_id``, ``n_tokens``, ``posterior``, ``rate`` and drawn ``copies``.
 
@@ -75,9 +76,10 @@ def plan_mixture(
 
 
 def mix(
-    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], options: MixOptions = (
-        MixOptions()
-    )
+    docs: DataFrame,
+    labels: DataFrame,
+    targets: Mapping[str, float],
+    options: MixOptions = MixOptions(),
 ) -> DataFrame:
     """Return each row as often as :func:`plan_mixture` draws it, with ``rate`` and ``copy_no``.
 
