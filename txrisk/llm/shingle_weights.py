@@ -7,8 +7,8 @@ cheaply joined row by row. Documents are instead dealt by id into blocks of a fe
 2. Each shard adds up the counts and answers every block in the order in which it was asked.
 3. Each block weighs its documents with the answers.
 
-Blocks and shards grow in number with the corpus and keep their size. A shingle that is in every
-document costs its shard one entry per block.
+Blocks and shards grow in number with the corpus, and within bounds in size. A shingle that is in
+every document costs its shard one entry per block.
 """
 
 import math
@@ -17,18 +17,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.ragged import from_lists, offsets_of, owners_of, run_starts, to_lists
-from txrisk.llm.texts import readable, shingles, words
+from txrisk.llm.texts import readable, shingles, text_slices, words
 
-BLOCK_BYTES = 2 << 20
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 2 << 20, 32 << 20
 
 _BLOCKS_PER_SHARD = 3
-# Within its shard a shingle is known by the low bytes of its hash. Among the million that a shard
-# holds, about one shingle in 300 million shares them with another.
+_BYTES_PER_WORD = 6
+_SHINGLES_PER_ROW = 32
+# Within its shard a shingle is known by the low bytes of its hash. Even in the largest shards, only
+# about one shingle in 17 million shares them with another.
 _KEY_BYTES = 6
 
 
@@ -47,20 +48,22 @@ def map_weighted_shingles(
     consume: Callable[[WeightedShingles], pa.Table],
     schema: str,
     shingle_size: int,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Apply ``consume`` to the weighted shingles of every block of documents.
 
     A weight is ``tf * (1 + ln((1 + N) / (1 + df)))`` in single precision, where N counts the
     distinct ids. ``shared`` marks shingles that another document has too. Repeated rows are one
     document. Rows whose ``doc_id`` is null, or stands for several texts, are left out.
+    ``block_bytes`` defaults to :func:`block_size`.
     """
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
-    n_docs, n_bytes = (
-        texts.agg(F.count_distinct("doc_id"), F.sum(F.octet_length("text") + 16)).first()
-    )
-    n_blocks = math.ceil((n_bytes or 1) / block_bytes)
+    size = F.coalesce(F.sum(F.octet_length("text") + 16), F.lit(1))
+    n_rows, n_docs, n_bytes = texts.agg(F.count("*"), F.count_distinct("doc_id"), size).first()
+    if n_rows > n_docs:
+        texts = _one_row_per_id(texts)
+    n_blocks = math.ceil(n_bytes / (block_bytes or block_size(n_bytes)))
     n_shards = math.ceil(n_blocks / _BLOCKS_PER_SHARD)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
 
@@ -80,6 +83,23 @@ def map_weighted_shingles(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(weigh, schema)
 
 
+def block_size(corpus_bytes: int) -> int:
+    """Return how many bytes of text a block should hold.
+
+    A block sends one row to each shard. With blocks of a fixed size, those rows would thin out to
+    one shingle each as shards multiply, so blocks grow with the square root of the corpus, as far
+    as the memory of a task allows.
+    """
+    wanted = math.isqrt(corpus_bytes * _SHINGLES_PER_ROW * _BYTES_PER_WORD // _BLOCKS_PER_SHARD)
+    return min(max(wanted, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
+def _one_row_per_id(texts: DataFrame) -> DataFrame:
+    """Combine repeated ids where they are read, since all rows of an id would share a block."""
+    extremes = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("text").alias("last"))
+    return extremes.where(F.col("text") == F.col("last")).drop("last")
+
+
 class _Block(NamedTuple):
     """A block's sorted ``vocabulary`` of hashes and, per entry, its document, term and count."""
 
@@ -91,15 +111,13 @@ class _Block(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table, shingle_size: int) -> "_Block":
-        docs = rows.group_by("doc_id", use_threads=False).aggregate(
-            [("text", "min"), ("text", "max")]
-        )
-        docs = docs.filter(pc.field("text_min") == pc.field("text_max"))
-        hashes, lengths = shingles(words(docs["text_min"].combine_chunks()), shingle_size)
+        texts = rows["text"].combine_chunks()
+        parts = [shingles(words(texts[part]), shingle_size) for part in text_slices(texts)]
+        hashes, lengths = map(np.concatenate, zip(*parts, strict=True))
         vocabulary, terms = np.unique(hashes, return_inverse=True)
         entries, counts = np.unique(owners_of(lengths) << 32 | terms, return_counts=True)
         return cls(
-            docs["doc_id"].to_numpy(), vocabulary, entries >> 32, entries & 0xFFFFFFFF, counts
+            rows["doc_id"].to_numpy(), vocabulary, entries >> 32, entries & 0xFFFFFFFF, counts
         )
 
     def questions(self, block: int, n_shards: int) -> pa.Table:
