@@ -6,16 +6,38 @@ randomness is a hash of the feature and the sample's number, so every task draws
 
 import numpy as np
 
-from txrisk.llm.ragged import offsets_of, owners_of, run_starts
+from txrisk.llm.ragged import budgeted, offsets_of, owners_of, run_starts
 from txrisk.llm.texts import scramble, window_hashes
 
 _UNIFORM_BITS = 21
+# Few enough for the working arrays to stay in the processor's cache through all samples.
+_FEATURES_AT_ONCE = 1 << 15
 
 
 def consistent_samples(
     features: np.ndarray, weights: np.ndarray, lengths: np.ndarray, n_samples: int, seed: int
 ) -> np.ndarray:
     """Return, per non-empty set, ``n_samples`` hashes of a drawn feature and its weight level."""
+    offsets = offsets_of(lengths)
+    samples = np.empty((len(lengths), n_samples), dtype=np.uint64)
+    for part in budgeted(lengths, _FEATURES_AT_ONCE):
+        own = slice(offsets[part.start], offsets[part.stop])
+        samples[part] = _draw(features[own], weights[own], lengths[part], n_samples, seed)
+    return samples
+
+
+def band_hashes(samples: np.ndarray, band_size: int) -> np.ndarray:
+    """Return one signed hash per set and band; different bands never give the same bucket."""
+    n_sets, n_bands = len(samples), samples.shape[1] // band_size
+    hashes = window_hashes(samples.ravel(), np.arange(n_sets * n_bands) * band_size, band_size)
+    return scramble(hashes.reshape(n_sets, n_bands) + np.arange(n_bands, dtype=np.uint64)).view(
+        np.int64
+    )
+
+
+def _draw(
+    features: np.ndarray, weights: np.ndarray, lengths: np.ndarray, n_samples: int, seed: int
+) -> np.ndarray:
     owners, starts = owners_of(lengths), offsets_of(lengths)[:-1]
     log_weights = np.log(weights, dtype=np.float32)
     streams = scramble(np.arange(n_samples, dtype=np.uint64) + np.uint64(seed << 32))
@@ -37,15 +59,6 @@ def consistent_samples(
     return samples
 
 
-def band_hashes(samples: np.ndarray, band_size: int) -> np.ndarray:
-    """Return one signed hash per set and band; different bands never give the same bucket."""
-    n_sets, n_bands = len(samples), samples.shape[1] // band_size
-    hashes = window_hashes(samples.ravel(), np.arange(n_sets * n_bands) * band_size, band_size)
-    return scramble(hashes.reshape(n_sets, n_bands) + np.arange(n_bands, dtype=np.uint64)).view(
-        np.int64
-    )
-
-
 def _uniform(bits: np.ndarray, field: int) -> np.ndarray:
     """Read one of three independent numbers strictly between 0 and 1 from 64 random bits."""
     steps = 2**_UNIFORM_BITS
