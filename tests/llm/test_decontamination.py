@@ -42,27 +42,34 @@ def exhaustive_scores(items: list[str], passages: list[str]) -> dict:
     return scores
 
 
+@pytest.mark.parametrize("trailing_share", [0.0, bm25.TRAILING_SHARE, 0.99])
 @pytest.mark.parametrize("threshold", [0.05, 0.3, 0.6, 1.0])
-def test_pruned_search_equals_scoring_every_pair(threshold, monkeypatch):
+def test_pruned_search_equals_scoring_every_pair(threshold, trailing_share, monkeypatch):
     monkeypatch.setattr(bm25, "_ENTRIES_AT_ONCE", 500)
+    monkeypatch.setattr(bm25, "TRAILING_SHARE", trailing_share)
     few = "ba di ko lu".split()
     items = [prose(n, 3 + n % 20, few) for n in range(70)]
     passages = [prose(-n, n, few) for n in range(80)] + items[::9] + ["unknown words"]
-    index, query_words = Bm25Index.build(words(pa.array(items))), words(pa.array(passages))
-    found = index.search(
-        Sequences(index.terms_of(query_words.values), query_words.lengths), threshold
-    )
+    index, asked = Bm25Index.build(words(pa.array(items)), threshold), words(pa.array(passages))
+    found = index.search(Sequences(index.terms_of(asked.values), asked.lengths))
     expected = {
         pair: score
         for pair, score in exhaustive_scores(items, passages).items()
         if score >= threshold - 1e-9
     }
     assert expected
-    assert (
-        {(query, item): score for query, item, score in zip(*found, strict=True)} == pytest.approx(
-            expected
-        )
-    )
+    scores = {(query, item): score for query, item, score in zip(*found, strict=True)}
+    assert scores == pytest.approx(expected)
+
+
+def test_no_cursor_walks_the_words_that_every_item_has():
+    common = "which of the following is"
+    items = words(pa.array([f"{common} {prose(n, 20)}" for n in range(500)]))
+    index = Bm25Index.build(items, 0.3)
+    terms = index.terms_of(words(pa.array([common])).values)
+    assert (index.term_offsets[terms + 1] == index.term_offsets[terms]).all()
+    queries, found, scores = index.search(Sequences(index.terms_of(items.values), items.lengths))
+    assert scores[queries == found] == pytest.approx([1.0] * 500)
 
 
 def test_an_item_is_found_at_every_offset(spark):

@@ -3,6 +3,11 @@
 Scores are divided by what an item scores against itself, so one threshold suits all items. Since
 that threshold is fixed, unlike the rising one of a top-k search, no skip depends on an earlier
 result, and the skips of all queries can be taken together as array operations.
+
+It is also known beforehand which postings can never be a pivot: those of an item's commonest terms,
+as long as they add up to less than the threshold. These *trailing* postings make up the longest
+lists. No cursor walks them; they count in full towards every bound, and are looked up only for the
+items that the *leading* postings leave in the race. Results equal those of scoring every pair.
 """
 
 from dataclasses import dataclass
@@ -11,40 +16,68 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from txrisk.llm.ragged import budgeted, offsets_of, owners_of, ranges, run_starts
+from txrisk.llm.ragged import budgeted, offsets_of, owners_of, ranges, run_starts, running_sums
 from txrisk.llm.texts import Sequences
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
+# The part of the threshold that trailing postings may fill: more shortens the lists that cursors
+# walk, but loosens the bounds.
+TRAILING_SHARE = 0.6
 
 _ENTRIES_AT_ONCE = 1 << 20
 _ROUNDING = 1e-9
 
 
+@dataclass(frozen=True)
+class _Trailing:
+    """The trailing postings, item by item, and each item's ``totals`` of their impacts."""
+
+    totals: np.ndarray
+    offsets: np.ndarray
+    terms: np.ndarray
+    impacts: np.ndarray
+
+    def scores(self, asked: np.ndarray, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Return what they add to each pair; ``asked`` marks the terms of each query."""
+        counts = self.offsets[items + 1] - self.offsets[items]
+        scores = np.zeros(len(items))
+        for part in budgeted(counts, _ENTRIES_AT_ONCE):
+            pairs = owners_of(counts[part])
+            postings = ranges(self.offsets[items[part]], counts[part])
+            matched = self.impacts[postings] * asked[queries[part][pairs], self.terms[postings]]
+            scores[part] = np.bincount(pairs, matched, part.stop - part.start)
+        return scores
+
+
 @dataclass(frozen=True)
 class Bm25Index:
-    """Posting lists cut into blocks at every ``BLOCK_ITEMS`` item numbers.
+    """Lists of leading postings, cut into blocks at every ``BLOCK_ITEMS`` item numbers.
 
     Terms are numbered in the order in which the items first use them, so a query's terms in
     ascending order are its cursors sorted by their first item.
     """
 
     vocabulary: pa.Array
-    n_blocks: int
-    # Per term: its highest impact and where its blocks start.
+    threshold: float
+    trailing: _Trailing
+    # Per range of items: the most that trailing postings can add to one of them.
+    slack: np.ndarray
+    # Per term: its highest impact, the range of its first item, and where its blocks start.
     term_max: np.ndarray
+    term_first: np.ndarray
     term_offsets: np.ndarray
     # Per block of a term: the range of items it covers, its highest impact and its first posting.
     block_numbers: np.ndarray
     block_max: np.ndarray
     block_offsets: np.ndarray
-    # Per posting.
+    # Per leading posting.
     items: np.ndarray
     impacts: np.ndarray
 
     @classmethod
-    def build(cls, item_words: Sequences) -> "Bm25Index":
-        """Index items given as word hashes; at least one must have a word."""
+    def build(cls, item_words: Sequences, threshold: float) -> "Bm25Index":
+        """Index items, of which at least one has a word, for scores of ``threshold`` or more."""
         lengths, n_items = item_words.lengths, len(item_words.lengths)
         coded = pa.array(item_words.values).dictionary_encode()
         pairs = coded.indices.to_numpy().astype(np.int64) << 32 | owners_of(lengths)
@@ -55,13 +88,29 @@ class Bm25Index:
         saturation = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[items] / lengths.mean()))
         impacts = np.log1p((n_items - df + 0.5) / (df + 0.5)) * saturation
         impacts /= np.bincount(items, impacts)[items]
+        firsts = np.flatnonzero(run_starts(terms))
+        term_max, term_first = np.maximum.reduceat(impacts, firsts), items[firsts] // BLOCK_ITEMS
+
+        commonest_first = np.lexsort((-df, items))
+        filled = running_sums(impacts[commonest_first], items[commonest_first])
+        behind = commonest_first[filled <= TRAILING_SHARE * threshold]
+        trailing = _Trailing(
+            totals=np.bincount(items[behind], impacts[behind], n_items),
+            offsets=offsets_of(np.bincount(items[behind], minlength=n_items)),
+            terms=terms[behind],
+            impacts=impacts[behind],
+        )
 
+        terms, items, impacts = (np.delete(column, behind) for column in (terms, items, impacts))
         blocks = np.flatnonzero(run_starts(terms, items // BLOCK_ITEMS))
         return cls(
             vocabulary=coded.dictionary,
-            n_blocks=-(-n_items // BLOCK_ITEMS),
-            term_max=np.maximum.reduceat(impacts, np.flatnonzero(run_starts(terms))),
-            term_offsets=offsets_of(np.bincount(terms[blocks])),
+            threshold=threshold * (1 - _ROUNDING),
+            trailing=trailing,
+            slack=np.maximum.reduceat(trailing.totals, np.arange(0, n_items, BLOCK_ITEMS)),
+            term_max=term_max,
+            term_first=term_first,
+            term_offsets=offsets_of(np.bincount(terms[blocks], minlength=len(firsts))),
             block_numbers=items[blocks] // BLOCK_ITEMS,
             block_max=np.maximum.reduceat(impacts, blocks),
             block_offsets=np.append(blocks, len(items)),
@@ -73,39 +122,54 @@ class Bm25Index:
         """Return each word's term number, or -1 if no item has it."""
         return pc.index_in(pa.array(word_hashes), self.vocabulary).fill_null(-1).to_numpy()
 
-    def search(self, query_terms: Sequences, threshold: float) -> tuple[np.ndarray, ...]:
-        """Return the query, item and score of every pair whose score reaches ``threshold``."""
+    def search(self, query_terms: Sequences) -> tuple[np.ndarray, ...]:
+        """Return the query, item and score of every pair whose score reaches the threshold."""
         known = query_terms.values >= 0
         cursors = np.sort(owners_of(query_terms.lengths)[known] << 32 | query_terms.values[known])
         cursors = cursors[run_starts(cursors)]
         queries, terms, n_queries = cursors >> 32, cursors & 0xFFFFFFFF, len(query_terms.lengths)
 
         list_lengths = np.diff(self.block_offsets[self.term_offsets])
-        costs = (
-            np.bincount(queries, list_lengths[terms], n_queries).astype(np.int64) + self.n_blocks
-        )
+        postings = np.bincount(queries, list_lengths[terms], n_queries).astype(np.int64)
+        # A query also takes a bound per range of items, and a byte per term.
+        costs = postings + len(self.slack) + len(self.vocabulary) // 8
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for part in budgeted(costs, _ENTRIES_AT_ONCE):
             own = slice(*np.searchsorted(queries, [part.start, part.stop]))
-            hits = self._retrieve(
-                queries[own] - part.start, terms[own], part.stop - part.start, threshold - _ROUNDING
-            )
+            hits = self._retrieve(queries[own] - part.start, terms[own], part.stop - part.start)
             found.append((hits[0] + part.start, *hits[1:]))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def _retrieve(
-        self, queries: np.ndarray, terms: np.ndarray, n_queries: int, threshold: float
+        self, queries: np.ndarray, terms: np.ndarray, n_queries: int
     ) -> tuple[np.ndarray, ...]:
-        pivots = self._pivot_blocks(queries, terms, n_queries, threshold)
-        pivoted = pivots[queries] < self.n_blocks
+        """Complete the scores of the pairs that trailing postings could lift to the threshold."""
+        asked = np.zeros((n_queries, len(self.vocabulary)), dtype=bool)
+        asked[queries, terms] = True
+        queries, items, scores = self._leading_scores(queries, terms, n_queries)
+        racing = scores + self.trailing.totals[items] >= self.threshold
+        queries, items = queries[racing], items[racing]
+        scores = scores[racing] + self.trailing.scores(asked, queries, items)
+        hits = scores >= self.threshold
+        return queries[hits], items[hits], scores[hits]
+
+    def _leading_scores(
+        self, queries: np.ndarray, terms: np.ndarray, n_queries: int
+    ) -> tuple[np.ndarray, ...]:
+        """Return the query, item and leading score of the pairs that no skip rules out."""
+        n_ranges = len(self.slack)
+        pivots = self._pivot_ranges(queries, terms, n_queries)
+        pivoted = pivots[queries] < n_ranges
         queries, terms = queries[pivoted], terms[pivoted]
 
         # Shallow moves: add up block maxima without reading a posting.
         n_blocks = self.term_offsets[terms + 1] - self.term_offsets[terms]
         blocks = ranges(self.term_offsets[terms], n_blocks)
-        cells = np.repeat(queries * self.n_blocks, n_blocks) + self.block_numbers[blocks]
-        bounds = np.bincount(cells, self.block_max[blocks], n_queries * self.n_blocks)
-        promising = (bounds >= threshold) & (np.arange(self.n_blocks) >= pivots[:, None]).ravel()
+        cells = np.repeat(queries * n_ranges, n_blocks) + self.block_numbers[blocks]
+        bounds = np.bincount(cells, self.block_max[blocks], n_queries * n_ranges)
+        needed = self.threshold - self.slack
+        after_pivot = np.arange(n_ranges) >= pivots[:, None]
+        promising = ((bounds.reshape(-1, n_ranges) >= needed) & after_pivot).ravel()
 
         # Deep moves: score the postings of the blocks whose bound reaches the threshold.
         entered = np.flatnonzero(promising[cells])
@@ -115,19 +179,14 @@ class Bm25Index:
         places = np.repeat(slots * BLOCK_ITEMS, n_postings) + self.items[postings] % BLOCK_ITEMS
         scores = np.bincount(places, self.impacts[postings])
 
-        hits = np.flatnonzero(scores >= threshold)
-        hit_queries, hit_blocks = np.divmod(
-            np.flatnonzero(promising)[hits // BLOCK_ITEMS], self.n_blocks
-        )
-        return hit_queries, hit_blocks * BLOCK_ITEMS + hits % BLOCK_ITEMS, scores[hits]
-
-    def _pivot_blocks(
-        self, queries: np.ndarray, terms: np.ndarray, n_queries: int, threshold: float
-    ) -> np.ndarray:
-        """Return the block of each query's pivot, before which no item can reach the threshold."""
-        running = np.concatenate(([0], np.cumsum(self.term_max[terms])))
-        reached = running[1:] - running[offsets_of(np.bincount(queries))[queries]] >= threshold
+        places = np.flatnonzero(scores >= needed.min())
+        queries, numbers = np.divmod(np.flatnonzero(promising)[places // BLOCK_ITEMS], n_ranges)
+        return queries, numbers * BLOCK_ITEMS + places % BLOCK_ITEMS, scores[places]
+
+    def _pivot_ranges(self, queries: np.ndarray, terms: np.ndarray, n_queries: int) -> np.ndarray:
+        """Return the range of each query's pivot, before which no item can reach the threshold."""
+        reached = running_sums(self.term_max[terms], queries) >= self.threshold
         pivot_cursors = np.flatnonzero(reached & run_starts(queries, reached))
-        pivots = np.full(n_queries, self.n_blocks)
-        pivots[queries[pivot_cursors]] = self.block_numbers[self.term_offsets[terms[pivot_cursors]]]
+        pivots = np.full(n_queries, len(self.slack))
+        pivots[queries[pivot_cursors]] = self.term_first[terms[pivot_cursors]]
         return pivots

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,7 +153,7 @@ class LeakDetector:
     item_ids: pa.Array
     n_words: np.ndarray
     n_question_words: np.ndarray
-    gram_vocabulary: pa.Array
+    gram_vocabulary: np.ndarray
     grams: Sequences
 
     @classmethod
@@ -164,17 +163,17 @@ class LeakDetector:
         questions = items["question"].combine_chunks()
         stated = words(questions.fill_null("")).lengths
         hashes, n_grams = shingles(item_words, options.ngram_size)
-        coded = pa.array(hashes).dictionary_encode()
+        gram_vocabulary, grams = np.unique(hashes, return_inverse=True)
         return cls(
             options=options,
-            index=Bm25Index.build(item_words),
+            index=Bm25Index.build(item_words, options.min_score),
             item_ids=items["item_id"].combine_chunks(),
             n_words=item_words.lengths,
             n_question_words=np.where(
                 questions.is_valid().to_numpy(False), stated, item_words.lengths // 2
             ),
-            gram_vocabulary=coded.dictionary,
-            grams=Sequences(coded.indices.to_numpy(), n_grams),
+            gram_vocabulary=gram_vocabulary,
+            grams=Sequences(grams.astype(np.int32), n_grams),
         )
 
     def matches(self, texts: pa.Array) -> pa.Array:
@@ -182,7 +181,7 @@ class LeakDetector:
         doc_words = words(texts)
         owners, starts, lengths = self._passages(doc_words.lengths)
         queries = Sequences(self.index.terms_of(doc_words.values)[ranges(starts, lengths)], lengths)
-        passages, items, scores = self.index.search(queries, self.options.min_score)
+        passages, items, scores = self.index.search(queries)
 
         present = self._known_grams(doc_words.values, starts, lengths, np.unique(passages))
         covered = np.zeros((len(items), 2))
@@ -225,7 +224,7 @@ class LeakDetector:
         hashes = window_hashes(
             word_hashes, ranges(starts[passages], counts), self.options.ngram_size
         )
-        grams = pc.index_in(pa.array(hashes), self.gram_vocabulary).fill_null(-1).to_numpy()
+        grams = find(self.gram_vocabulary, hashes)
         return np.sort((np.repeat(passages, counts) << 32 | grams)[grams >= 0])
 
     def _covered_words(
@@ -235,7 +234,11 @@ class LeakDetector:
         n_grams = self.grams.lengths[items]
         pairs, positions = owners_of(n_grams), ranges(0, n_grams)
         grams = self.grams.values[offsets_of(self.grams.lengths)[items][pairs] + positions]
-        found = find(present, passages[pairs] << 32 | grams) >= 0
+        # Most n-grams are in no passage at all, which is cheaper to see than to search for them.
+        anywhere = np.zeros(len(self.gram_vocabulary), dtype=bool)
+        anywhere[present & 0xFFFFFFFF] = True
+        found = np.flatnonzero(anywhere[grams])
+        found = found[find(present, passages[pairs[found]] << 32 | grams[found]) >= 0]
         covered = np.unique(
             (pairs[found] << 32 | positions[found])[:, None] + np.arange(self.options.ngram_size)
         )

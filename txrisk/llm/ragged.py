@@ -29,6 +29,12 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def running_sums(values: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Return each value's sum with those before it in its sequence; ``owners`` must be sorted."""
+    totals = np.concatenate(([0], np.cumsum(values)))
+    return totals[1:] - totals[offsets_of(np.bincount(owners))[owners]]
+
+
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Return the position of each wanted value among the keys, or -1."""
     if not len(sorted_keys):
