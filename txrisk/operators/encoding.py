@@ -131,9 +131,9 @@ class Encoding:
                 yield from ((_scaled(feature), None) for feature in features)
             else:
                 position = level_position(self._text(group), [item.level for item in features])
-                yield f"greatest({position}, 0)" if self.unseen_as_first else position, len(
-                    features
-                )
+                if self.unseen_as_first:
+                    position = f"greatest({position}, 0)"
+                yield position, len(features)
 
     def _text(self, group: str) -> str:
         if self.missing_level is None:
