@@ -67,6 +67,18 @@ def test_a_text_in_a_third_of_the_rows_is_one_group(spark):
     assert hot.collect() == [(29_997, 10_000, 10_000)]
 
 
+@pytest.mark.parametrize("salts", [64, 200])
+def test_copies_get_their_answer_in_many_tasks_without_adaptive_execution(spark, salts):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.range(8_000).selectExpr("id AS doc_id", "'hot' AS text")
+    answers = exact_duplicates(docs, salts).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.doc_id for row in answers) == list(range(8_000))
+    assert {(row.keep_id, row.group_size) for row in answers} == {(7_999, 8_000)}
+    assert max(Counter(row.task for row in answers).values()) < 8_000 / 3
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()

@@ -3,7 +3,8 @@
 Copies are combined three times: inside the task that reads them, in salted groups of their digest,
 and across the winners of those groups. The whole text is part of the key each time, so a digest
 never decides alone that two texts are equal. However often a text repeats, its copies are spread
-over ``salts`` groups, and the last step sees at most ``salts`` rows of it.
+over ``salts`` groups, and the last step sees at most ``salts`` rows of it. The outcome returns to
+the rows by digest and salt as well, so the copies of one text never meet under one key.
 """
 
 from collections.abc import Callable
@@ -16,6 +17,10 @@ from txrisk.runtime import materialize
 
 SALTS = 64
 
+# A group notes the salts of its rows as the bits of one bigint; further salts share these lanes.
+_LANES = 64
+_LANE = f"int(salt % {_LANES})"
+
 Digest = Callable[[Column], Column]
 
 
@@ -33,13 +38,16 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Digest = sha25
     """
     rows = _keyed(docs, salts, digest)
     groups = _combine(rows, F.col("doc_id"), F.max).select(
-        "digest", F.col("winner").alias("keep_id"), "group_size"
+        "digest", F.col("winner").alias("keep_id"), "group_size", "lanes"
     )
     texts_of_digest = F.count("*").over(Window.partitionBy("digest"))
     groups = materialize(groups.withColumn("collides", texts_of_digest > 1))
 
     # Where combining found one text under a digest, the digest is proven to name that text.
-    members = rows.select("doc_id", "digest").join(groups.where("NOT collides"), "digest")
+    used = f"filter(sequence(0, {_LANES - 1}), lane -> getbit(lanes, lane) = 1)"
+    answers = groups.where("NOT collides").withColumn("lane", F.explode(F.expr(used)))
+    members = rows.selectExpr("doc_id", "digest", f"{_LANE} AS lane")
+    members = members.join(answers, ["digest", "lane"])
     collisions = groups.where("collides")
     if not collisions.isEmpty():
         members = members.unionByName(_members_by_text(rows, collisions), allowMissingColumns=True)
@@ -77,7 +85,7 @@ def _keyed(docs: DataFrame, salts: int, digest: Digest, *more: Column) -> DataFr
 
 
 def _combine(rows: DataFrame, candidate: Column, best: Callable[[Column], Column]) -> DataFrame:
-    """Reduce rows to a ``winner`` and ``group_size`` per text.
+    """Reduce rows to a ``winner``, ``group_size`` and the bits of the used ``lanes`` per text.
 
     The local step is the partial half of the first aggregation, which runs before its shuffle.
     """
@@ -85,7 +93,9 @@ def _combine(rows: DataFrame, candidate: Column, best: Callable[[Column], Column
         best(candidate).alias("winner"), F.count("*").alias("copies")
     )
     return salt_winners.groupBy("digest", "text").agg(
-        best(F.col("winner")).alias("winner"), F.sum("copies").alias("group_size")
+        best(F.col("winner")).alias("winner"),
+        F.sum("copies").alias("group_size"),
+        F.expr(f"bit_or(shiftleft(1L, {_LANE}))").alias("lanes"),
     )
 
 
