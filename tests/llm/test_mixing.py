@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, plan_of, prose
 from txrisk.errors import OptionError
 from txrisk.frames import small_table
 from txrisk.llm import queries
@@ -107,6 +107,7 @@ def test_mixing_repeats_rows_as_planned_and_handles_odd_ones(spark):
 
     mixed = mix(docs, labels, TARGETS)
     assert set(mixed.columns) == {*docs.columns, "copy_no"}
+    assert "Exchange" not in plan_of(mixed)
     assert Counter(row.doc_id for row in mixed.collect()) == Counter(
         row.doc_id for row in plan for _ in range(row.copies)
     )

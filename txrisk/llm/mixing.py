@@ -3,8 +3,9 @@
 A classifier fitted on a labelled table gives every document a posterior ``p`` over the domains, so
 a document of ``t`` tokens that is drawn at the rate ``r`` is expected to add ``r * t * p`` tokens
 to them. Projected gradient descent on the squared error between those totals and the targets then
-fits one rate per document. The rates stay on the executors: a step is a column expression, and one
-scan of a narrow table returns the few totals from which the next step follows.
+fits one rate per document. The rates stay on the executors: the steps so far are one column
+expression, and a scan of two columns returns the few totals from which the next step follows.
+Rows are stored beside their posteriors, so drawing the mixture needs no join and no shuffle.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from txrisk.errors import OptionError
 from txrisk.functions.randomness import DEFAULT_SEED, random_fraction, random_key
-from txrisk.functions.sql import literal, quoted
+from txrisk.functions.sql import array_of, literal, quoted
 from txrisk.llm.scratch import stored, stored_meanwhile
 
 MAX_LABELLED_ROWS = 1_000_000
@@ -29,7 +30,6 @@ MAX_LABELLED_ROWS = 1_000_000
 # A token is a run of letters and digits, or a run of other visible characters.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 _STEP_SIZES = (1, 2, 4, 8, 32, 128)
-_STEPS_PER_TABLE = 6
 _RESULT_COLUMNS = ("n_tokens", "posterior", "rate", "copies")
 
 
@@ -85,17 +85,10 @@ def mix(
 
     Input columns of those two names are replaced.
     """
-    drawn = (
-        _plan(docs, labels, targets, options)
-        .where("copies > 0")
-        .select("key", "rate", "copies")
-        .distinct()
-    )
     own = [quoted(name) for name in docs.columns if name.lower() not in ("rate", "copy_no")]
-    rows = docs.select(_row_key(), F.struct(*own).alias("row")).join(drawn, "key")
-    return rows.select(
-        "row.*", "rate", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy_no")
-    )
+    rows = _plan(docs, labels, targets, options, F.struct(*own).alias("row"))
+    copy_numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
+    return rows.select("row.*", "rate", F.explode(copy_numbers).alias("copy_no"))
 
 
 def fit_rates(
@@ -116,25 +109,21 @@ def fit_rates(
     gram = _sums(members, products).reshape(len(weights), -1)
     supply = gram.sum(axis=1)
     wanted = np.asarray(weights, dtype=float) * (supply > 0)
-    members = members.withColumn("rate", F.lit(float(options.epochs)))
+    moves: list[list[str]] = []
+    rated = members.withColumn("rate", F.lit(float(options.epochs)))
     if not wanted.any():
-        return members
+        return rated
     wanted *= options.epochs * supply.sum() / wanted.sum()
 
     metric = np.linalg.pinv(gram, rcond=1e-10, hermitian=True)
     error = options.epochs * supply - wanted
-    for step in range(1, options.max_steps + 1):
+    for _ in range(options.max_steps):
         if np.abs(error).max() <= options.tolerance * wanted.sum():
             break
-        gradient = " + ".join(
-            f"posterior[{domain}] * {literal(pull)}" for domain, pull in enumerate(metric @ error)
-        )
-        trials = [
-            f"least(greatest(rate - {size} * ({gradient}), 0D), {literal(float(options.max_rate))})"
-            for size in _STEP_SIZES
-        ]
-        tried = members.selectExpr(
-            "posterior", *(f"n_tokens * {rate} AS drawn_{n}" for n, rate in enumerate(trials))
+        trials = [[literal(size * pull) for pull in metric @ error] for size in _STEP_SIZES]
+        drawn = (f"n_tokens * {_moved(move, options)}" for move in trials)
+        tried = rated.selectExpr(
+            "posterior", *(f"{tokens} AS drawn_{n}" for n, tokens in enumerate(drawn))
         )
         totals = _sums(
             tried,
@@ -145,19 +134,35 @@ def fit_rates(
         if losses.min() >= (1 - options.tolerance) * (error @ metric @ error):
             break
         best = losses.argmin()
-        members, error = members.withColumn("rate", F.expr(trials[best])), errors[best]
-        if step % _STEPS_PER_TABLE == 0:
-            members = stored(members, "rates")
-    return members
+        moves.append(trials[best])
+        rated, error = members.withColumn("rate", _rate_after(moves, options)), errors[best]
+    return rated
+
+
+def _moved(move: Sequence[str], options: MixOptions) -> str:
+    """Return ``rate`` after one step with a pull per domain, projected back into its bounds."""
+    pull = " + ".join(f"posterior[{domain}] * {amount}" for domain, amount in enumerate(move))
+    return f"least(greatest(rate - ({pull}), 0D), {literal(float(options.max_rate))})"
+
+
+def _rate_after(moves: Sequence[Sequence[str]], options: MixOptions) -> Column:
+    """Replay the steps as a fold, so that the plan gets no deeper with their number."""
+    step = _moved([f"move[{domain}]" for domain in range(len(moves[0]))], options)
+    start = literal(float(options.epochs))
+    return F.expr(f"aggregate({array_of(map(array_of, moves))}, {start}, (rate, move) -> {step})")
 
 
 def _plan(
-    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], options: MixOptions
+    docs: DataFrame,
+    labels: DataFrame,
+    targets: Mapping[str, float],
+    options: MixOptions,
+    *carried: Column,
 ) -> DataFrame:
     weights = list(targets.values())
     if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
         raise OptionError("Target weights must be finite, not negative and not all zero.")
-    members = stored(_memberships(docs, labels, list(targets), options), "memberships")
+    members = stored(_memberships(docs, labels, list(targets), options, *carried), "memberships")
     draw = F.expr(random_fraction(options.seed, "copies", "key"))
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
     fitted = fit_rates(members, weights, options)
@@ -165,11 +170,12 @@ def _plan(
 
 
 def _memberships(
-    docs: DataFrame, labels: DataFrame, domains: list[str], options: MixOptions
+    docs: DataFrame, labels: DataFrame, domains: list[str], options: MixOptions, *carried: Column
 ) -> DataFrame:
-    """Return each row's ``key``, ``n_tokens`` and ``posterior`` under a softmax regression."""
+    """Return each row's ``key``, ``carried`` columns, ``n_tokens`` and softmax ``posterior``."""
     tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0).alias("tokens")
-    rows = docs.select(_row_key(), tokens)
+    rows = docs.select(_row_key(), *carried, tokens)
+    kept = rows.drop("tokens").columns
     examples = docs.select("doc_id", "text").join(_label_sample(labels, domains, options), "doc_id")
     with stored_meanwhile(examples, "examples") as table:
         learned = sorted(row.domain for row in table.select("domain").distinct().collect())
@@ -183,7 +189,7 @@ def _memberships(
         F.col("learned")[learned.index(name)] if name in learned else F.lit(0.0) for name in domains
     ]
     return rows.select(
-        "key",
+        *kept,
         F.size("tokens").cast("long").alias("n_tokens"),
         F.array(*posterior).alias("posterior"),
     )
