@@ -39,6 +39,7 @@ class WeightedShingles(NamedTuple):
     doc_ids: np.ndarray
     owners: np.ndarray
     hashes: np.ndarray
+    counts: np.ndarray
     weights: np.ndarray
     shared: np.ndarray
 
@@ -53,9 +54,9 @@ def map_weighted_shingles(
     """Apply ``consume`` to the weighted shingles of every block of documents.
 
     A weight is ``tf * (1 + ln((1 + N) / (1 + df)))`` in single precision, where N counts the
-    distinct ids. ``shared`` marks shingles that another document has too. Repeated rows are one
-    document. Rows whose ``doc_id`` is null, or stands for several texts, are left out.
-    ``block_bytes`` defaults to :func:`block_size`.
+    distinct ids; ``counts`` holds the ``tf``. ``shared`` marks shingles that another document has
+    too. Repeated rows are one document. Rows whose ``doc_id`` is null, or stands for several texts,
+    are left out. ``block_bytes`` defaults to :func:`block_size`.
     """
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
@@ -146,7 +147,7 @@ class _Block(NamedTuple):
         weights = (self.counts * idf[self.terms]).astype(np.float32)
         shared = frequencies[self.terms] > 1
         return WeightedShingles(
-            self.doc_ids, self.owners, self.vocabulary[self.terms], weights, shared
+            self.doc_ids, self.owners, self.vocabulary[self.terms], self.counts, weights, shared
         )
 
 

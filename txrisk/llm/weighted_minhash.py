@@ -6,23 +6,29 @@ randomness is a hash of the feature and the sample's number, so every task draws
 
 import numpy as np
 
-from txrisk.llm.ragged import budgeted, offsets_of, owners_of, run_starts
+from txrisk.llm.ragged import budgeted, offsets_of, owners_of
 from txrisk.llm.texts import scramble, window_hashes
 
 _UNIFORM_BITS = 21
 # Few enough for the working arrays to stay in the processor's cache through all samples.
 _FEATURES_AT_ONCE = 1 << 15
+# A set's lowest key times its total weight is exponentially distributed, so rarely above this.
+_LIKELY_KEY = 7
 
 
 def consistent_samples(
     features: np.ndarray, weights: np.ndarray, lengths: np.ndarray, n_samples: int, seed: int
 ) -> np.ndarray:
-    """Return, per non-empty set, ``n_samples`` hashes of a drawn feature and its weight level."""
-    offsets = offsets_of(lengths)
-    samples = np.empty((len(lengths), n_samples), dtype=np.uint64)
+    """Return, per non-empty set, ``n_samples`` hashes of a drawn feature and its weight level.
+
+    ``weights`` may be a matrix with one row per weighting of the features. The weightings share
+    their random numbers, and a set's samples under each follow one another.
+    """
+    offsets, weights = offsets_of(lengths), np.atleast_2d(weights)
+    samples = np.empty((len(lengths), len(weights) * n_samples), dtype=np.uint64)
     for part in budgeted(lengths, _FEATURES_AT_ONCE):
         own = slice(offsets[part.start], offsets[part.stop])
-        samples[part] = _draw(features[own], weights[own], lengths[part], n_samples, seed)
+        samples[part] = _draw(features[own], weights[:, own], lengths[part], n_samples, seed)
     return samples
 
 
@@ -38,25 +44,45 @@ def band_hashes(samples: np.ndarray, band_size: int) -> np.ndarray:
 def _draw(
     features: np.ndarray, weights: np.ndarray, lengths: np.ndarray, n_samples: int, seed: int
 ) -> np.ndarray:
+    """Draw the feature with the lowest key, computing keys only where a cheap bound is low."""
     owners, starts = owners_of(lengths), offsets_of(lengths)[:-1]
     log_weights = np.log(weights, dtype=np.float32)
+    limits = _LIKELY_KEY / np.add.reduceat(weights, starts, axis=1, dtype=np.float64)
+    # The margin covers rounding, and a set's first feature always competes, so none is empty.
+    reach = 1.01 * (weights * limits[:, owners]).max(axis=0).astype(np.float32)
+    reach[starts] = np.inf
     streams = scramble(np.arange(n_samples, dtype=np.uint64) + np.uint64(seed << 32))
-    samples = np.empty((len(lengths), n_samples), dtype=np.uint64)
+    drawn, levels = np.empty((2, n_samples, len(weights), len(lengths)), dtype=np.int64)
     for number, stream in enumerate(streams):
         bits = scramble(features ^ stream)
         more_bits = scramble(bits)
-        # In the paper's names: r and c follow Gamma(2, 1), and beta is uniform.
-        r = -np.log(_uniform(bits, 0) * _uniform(bits, 1))
-        c = -np.log(_uniform(more_bits, 0) * _uniform(more_bits, 1))
-        beta = _uniform(bits, 2)
-        level = np.floor(log_weights / r + beta)
-        log_a = np.log(c) - r * (level - beta + 1)
-        drawn = np.flatnonzero(log_a == np.repeat(np.minimum.reduceat(log_a, starts), lengths))
-        drawn = drawn[run_starts(owners[drawn])]
-        samples[:, number] = features[drawn] ^ scramble(
-            level[drawn].astype(np.int64).view(np.uint64)
-        )
-    return samples
+        # In the paper's names: r and c follow Gamma(2, 1), and beta is uniform. The key a is at
+        # least c * exp(-r) over the weight, and c is at least 1 - exp(-c).
+        exp_r = _uniform(bits, 0) * _uniform(bits, 1)
+        exp_c = _uniform(more_bits, 0) * _uniform(more_bits, 1)
+        competes = (1 - exp_c) * exp_r <= reach
+        for _ in range(2):
+            rivals = np.flatnonzero(competes)
+            r, beta = -np.log(exp_r[rivals]), _uniform(bits[rivals], 2)
+            level = np.floor(log_weights.take(rivals, axis=1) / r + beta)
+            log_a = np.log(-np.log(exp_c[rivals])) - r * (level - beta + 1)
+            lowest = _first_minima(log_a, np.searchsorted(rivals, starts))
+            unsure = (np.exp(log_a.take(lowest)) > limits).any(axis=0)
+            if not unsure.any():
+                break
+            competes |= unsure[owners]
+        drawn[number], levels[number] = rivals[lowest % len(rivals)], level.take(lowest)
+    samples = features[drawn] ^ scramble(levels.view(np.uint64))
+    return samples.T.reshape(len(lengths), -1)
+
+
+def _first_minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Return, per row and run of columns, the flat position of the first of its lowest values."""
+    flat = values.ravel()
+    runs = (starts + values.shape[1] * np.arange(len(values))[:, None]).ravel()
+    minima = np.repeat(np.minimum.reduceat(flat, runs), np.diff(runs, append=len(flat)))
+    places = np.flatnonzero(flat == minima)
+    return places[np.searchsorted(places, runs)].reshape(len(values), -1)
 
 
 def _uniform(bits: np.ndarray, field: int) -> np.ndarray:
