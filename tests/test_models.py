@@ -1,12 +1,15 @@
 import inspect
 import random
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 
 from tests.builders import NAN, by_key, column, scores, transactions
 from txrisk.errors import MissingInputError, TrainingDataError
@@ -104,6 +107,40 @@ def test_a_refit_on_differently_divided_rows_gives_the_same_model(rows, fitted):
     assert column(first, "risk_score") == column(second, "risk_score")
 
 
+def test_a_logistic_fit_stores_less_than_half_of_its_dense_matrix(rows, monkeypatch):
+    stored, checkpoint = [], type(rows).checkpoint
+
+    def watching(frame):
+        stored.append(checkpoint(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(type(rows), "checkpoint", watching)
+    folder = Path(urlparse(rows.sparkSession.sparkContext.getCheckpointDir()).path)
+    train, earlier = in_split(rows, "train"), set(folder.iterdir())
+    model = train_model(train, Candidate(LOGISTIC))
+    files = [file for added in set(folder.iterdir()) - earlier for file in added.iterdir()]
+    dense_bytes = 8 * len(model.encoding.features) * train.count()
+    assert len(stored) == 1
+    assert 0 < sum(file.stat().st_size for file in files) < dense_bytes / 2
+
+
+def test_a_logistic_fit_is_the_same_however_vectors_and_blocks_are_stored(spark, monkeypatch):
+    inputs = np.random.default_rng(6).choice([0.0, 1.0, 2.5], (90, 3), p=[0.6, 0.35, 0.05])
+    dense = [Vectors.dense(row) for row in inputs]
+    sparse = [Vectors.sparse(3, np.flatnonzero(row), row[row != 0]) for row in inputs]
+
+    def fit(vectors):
+        examples = [(vector, int(at % 4 <= inputs[at, 0])) for at, vector in enumerate(vectors)]
+        frame = spark.createDataFrame(examples, ["features", "true_label"]).coalesce(1)
+        (model,) = fit_logistic(frame, 3, "1", [1.0])
+        return [*model.coefficients, model.intercept]
+
+    expected = fit(dense)
+    monkeypatch.setattr(logistic, "BLOCK_ROWS", 11)
+    monkeypatch.setattr(logistic, "MAX_HELD_BYTES", 1)
+    assert fit(dense[:40] + sparse[40:]) == pytest.approx(expected, abs=1e-9)
+
+
 def test_training_needs_both_classes(rows):
     with pytest.raises(TrainingDataError, match="0 positives"):
         train_model(rows.where("true_label = 0"), Candidate(LOGISTIC))
