@@ -102,6 +102,34 @@ def test_tree_attributions_equal_the_definition(depth, batch_rows, empty_leaves)
     assert not values[:, -1].any()
 
 
+def test_deep_trees_are_explained_without_sorting_the_rows(monkeypatch):
+    depth, generator = 12, np.random.default_rng(0)
+    # A chain: node 2k tests feature k, with a leaf on its left and the next test on its right.
+    numbers = np.arange(2 * depth + 1)
+    is_test = (numbers % 2 == 0) & (numbers < 2 * depth)
+    trees = TreeEnsemble(
+        roots=numbers[:1],
+        feature=np.where(is_test, numbers // 2, LEAF),
+        split=np.full(len(numbers), 0.02),
+        left=np.where(is_test, numbers + 1, LEAF),
+        right=np.where(is_test, numbers + 2, LEAF),
+        value=np.where(is_test, 0.0, numbers % 3),
+        cover=0.5 ** ((numbers + 1) // 2),
+    )
+    matrix, sorted_sizes, unique = generator.random((4000, depth)), [], np.unique
+
+    def watching(items, **options):
+        sorted_sizes.append(len(items))
+        return unique(items, **options)
+
+    monkeypatch.setattr(np, "unique", watching)
+    values = shapley_sums(trees, matrix)
+    assert sum(sorted_sizes) < len(matrix) / 4
+    assert trees.expected_sum() + values.sum(axis=1) == pytest.approx(leaf_sums(trees, matrix))
+    alone = np.vstack([shapley_sums(trees, row[None]) for row in matrix[:50]])
+    assert values[:50] == pytest.approx(alone, abs=1e-12)
+
+
 def test_a_shuffle_permutes_one_column_over_all_rows(spark):
     rows = spark.range(300).selectExpr("id AS row_id", "id AS a", "string(id) AS b")
     variants = shuffled_variants(rows, ["a", "b"], repeats=2).toPandas().astype(int)
